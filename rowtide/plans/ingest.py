@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from rowtide.entities import ENTITIES, LOCATIONS, LOGINS, PURCHASES, USERS, EntitySpec
 from rowtide.operators import ingest
 from rowtide.operators.upsert import partial_upsert
+from rowtide.sources.staging_tables import load_bundles
+from rowtide.sources.versions import publish_version, read_visible, visible_version
 from rowtide.plans.common import load, staged, work_dir
 from rowtide.session import configure
 
+__all__ = ["load_bundles"]
+
 # Profile replies ---------------------------------------------------------------
 
 
@@ -165,36 +169,6 @@ def upsert_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _upsert(spark, tables_dir, PURCHASES)
 
 
-def load_bundles(
-    spark: SparkSession,
-    bundles: DataFrame,
-    current: dict[str, DataFrame],
-    target: str,
-) -> dict[str, str]:
-    """Load ``bundles`` into the four staging tables; write the new version to ``target``.
-
-    Each bundle is checked whole: if any of its four rows breaks a staging
-    rule it goes to ``target/rejects`` with the reasons and no table gets any
-    of its rows.  Accepted rows are upserted in ``seq`` order, each table
-    changing only its update column on a key conflict.  ``current`` maps
-    table names to their current version; ``target`` must be a new location.
-    Returns the paths written, by table name.
-    """
-    configure(spark)
-    checked_path = f"{target}/_checked"
-    # The checks run once; the four upserts and the rejects read the result.
-    ingest.bundle_checks(bundles).write.mode("overwrite").parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
-    ingest.bundle_rejects(checked).write.mode("overwrite").parquet(f"{target}/rejects")
-    paths = {}
-    for e in ENTITIES.values():
-        incoming = ingest.accepted_rows(checked, e)
-        table = partial_upsert(current[e.name], incoming, e.key, e.update_column, ("seq",))
-        paths[e.name] = f"{target}/{e.name}"
-        table.write.mode("overwrite").parquet(paths[e.name])
-    return paths
-
-
 def staging_load(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Load all landed bundles into staging (version 2 as the current tables).
 
@@ -204,3 +178,27 @@ def staging_load(spark: SparkSession, tables_dir: str, work: str | None = None)
     current = {e.name: staged(spark, tables_dir, e, 2).dropDuplicates([e.key]) for e in ENTITIES.values()}
     paths = load_bundles(spark, load(spark, tables_dir, "bundles"), current, f"{root}/v1")
     return spark.read.parquet(paths["users"])
+
+
+def staging_atomic_visibility(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Load bundles into a new staging version and publish it to readers in one step.
+
+    The four tables are written to a version folder first; a single pointer
+    then makes them visible together.  Returns, per table, the version
+    readers see and its row count.
+    """
+    root = work_dir(spark, "staging-versions", work)
+    current = {e.name: staged(spark, tables_dir, e, 2).dropDuplicates([e.key]) for e in ENTITIES.values()}
+    version_path = f"{root}/versions/{1:012d}"
+    load_bundles(spark, load(spark, tables_dir, "bundles"), current, version_path)
+    publish_version(spark, root, 1, version_path)
+    version, _ = visible_version(spark, root)
+    out = None
+    for e in ENTITIES.values():
+        part = read_visible(spark, root, e.name).select(
+            F.lit(e.name).alias("table_name"),
+            F.lit(version).cast("bigint").alias("version"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
