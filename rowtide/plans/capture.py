@@ -116,3 +116,29 @@ def end_to_end_users(spark: SparkSession, tables_dir: str, work: str | None = No
 def end_to_end_purchases(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Purchases staging versions through capture, decoding and serving."""
     return end_to_end(spark, tables_dir, PURCHASES, work)
+
+
+# What some of these jobs return, stated in DuckDB SQL over the landed tables.
+def _diff_sql(entity: EntitySpec) -> str:
+    others = sorted(c for c in entity.columns if c != entity.key)
+    checks = ", ".join(f"CASE WHEN o.\"{c}\" IS DISTINCT FROM n.\"{c}\" THEN '{c}' END" for c in others)
+    table = f"staged_{entity.name}"
+    changed = f"list_sort(list_filter([{checks}], lambda x: x IS NOT NULL))"
+    return f"""
+WITH o AS (SELECT DISTINCT * EXCLUDE (version) FROM {table} WHERE version = 1),
+     n AS (SELECT DISTINCT * EXCLUDE (version) FROM {table} WHERE version = 2),
+     j AS (SELECT coalesce(o.{entity.key}, n.{entity.key}) AS {entity.key},
+                  CASE WHEN o.{entity.key} IS NULL THEN 'c' WHEN n.{entity.key} IS NULL THEN 'd'
+                       WHEN len({changed}) > 0 THEN 'u' END AS op,
+                  {changed} AS changed
+           FROM o FULL OUTER JOIN n ON o.{entity.key} = n.{entity.key})
+SELECT {entity.key}, op, CASE WHEN op = 'u' THEN changed END AS changed FROM j WHERE op IS NOT NULL
+"""
+
+
+VERSION_DIFF_USERS_SQL = _diff_sql(USERS)
+VERSION_DIFF_PURCHASES_SQL = _diff_sql(PURCHASES)
+SNAPSHOT_PURCHASES_SQL = """
+SELECT 'r' AS op, purchase_id, user_id, product, unit_price, quantity, total, "timestamp"
+FROM staged_purchases WHERE version = 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.entities import ENTITIES, LOCATIONS, LOGINS, PURCHASES, USERS, EntitySpec
 from rowtide.operators import envelope
+from rowtide.plans import duck
 from rowtide.operators.keyed import clean_entity, first_by_key, next_order, previous_max, required_filter
 from rowtide.plans.common import entity_messages, messages, topic_of
 
@@ -238,3 +239,42 @@ def user_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("to_offset").isNull().alias("is_current"),
         *USERS.columns,
     )
+
+
+# What some of these jobs return, stated in DuckDB SQL over the landed tables.
+CDC_USERS_SQL = duck.after_images(USERS)
+CDC_LOGINS_SQL = duck.after_images(LOGINS)
+CDC_LOCATIONS_SQL = duck.after_images(LOCATIONS)
+CDC_PURCHASES_SQL = duck.after_images(PURCHASES)
+REQUIRED_FILTER_USERS_SQL = f"SELECT * FROM ({CDC_USERS_SQL}) a WHERE user_id IS NOT NULL AND email IS NOT NULL"
+DEDUP_FIRST_USERS_SQL = duck.first(USERS)
+CLEAN_LOGINS_SQL = duck.first(LOGINS, ["user_id", "username"])
+CLEAN_LOCATIONS_SQL = duck.first(LOCATIONS, ["user_id", "city"])
+CLEAN_PURCHASES_SQL = duck.first(PURCHASES, ["purchase_id", "user_id"])
+DECODE_WRAPPED_PURCHASES_SQL = f"""
+WITH {duck.messages_cte(PURCHASES)}
+SELECT partition, "offset",
+       CASE WHEN json_type(v, '$.payload.op') = 'VARCHAR' THEN json_extract_string(v, '$.payload.op') END AS op,
+       {duck.json_long('v', "'$.payload.ts_ms'")} AS ts_ms,
+       json_extract_string(v, '$.payload.before.purchase_id') AS before_key,
+       json_extract_string(v, '$.payload.after.purchase_id') AS after_key
+FROM m
+"""
+FEED_OP_COUNTS_SQL = """
+WITH m AS (
+  SELECT topic, partition, "offset", value,
+         CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS v
+  FROM change_messages)
+SELECT topic,
+       CASE WHEN value IS NULL THEN 'tombstone'
+            WHEN json_extract_string(v, '$.payload.op') IS NOT NULL THEN json_extract_string(v, '$.payload.op')
+            ELSE 'unparsed' END AS op,
+       count(*) AS messages,
+       count(DISTINCT (partition, "offset")) AS distinct_messages
+FROM m GROUP BY ALL
+"""
+REPLAYED_MESSAGES_SQL = """
+SELECT topic, partition, "offset", count(*) AS copies,
+       count(DISTINCT (coalesce(hex(key), '<null>'), coalesce(hex(value), '<null>'))) = 1 AS same_content
+FROM change_messages GROUP BY topic, partition, "offset" HAVING count(*) > 1
+"""

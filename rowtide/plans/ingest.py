@@ -202,3 +202,36 @@ def staging_atomic_visibility(spark: SparkSession, tables_dir: str, work: str |
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# What some of these jobs return, stated in DuckDB SQL over the landed tables.
+PURCHASE_PRICING_SQL = r"""
+SELECT r.purchase_id, r.user_id, r.product, c.price AS unit_price, r.quantity,
+       TRY_CAST(c.price * r.quantity AS DECIMAL(10,2)) AS total,
+       CASE WHEN regexp_matches(r.requested_at, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$')
+            THEN TRY_CAST(r.requested_at AS TIMESTAMP) END AS "timestamp"
+FROM purchase_requests r LEFT JOIN product_catalog c ON r.product = c.product
+"""
+PROFILE_SCAN_REJECTS_SQL = """
+SELECT seq, status, reason FROM (
+  SELECT seq, status,
+         CASE WHEN status IS NULL OR status <> 200 THEN 'http_status'
+              WHEN body IS NULL OR NOT json_valid(body) THEN 'malformed'
+              WHEN json_type(body, '$.results') IS DISTINCT FROM 'ARRAY'
+                   OR json_array_length(body, '$.results') = 0 THEN 'no_results' END AS reason
+  FROM api_responses) r
+WHERE reason IS NOT NULL
+"""
+NORMALIZE_USERS_SQL = """
+SELECT seq, "user".login.uuid AS user_id, "user".gender AS gender, "user".name.title AS title,
+       "user".name.first AS first_name, "user".name.last AS last_name, "user".email AS email,
+       "user".dob.date AS dob_date, "user".dob.age AS dob_age, "user".registered.date AS registered_date,
+       "user".registered.age AS registered_age, "user".phone AS phone, "user".cell AS cell, "user".nat AS nat
+FROM bundles
+"""
+NORMALIZE_PURCHASES_SQL = """
+SELECT seq, purchase.purchase_id AS purchase_id, purchase.user_id AS user_id, purchase.product AS product,
+       purchase.unit_price AS unit_price, purchase.quantity AS quantity, purchase.total AS total,
+       purchase."timestamp" AS "timestamp"
+FROM bundles
+"""

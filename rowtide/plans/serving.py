@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowtide.entities import ENTITIES, LOCATIONS, LOGINS, PURCHASES, USERS, EntitySpec
 from rowtide.operators import envelope
+from rowtide.plans import duck
 from rowtide.operators.keyed import latest_applying_deletes, latest_by_key
 from rowtide.plans.common import entity_messages, messages_path, staged, topic_of, work_dir
 from rowtide.session import configure
@@ -221,3 +222,57 @@ def serving_staging_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame
         .otherwise(F.lit("match"))
     )
     return j.select("user_id", status.alias("status"), F.when(status == "mismatch", diffs).alias("diff_columns"))
+
+
+# What some of these jobs return, stated in DuckDB SQL over the landed tables.
+LATEST_USERS_SQL = duck.latest(USERS)
+LATEST_LOGINS_SQL = duck.latest(LOGINS)
+LATEST_LOCATIONS_SQL = duck.latest(LOCATIONS)
+LATEST_PURCHASES_SQL = duck.latest(PURCHASES)
+LATEST_PURCHASES_APPLYING_DELETES_SQL = f"""
+WITH {duck.messages_cte(PURCHASES)},
+e AS (
+  SELECT partition, "offset", FALSE AS deleted,
+         {", ".join(duck.after_column(PURCHASES, c) for c in PURCHASES.columns)}
+  FROM m WHERE json_extract_string(v, '$.payload.after.purchase_id') IS NOT NULL
+  UNION ALL
+  SELECT partition, "offset", TRUE AS deleted,
+         json_extract_string(v, '$.payload.before.purchase_id') AS purchase_id,
+         NULL, NULL, NULL, NULL, NULL, NULL
+  FROM m
+  WHERE json_extract_string(v, '$.payload.op') = 'd'
+    AND json_extract_string(v, '$.payload.after.purchase_id') IS NULL
+    AND json_extract_string(v, '$.payload.before.purchase_id') IS NOT NULL),
+l AS (
+  SELECT * FROM e
+  QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY "offset" DESC, partition DESC) = 1)
+SELECT {duck.quoted(PURCHASES.columns)} FROM l WHERE NOT deleted
+"""
+REVENUE_BY_PRODUCT_SQL = f"""
+SELECT product, count(*) AS purchases, sum(quantity) AS units, sum(total) AS revenue
+FROM ({LATEST_PURCHASES_SQL}) p GROUP BY product
+"""
+USERS_BY_COUNTRY_SQL = f"SELECT country, count(*) AS users FROM ({LATEST_LOCATIONS_SQL}) l GROUP BY country"
+TOP_BUYERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY spend DESC NULLS LAST, user_id) AS INTEGER) AS rank, user_id, purchases, spend
+FROM (SELECT user_id, count(*) AS purchases, sum(total) AS spend
+      FROM ({LATEST_PURCHASES_SQL}) p WHERE user_id IS NOT NULL GROUP BY user_id) s
+ORDER BY rank LIMIT 10
+"""
+PURCHASE_TOTAL_MISMATCH_SQL = f"""
+SELECT purchase_id, unit_price, quantity, total, unit_price * quantity AS expected_total,
+       total - unit_price * quantity AS difference
+FROM ({LATEST_PURCHASES_SQL}) p
+WHERE unit_price IS NOT NULL AND quantity IS NOT NULL AND total IS NOT NULL
+  AND abs(total - unit_price * quantity) >= 0.005
+"""
+ORPHAN_PURCHASES_SQL = f"""
+SELECT p.purchase_id, p.user_id FROM ({LATEST_PURCHASES_SQL}) p
+WHERE p.user_id IS NULL OR p.user_id NOT IN (SELECT user_id FROM ({LATEST_USERS_SQL}) u)
+"""
+USER_PROFILE_VIEW_SQL = f"""
+SELECT u.user_id, u.first_name, u.last_name, u.email, u.nat, g.username, l.city, l.country, l.postcode
+FROM ({LATEST_USERS_SQL}) u
+LEFT JOIN ({LATEST_LOGINS_SQL}) g ON g.user_id = u.user_id
+LEFT JOIN ({LATEST_LOCATIONS_SQL}) l ON l.user_id = u.user_id
+"""

@@ -1,0 +1,70 @@
+"""Jobs against independent DuckDB statements of what they return, at sf0.01."""
+
+import pytest
+
+from rowtide.plans import capture, feeds, ingest, serving
+from tests.compare import duck_connection, duck_rows, spark_rows
+from tests.conftest import data_dir
+
+TABLES = [
+    "change_messages",
+    "staged_users",
+    "staged_logins",
+    "staged_locations",
+    "staged_purchases",
+    "bundles",
+    "api_responses",
+    "purchase_requests",
+    "product_catalog",
+]
+
+CASES = {
+    "cdc_users": (feeds.cdc_users, feeds.CDC_USERS_SQL),
+    "cdc_logins": (feeds.cdc_logins, feeds.CDC_LOGINS_SQL),
+    "cdc_locations": (feeds.cdc_locations, feeds.CDC_LOCATIONS_SQL),
+    "cdc_purchases": (feeds.cdc_purchases, feeds.CDC_PURCHASES_SQL),
+    "required_filter_users": (feeds.required_filter_users, feeds.REQUIRED_FILTER_USERS_SQL),
+    "dedup_first_users": (feeds.dedup_first_users, feeds.DEDUP_FIRST_USERS_SQL),
+    "clean_logins": (feeds.clean_logins, feeds.CLEAN_LOGINS_SQL),
+    "clean_locations": (feeds.clean_locations, feeds.CLEAN_LOCATIONS_SQL),
+    "clean_purchases": (feeds.clean_purchases, feeds.CLEAN_PURCHASES_SQL),
+    "decode_wrapped_purchases": (feeds.decode_wrapped_purchases, feeds.DECODE_WRAPPED_PURCHASES_SQL),
+    "feed_op_counts": (feeds.feed_op_counts, feeds.FEED_OP_COUNTS_SQL),
+    "replayed_messages": (feeds.replayed_messages, feeds.REPLAYED_MESSAGES_SQL),
+    "replicate_users": (serving.replicate_users, serving.LATEST_USERS_SQL),
+    "replicate_logins": (serving.replicate_logins, serving.LATEST_LOGINS_SQL),
+    "replicate_locations": (serving.replicate_locations, serving.LATEST_LOCATIONS_SQL),
+    "replicate_purchases": (serving.replicate_purchases, serving.LATEST_PURCHASES_SQL),
+    "replicate_purchases_apply_deletes": (
+        serving.replicate_purchases_apply_deletes,
+        serving.LATEST_PURCHASES_APPLYING_DELETES_SQL,
+    ),
+    "serving_compaction": (serving.serving_compaction, serving.LATEST_PURCHASES_SQL),
+    "revenue_by_product": (serving.revenue_by_product, serving.REVENUE_BY_PRODUCT_SQL),
+    "users_by_country": (serving.users_by_country, serving.USERS_BY_COUNTRY_SQL),
+    "top_buyers": (serving.top_buyers, serving.TOP_BUYERS_SQL),
+    "purchase_total_mismatch": (serving.purchase_total_mismatch, serving.PURCHASE_TOTAL_MISMATCH_SQL),
+    "orphan_purchases": (serving.orphan_purchases, serving.ORPHAN_PURCHASES_SQL),
+    "user_profile_view": (serving.user_profile_view, serving.USER_PROFILE_VIEW_SQL),
+    "purchase_pricing": (ingest.purchase_pricing, ingest.PURCHASE_PRICING_SQL),
+    "profile_scan_rejects": (ingest.profile_scan_rejects, ingest.PROFILE_SCAN_REJECTS_SQL),
+    "normalize_users": (ingest.normalize_users, ingest.NORMALIZE_USERS_SQL),
+    "normalize_purchases": (ingest.normalize_purchases, ingest.NORMALIZE_PURCHASES_SQL),
+    "cdc_diff_users": (capture.cdc_diff_users, capture.VERSION_DIFF_USERS_SQL),
+    "cdc_diff_purchases": (capture.cdc_diff_purchases, capture.VERSION_DIFF_PURCHASES_SQL),
+    "cdc_snapshot_purchases": (capture.cdc_snapshot_purchases, capture.SNAPSHOT_PURCHASES_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def duck():
+    return duck_connection(data_dir("sf0.01"), TABLES)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, duck, name):
+    job, sql = CASES[name]
+    got = spark_rows(job(spark, data_dir("sf0.01")))
+    want = duck_rows(duck, sql)
+    assert len(got) == len(want)
+    assert got == want
