@@ -142,3 +142,21 @@ SNAPSHOT_PURCHASES_SQL = """
 SELECT 'r' AS op, purchase_id, user_id, product, unit_price, quantity, total, "timestamp"
 FROM staged_purchases WHERE version = 1
 """
+
+
+def _end_to_end_sql(entity: EntitySpec, to_serving: str) -> str:
+    table = f"staged_{entity.name}"
+    return f"""
+WITH v2 AS (SELECT DISTINCT * EXCLUDE (version) FROM {table} WHERE version = 2),
+v1 AS (SELECT DISTINCT * EXCLUDE (version) FROM {table} WHERE version = 1
+       AND {entity.key} NOT IN (SELECT {entity.key} FROM v2))
+SELECT {to_serving} FROM (SELECT * FROM v2 UNION ALL SELECT * FROM v1) r
+"""
+
+
+END_TO_END_USERS_SQL = _end_to_end_sql(USERS, ", ".join(USERS.columns))
+END_TO_END_PURCHASES_SQL = _end_to_end_sql(
+    PURCHASES,
+    'purchase_id, user_id, product, CAST(unit_price AS DOUBLE) AS unit_price, quantity, '
+    'CAST(total AS DOUBLE) AS total, "timestamp"',
+)

@@ -91,3 +91,22 @@ def first(entity: EntitySpec, required=(), with_position: bool = True) -> str:
         f"SELECT {quoted(cols)} FROM ({after_images(entity)}) a WHERE {where} "
         f"QUALIFY row_number() OVER (PARTITION BY {entity.key} ORDER BY \"offset\", partition) = 1"
     )
+
+
+def feed_changes() -> str:
+    """Counting changes of the four feed topics, each log position once.
+
+    Columns: ``topic, partition, offset, log_time, op, ts_ms, entity_key``.
+    """
+    from rowtide.entities import ENTITIES
+
+    parts = []
+    for e in ENTITIES.values():
+        parts.append(
+            f"SELECT DISTINCT topic, partition, \"offset\", log_time, "
+            f"json_extract_string(v, '$.payload.op') AS op, {json_long('v', chr(39) + '$.payload.ts_ms' + chr(39))} AS ts_ms, "
+            f"json_extract_string(v, {_path(e.key)}) AS entity_key "
+            f"FROM (WITH {messages_cte(e)} SELECT * FROM m) m "
+            f"WHERE json_extract_string(v, {_path(e.key)}) IS NOT NULL"
+        )
+    return " UNION ALL ".join(f"({p})" for p in parts)

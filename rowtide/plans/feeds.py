@@ -278,3 +278,54 @@ SELECT topic, partition, "offset", count(*) AS copies,
        count(DISTINCT (coalesce(hex(key), '<null>'), coalesce(hex(value), '<null>'))) = 1 AS same_content
 FROM change_messages GROUP BY topic, partition, "offset" HAVING count(*) > 1
 """
+FEED_CHANGES_SQL = duck.feed_changes()
+LATE_CHANGES_SQL = f"""
+WITH c AS (SELECT * FROM ({FEED_CHANGES_SQL}) c WHERE ts_ms IS NOT NULL),
+p AS (SELECT *, max(ts_ms) OVER (PARTITION BY topic, entity_key ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM c)
+SELECT topic, partition, "offset", entity_key, ts_ms, prev - ts_ms AS behind_ms FROM p WHERE prev > ts_ms
+"""
+KEY_CHURN_TOP_SQL = f"""
+SELECT topic, CAST(rank AS INTEGER) AS rank, entity_key, changes FROM (
+  SELECT topic, entity_key, count(*) AS changes,
+         row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, entity_key) AS rank
+  FROM ({FEED_CHANGES_SQL}) c GROUP BY topic, entity_key) r
+WHERE rank <= 10
+"""
+NEW_USERS_PER_DAY_SQL = f"""
+WITH u AS (SELECT * FROM ({FEED_CHANGES_SQL}) c WHERE topic = 'src01.profile_store.users'
+           QUALIFY row_number() OVER (PARTITION BY entity_key ORDER BY "offset", partition) = 1)
+SELECT CAST(epoch_ms(ts_ms) AS DATE) AS day, count(*) AS new_users FROM u
+WHERE op = 'c' AND ts_ms IS NOT NULL GROUP BY ALL
+"""
+DECODE_QUARANTINE_SQL = " UNION ALL ".join(
+    f"""(SELECT DISTINCT topic, partition, "offset",
+       CASE WHEN value IS NULL THEN 'tombstone'
+            WHEN NOT coalesce(json_valid(try(decode(value))), FALSE) THEN 'unparseable'
+            WHEN coalesce(json_type(decode(value), '$.payload'), 'NULL') <> 'OBJECT' THEN 'no_payload'
+            WHEN coalesce(json_type(decode(value), '$.payload.after'), 'NULL') <> 'OBJECT' THEN 'delete'
+            WHEN json_extract_string(decode(value), '$.payload.after.{e.key}') IS NULL THEN 'null_key' END AS reason,
+       try(decode(value)) AS value_text
+     FROM change_messages
+     WHERE topic = '{duck.TOPIC_PREFIX}{e.name}'
+       AND (value IS NULL OR NOT coalesce(json_valid(try(decode(value))), FALSE)
+            OR json_extract_string(decode(value), '$.payload.after.{e.key}') IS NULL))"""
+    for e in ENTITIES.values()
+)
+USER_CHANGE_HISTORY_SQL = f"""
+WITH {duck.messages_cte(USERS)},
+e AS (
+  SELECT DISTINCT partition, "offset", {duck.json_long('v', "'$.payload.ts_ms'")} AS ts_ms, FALSE AS deleted,
+         {", ".join(duck.after_column(USERS, c) for c in USERS.columns)}
+  FROM m WHERE json_extract_string(v, '$.payload.after.user_id') IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT partition, "offset", NULL, TRUE, json_extract_string(v, '$.payload.before.user_id'),
+         NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+  FROM m WHERE json_extract_string(v, '$.payload.op') = 'd'
+    AND json_extract_string(v, '$.payload.after.user_id') IS NULL
+    AND json_extract_string(v, '$.payload.before.user_id') IS NOT NULL),
+h AS (SELECT *, lead("offset") OVER (PARTITION BY user_id ORDER BY "offset") AS to_offset FROM e)
+SELECT "offset" AS from_offset, to_offset, epoch_ms(ts_ms) AS changed_at, to_offset IS NULL AS is_current,
+       {duck.quoted(USERS.columns)}
+FROM h WHERE NOT deleted
+"""

@@ -276,3 +276,19 @@ FROM ({LATEST_USERS_SQL}) u
 LEFT JOIN ({LATEST_LOGINS_SQL}) g ON g.user_id = u.user_id
 LEFT JOIN ({LATEST_LOCATIONS_SQL}) l ON l.user_id = u.user_id
 """
+SERVED_ROWS_PER_ENTITY_SQL = " UNION ALL ".join(
+    f"(SELECT '{e.name}' AS entity, count(*) AS served_rows FROM ({duck.latest(e)}) t)" for e in ENTITIES.values()
+)
+RECONCILE_USERS_SQL = f"""
+WITH s AS ({LATEST_USERS_SQL}),
+t AS (SELECT DISTINCT * EXCLUDE (version) FROM staged_users WHERE version = 2),
+j AS (SELECT coalesce(s.user_id, t.user_id) AS user_id, s.user_id IS NOT NULL AS in_s, t.user_id IS NOT NULL AS in_t,
+             list_sort(list_filter([{", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in sorted(USERS.columns[1:]))}],
+                                   lambda x: x IS NOT NULL)) AS diffs
+      FROM s FULL OUTER JOIN t ON s.user_id = t.user_id)
+SELECT user_id,
+       CASE WHEN NOT in_t THEN 'only_serving' WHEN NOT in_s THEN 'only_staging'
+            WHEN len(diffs) > 0 THEN 'mismatch' ELSE 'match' END AS status,
+       CASE WHEN in_s AND in_t AND len(diffs) > 0 THEN diffs END AS diff_columns
+FROM j
+"""

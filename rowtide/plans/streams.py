@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from rowtide.entities import ENTITIES, PURCHASES, USERS
 from rowtide.operators import envelope
 from rowtide.operators.keyed import required_filter
+from rowtide.plans import duck
 from rowtide.plans.common import messages_path, topic_of, work_dir
 from rowtide.plans.serving import serving_rows
 from rowtide.session import configure
@@ -139,3 +140,12 @@ def serving_store_export(spark: SparkSession, tables_dir: str, work: str | None
         part = table.read().select(F.lit(e.name).alias("entity"), F.count(F.lit(1)).alias("exported_rows"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# What the stream jobs end with, stated in DuckDB SQL over the landed tables.
+FIRST_VALID_PURCHASES_SQL = duck.first(PURCHASES, ["purchase_id", "user_id"])
+FIRST_VALID_USERS_SQL = duck.first(USERS, ["user_id", "email"], with_position=False)
+REVENUE_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS window_start, count(*) AS purchases, sum(total) AS revenue
+FROM ({duck.first(PURCHASES)}) f WHERE "timestamp" IS NOT NULL GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rowtide.plans import capture, feeds, ingest, serving
+from rowtide.plans import capture, feeds, ingest, serving, streams
 from tests.compare import duck_connection, duck_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -53,6 +53,18 @@ CASES = {
     "cdc_diff_users": (capture.cdc_diff_users, capture.VERSION_DIFF_USERS_SQL),
     "cdc_diff_purchases": (capture.cdc_diff_purchases, capture.VERSION_DIFF_PURCHASES_SQL),
     "cdc_snapshot_purchases": (capture.cdc_snapshot_purchases, capture.SNAPSHOT_PURCHASES_SQL),
+    "late_changes": (feeds.late_changes, feeds.LATE_CHANGES_SQL),
+    "key_churn_top": (feeds.key_churn_top, feeds.KEY_CHURN_TOP_SQL),
+    "new_users_per_day": (feeds.new_users_per_day, feeds.NEW_USERS_PER_DAY_SQL),
+    "decode_quarantine": (feeds.decode_quarantine, feeds.DECODE_QUARANTINE_SQL),
+    "user_change_history": (feeds.user_change_history, feeds.USER_CHANGE_HISTORY_SQL),
+    "replicate_all_entities": (serving.replicate_all_entities, serving.SERVED_ROWS_PER_ENTITY_SQL),
+    "serving_staging_reconcile": (serving.serving_staging_reconcile, serving.RECONCILE_USERS_SQL),
+    "end_to_end_users": (capture.end_to_end_users, capture.END_TO_END_USERS_SQL),
+    "end_to_end_purchases": (capture.end_to_end_purchases, capture.END_TO_END_PURCHASES_SQL),
+    "stream_dedup_purchases": (streams.stream_dedup_purchases, streams.FIRST_VALID_PURCHASES_SQL),
+    "replicate_users_cleaned": (streams.replicate_users_cleaned, streams.FIRST_VALID_USERS_SQL),
+    "revenue_per_hour_stream": (streams.revenue_per_hour_stream, streams.REVENUE_PER_HOUR_SQL),
 }
 
 
