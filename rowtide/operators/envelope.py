@@ -275,4 +275,5 @@ def quarantine(messages: DataFrame, entity: EntitySpec) -> DataFrame:
     out = flagged.select(
         "topic", "partition", "offset", quarantine_reason(entity).alias("reason"), "value_text"
     ).filter(F.col("reason").isNotNull())
-    return out.dropDuplicates(["topic", "partition", "offset"])
+    # Copies at one log position are identical, so a hash distinct removes them.
+    return out.distinct()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.entities import ENTITIES, LOCATIONS, LOGINS, PURCHASES, USERS, EntitySpec
 from rowtide.operators import envelope
@@ -89,20 +90,49 @@ def feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counting changes of all four topics, each log position once.
 
     Columns: ``topic, partition, offset, log_time, op, ts_ms, entity_key``.
+    One scan and one JSON parse serve all four topics: the parse schema holds
+    only the event fields and every entity's key, and the key is picked by
+    topic.  Copies of a message are identical, so ``distinct`` removes them
+    with a hash aggregation.
     """
-    all_messages = messages(spark, tables_dir)
-    parts = []
-    for e in ENTITIES.values():
-        rows = envelope.change_rows(all_messages.filter(F.col("topic") == topic_of(e)), e)
-        parts.append(
-            rows.select(
-                "topic", "partition", "offset", "log_time", "op", "ts_ms", F.col(e.key).alias("entity_key")
+    entities = list(ENTITIES.values())
+    keys = sorted({e.key for e in entities})
+    schema = T.StructType(
+        [
+            T.StructField(
+                "payload",
+                T.StructType(
+                    [
+                        T.StructField("after", T.StructType([T.StructField(k, T.StringType()) for k in keys])),
+                        T.StructField("op", T.StringType()),
+                        T.StructField("ts_ms", T.LongType()),
+                    ]
+                ),
             )
-        )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.dropDuplicates(["topic", "partition", "offset"])
+        ]
+    )
+    m = messages(spark, tables_dir).filter(F.col("topic").isin([topic_of(e) for e in entities]))
+    parsed = m.select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("timestamp").alias("log_time"),
+        F.inline(F.array(F.struct(F.from_json(envelope.message_text(m), schema).alias("_env")))),
+    )
+    key = None
+    for e in entities:
+        pick = F.col(f"_env.payload.after.{e.key}")
+        key = F.when(F.col("topic") == topic_of(e), pick) if key is None else key.when(F.col("topic") == topic_of(e), pick)
+    changes = parsed.select(
+        "topic",
+        "partition",
+        "offset",
+        "log_time",
+        F.col("_env.payload.op").alias("op"),
+        F.col("_env.payload.ts_ms").alias("ts_ms"),
+        key.alias("entity_key"),
+    )
+    return changes.filter(F.col("entity_key").isNotNull()).distinct()
 
 
 def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,9 +258,7 @@ def buyers_per_day_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 def user_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions of every user row: each after-image is valid until the key's next event."""
-    events = envelope.change_events(entity_messages(spark, tables_dir, USERS), USERS).dropDuplicates(
-        ["partition", "offset"]
-    )
+    events = envelope.change_events(entity_messages(spark, tables_dir, USERS), USERS).distinct()
     history = next_order(events, ["user_id"], "offset", out="to_offset")
     return history.filter(~F.col("deleted")).select(
         F.col("offset").alias("from_offset"),
