@@ -9,6 +9,8 @@ bundle's four rows become visible together or not at all.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.entities import ENTITIES
@@ -37,11 +39,20 @@ def load_bundles(
     # The checks run once; the four upserts and the rejects read the result.
     ingest.bundle_checks(bundles).write.mode("overwrite").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
-    ingest.bundle_rejects(checked).write.mode("overwrite").parquet(f"{target}/rejects")
-    paths = {}
-    for e in ENTITIES.values():
+    paths = {e.name: f"{target}/{e.name}" for e in ENTITIES.values()}
+
+    def write(e) -> None:
         incoming = ingest.accepted_rows(checked, e)
         table = partial_upsert(current[e.name], incoming, e.key, e.update_column, ("seq",))
-        paths[e.name] = f"{target}/{e.name}"
         table.write.mode("overwrite").parquet(paths[e.name])
+
+    # The four tables are independent jobs; submitting them together lets the
+    # scheduler fill idle cores with tasks of the others.
+    def write_rejects() -> None:
+        ingest.bundle_rejects(checked).write.mode("overwrite").parquet(f"{target}/rejects")
+
+    with ThreadPoolExecutor(max_workers=len(paths) + 1) as pool:
+        jobs = [pool.submit(write, e) for e in ENTITIES.values()] + [pool.submit(write_rejects)]
+        for done in jobs:
+            done.result()
     return paths
