@@ -17,15 +17,6 @@ from rowtide.entities import EntitySpec
 from rowtide.functions.wire import money_to_wire, time_to_millis
 
 
-def distinct_keys(table: DataFrame, entity: EntitySpec) -> DataFrame:
-    """One row per key; rows sharing a key within one table version are copies.
-
-    The result is hash-partitioned by key, which a following join on the key
-    reuses without another shuffle.
-    """
-    return table.dropDuplicates([entity.key])
-
-
 def snapshot_events(table: DataFrame, entity: EntitySpec) -> DataFrame:
     """Initial-load events: ``op = 'r'``, no before image, the row as after image."""
     return table.select(
@@ -42,15 +33,20 @@ def diff_changes(old: DataFrame, new: DataFrame, entity: EntitySpec) -> DataFram
     ``c`` for a key only in new, ``d`` for a key only in old, ``u`` when any
     column differs (NULL equals NULL, text compared exactly).  ``changed``
     lists the differing columns by name for ``u`` and is NULL otherwise.
+
+    Both versions go through one aggregation by key instead of a full outer
+    join: one shuffle, and rows sharing a key within a version (copies) fold
+    into one.
     """
     others = [c for c in entity.columns if c != entity.key]
-    o = distinct_keys(old, entity).select(
-        entity.key, F.struct(*[F.col(c) for c in entity.columns]).alias("_old")
+    image = F.struct(*[F.col(c) for c in entity.columns])
+    both = old.select(entity.key, F.lit(1).alias("_v"), image.alias("_img")).unionByName(
+        new.select(entity.key, F.lit(2).alias("_v"), image.alias("_img"))
     )
-    n = distinct_keys(new, entity).select(
-        entity.key, F.struct(*[F.col(c) for c in entity.columns]).alias("_new")
+    paired = both.groupBy(entity.key).agg(
+        F.max(F.when(F.col("_v") == 1, F.col("_img"))).alias("_old"),
+        F.max(F.when(F.col("_v") == 2, F.col("_img"))).alias("_new"),
     )
-    joined = o.join(n, entity.key, "full_outer")
     differs = [
         F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in sorted(others)
     ]
@@ -61,7 +57,7 @@ def diff_changes(old: DataFrame, new: DataFrame, entity: EntitySpec) -> DataFram
         .when(F.size(changed) > 0, F.lit("u"))
     )
     return (
-        joined.select(
+        paired.select(
             F.col(entity.key).alias("message_key"),
             op.alias("op"),
             F.col("_old").alias("before"),
@@ -125,23 +121,19 @@ def publish(
         ),
         {"ignoreNullFields": "false"},
     )
-    changes = events.select(
-        "message_key",
-        "phase",
-        F.lit(0).alias("_step"),
-        F.col("op"),
-        F.col("ts_ms"),
-        value_json.cast("binary").alias("value"),
-    )
-    tombstones = events.filter(F.col("op") == "d").select(
+    # A delete is followed by a tombstone: one pass emits both steps.
+    steps = F.explode(F.when(F.col("op") == "d", F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    stepped = events.select("message_key", "phase", "op", "ts_ms", "before", "after", steps.alias("_step"))
+    is_change = F.col("_step") == 0
+    changes = stepped.select(
         "message_key",
         "phase",
-        F.lit(1).alias("_step"),
-        F.lit(None).cast("string").alias("op"),
+        "_step",
+        F.when(is_change, F.col("op")).alias("op"),
         F.col("ts_ms"),
-        F.lit(None).cast("binary").alias("value"),
+        F.when(is_change, value_json.cast("binary")).alias("value"),
     )
-    messages = changes.unionByName(tombstones).withColumn(
+    messages = changes.withColumn(
         "partition", F.pmod(F.hash(F.col("message_key")), F.lit(partitions)).cast("int")
     )
     # Offsets are assigned per partition, as a log does; each window group is
