@@ -269,6 +269,38 @@ def user_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset ranges missing from the landed log, per topic and partition.
+
+    A log keeps offsets rising with gaps (compaction, transaction markers),
+    so a gap is not by itself a loss; listing them lets an operator match
+    holes against the broker's retention and compaction.  One row per pair of
+    consecutive landed offsets more than one apart: ``first_missing`` to
+    ``last_missing`` inclusive.  The scan runs block-wise, so a large
+    partition is not read by one task.
+    """
+    positions = messages(spark, tables_dir).select("topic", "partition", "offset").distinct()
+    scanned = next_order(positions, ["topic", "partition"], "offset", out="_next")
+    return scanned.filter(F.col("_next") > F.col("offset") + 1).select(
+        "topic",
+        "partition",
+        (F.col("offset") + 1).alias("first_missing"),
+        (F.col("_next") - 1).alias("last_missing"),
+        (F.col("_next") - F.col("offset") - 1).alias("missing"),
+    )
+
+
+def feed_changes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counting change events per topic, operation and UTC day of the event time.
+
+    Each log position counts once; events without ``ts_ms`` are left out.
+    """
+    changes = feed_changes(spark, tables_dir).filter(F.col("ts_ms").isNotNull())
+    return changes.groupBy(
+        "topic", "op", F.to_date(F.timestamp_millis("ts_ms")).alias("day")
+    ).agg(F.count(F.lit(1)).alias("changes"))
+
 # What some of these jobs return, stated in DuckDB SQL over the landed tables.
 CDC_USERS_SQL = duck.after_images(USERS)
 CDC_LOGINS_SQL = duck.after_images(LOGINS)
@@ -357,3 +389,13 @@ SELECT "offset" AS from_offset, to_offset, epoch_ms(ts_ms) AS changed_at, to_off
        {duck.quoted(USERS.columns)}
 FROM h WHERE NOT deleted
 """
+FEED_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT topic, partition, "offset" FROM change_messages),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS nxt FROM p)
+SELECT topic, partition, "offset" + 1 AS first_missing, nxt - 1 AS last_missing, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt > "offset" + 1
+"""
+FEED_CHANGES_PER_DAY_SQL = f"""
+SELECT topic, op, CAST(epoch_ms(ts_ms) AS DATE) AS day, count(*) AS changes
+FROM ({FEED_CHANGES_SQL}) c WHERE ts_ms IS NOT NULL GROUP BY ALL
+"""

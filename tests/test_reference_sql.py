@@ -54,6 +54,8 @@ CASES = {
     "cdc_diff_purchases": (capture.cdc_diff_purchases, capture.VERSION_DIFF_PURCHASES_SQL),
     "cdc_snapshot_purchases": (capture.cdc_snapshot_purchases, capture.SNAPSHOT_PURCHASES_SQL),
     "late_changes": (feeds.late_changes, feeds.LATE_CHANGES_SQL),
+    "feed_gaps": (feeds.feed_gaps, feeds.FEED_GAPS_SQL),
+    "feed_changes_per_day": (feeds.feed_changes_per_day, feeds.FEED_CHANGES_PER_DAY_SQL),
     "key_churn_top": (feeds.key_churn_top, feeds.KEY_CHURN_TOP_SQL),
     "new_users_per_day": (feeds.new_users_per_day, feeds.NEW_USERS_PER_DAY_SQL),
     "decode_quarantine": (feeds.decode_quarantine, feeds.DECODE_QUARANTINE_SQL),
