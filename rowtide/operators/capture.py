@@ -10,11 +10,12 @@ messages with the columns of the Kafka source, a tombstone after each delete.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.entities import EntitySpec
 from rowtide.functions.wire import money_to_wire, time_to_millis
+from rowtide.operators.keyed import sequence_numbers
 
 
 def snapshot_events(table: DataFrame, entity: EntitySpec) -> DataFrame:
@@ -87,14 +88,15 @@ def publish(
     prefix: str = "src01",
     database: str = "profile_store",
     partitions: int = 4,
+    spread: int = 64,
 ) -> DataFrame:
     """Keyed envelope messages on topic ``<prefix>.<database>.<table>``.
 
     ``events`` has ``message_key, op, before, after, ts_ms`` and ``phase``, an
     integer that orders batches of events (a snapshot before a diff).  Each
     delete is followed by a tombstone with the same key.  A key always goes
-    to the same partition (hash of the key), and offsets rise per partition
-    in ``(phase, key)`` order, the tombstone directly after its delete.
+    to the same partition (hash of the key); offsets rise per partition, all
+    of a phase before the next, the tombstone directly after its delete.
     Columns are those of the Kafka source plus ``op`` and ``message_key``.
     """
     topic = entity.topic(prefix, database)
@@ -135,16 +137,18 @@ def publish(
     )
     messages = changes.withColumn(
         "partition", F.pmod(F.hash(F.col("message_key")), F.lit(partitions)).cast("int")
-    )
-    # Offsets are assigned per partition, as a log does; each window group is
-    # one partition of one topic, so the work spreads over ``partitions`` tasks.
-    w = Window.partitionBy("partition").orderBy("phase", "message_key", "_step")
-    return messages.select(
+    ).withColumn("_bucket", F.pmod(F.xxhash64(F.col("message_key")), F.lit(spread)).cast("int"))
+    # Offsets rise per partition as a log's do.  A partition is numbered in
+    # (phase, bucket, key, step) order, bucket by bucket, so the work spreads
+    # over ``partitions * spread`` tasks and a delete's tombstone follows it.
+    messages = messages.withColumn("_seq_group", F.col("phase") * F.lit(spread) + F.col("_bucket"))
+    numbered = sequence_numbers(messages, ["partition"], ["message_key", "_step"], "_seq_group", out="offset")
+    return numbered.select(
         F.when(F.col("message_key").isNotNull(), key_json).cast("binary").alias("key"),
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        (F.row_number().over(w) - 1).cast("bigint").alias("offset"),
+        "offset",
         F.timestamp_millis(F.col("ts_ms")).alias("timestamp"),
         F.lit(0).alias("timestampType"),
         "op",

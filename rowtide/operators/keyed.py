@@ -113,3 +113,27 @@ def next_order(
     scanned = with_block.withColumn("_next_in", F.lead(order).over(within))
     joined = scanned.join(following, [*keys, "_blk"], "left")
     return joined.withColumn(out, F.coalesce("_next_in", "_next_blk")).drop("_blk", "_next_in", "_next_blk")
+
+
+def sequence_numbers(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    spread: str,
+    out: str = "sequence",
+) -> DataFrame:
+    """Add ``out``: 0, 1, 2, ... within each ``keys`` group, in (``spread``, ``order``) order.
+
+    ``spread`` is an integer column that splits a group into sub-groups (for
+    example a hash bucket of the row's key).  Rows are numbered within each
+    sub-group by a window, and each sub-group starts after the total count of
+    the sub-groups before it, so no task ever holds a whole group.
+    """
+    keys = list(keys)
+    counts = rows.groupBy(*keys, spread).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(spread).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*keys, spread, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*keys, spread).orderBy(*order)
+    numbered = rows.withColumn("_rn", F.row_number().over(within))
+    joined = numbered.join(starts, [*keys, spread], "left")
+    return joined.withColumn(out, (F.col("_start") + F.col("_rn") - 1).cast("bigint")).drop("_start", "_rn")

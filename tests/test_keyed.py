@@ -89,3 +89,15 @@ def test_blockwise_scans_equal_a_brute_force_scan(spark, items):
         earlier = [v for kk, oo, v in rows if kk == k and oo < o and v is not None]
         later = [oo for kk, oo, _ in rows if kk == k and oo > o]
         assert got[(k, o)] == (max(earlier) if earlier else None, min(later) if later else None)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3), st.integers(0, 1000)), max_size=40, unique=True))
+def test_sequence_numbers_are_dense_and_ordered(spark, items):
+    from rowtide.operators.keyed import sequence_numbers
+
+    df = spark.createDataFrame(items, "g int, spread int, o int")
+    got = sequence_numbers(df, ["g"], ["o"], "spread", out="n").collect()
+    for g in {r["g"] for r in got}:
+        rows = sorted((r["spread"], r["o"], r["n"]) for r in got if r["g"] == g)
+        assert [n for _, _, n in rows] == list(range(len(rows)))
