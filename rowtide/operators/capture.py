@@ -39,11 +39,24 @@ def diff_changes(old: DataFrame, new: DataFrame, entity: EntitySpec) -> DataFram
     join: one shuffle, and rows sharing a key within a version (copies) fold
     into one.
     """
-    others = [c for c in entity.columns if c != entity.key]
     image = F.struct(*[F.col(c) for c in entity.columns])
     both = old.select(entity.key, F.lit(1).alias("_v"), image.alias("_img")).unionByName(
         new.select(entity.key, F.lit(2).alias("_v"), image.alias("_img"))
     )
+    return _diff_paired(both, entity)
+
+
+def diff_versions(table: DataFrame, entity: EntitySpec, old: int, new: int, version: str = "version") -> DataFrame:
+    """:func:`diff_changes` between two versions kept in one table, read in one scan."""
+    image = F.struct(*[F.col(c) for c in entity.columns])
+    both = table.filter(F.col(version).isin(old, new)).select(
+        entity.key, F.when(F.col(version) == old, F.lit(1)).otherwise(F.lit(2)).alias("_v"), image.alias("_img")
+    )
+    return _diff_paired(both, entity)
+
+
+def _diff_paired(both: DataFrame, entity: EntitySpec) -> DataFrame:
+    others = [c for c in entity.columns if c != entity.key]
     paired = both.groupBy(entity.key).agg(
         F.max(F.when(F.col("_v") == 1, F.col("_img"))).alias("_old"),
         F.max(F.when(F.col("_v") == 2, F.col("_img"))).alias("_new"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowtide.entities import ENTITIES, PURCHASES, USERS, EntitySpec
 from rowtide.operators import capture
-from rowtide.plans.common import DATABASE, PREFIX, staged, work_dir
+from rowtide.plans.common import DATABASE, PREFIX, load, staged, work_dir
 from rowtide.plans.serving import replicate_to
 from rowtide.session import configure
 
@@ -29,10 +29,13 @@ VERSION_TIMES_MS = {1: _millis("2026-03-16"), 2: _millis("2026-03-30")}
 MESSAGE_COLUMNS = ["topic", "message_key", "op", "value"]
 
 
+def _version_diff(spark, tables_dir, entity: EntitySpec) -> DataFrame:
+    """Change events from version 1 to version 2 of a staged table, in one scan."""
+    return capture.diff_versions(load(spark, tables_dir, f"staged_{entity.name}"), entity, 1, 2)
+
+
 def _diff(spark, tables_dir, entity: EntitySpec) -> DataFrame:
-    return capture.diff_changes(
-        staged(spark, tables_dir, entity, 1), staged(spark, tables_dir, entity, 2), entity
-    ).select(F.col("message_key").alias(entity.key), "op", "changed")
+    return _version_diff(spark, tables_dir, entity).select(F.col("message_key").alias(entity.key), "op", "changed")
 
 
 def cdc_diff_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,12 +64,10 @@ def snapshot_messages(spark: SparkSession, tables_dir: str, entity: EntitySpec,
 
 def history_messages(spark: SparkSession, tables_dir: str, entity: EntitySpec, partitions: int = 4) -> DataFrame:
     """Snapshot of version 1 followed by the diff to version 2, as one topic."""
-    v1 = staged(spark, tables_dir, entity, 1)
-    v2 = staged(spark, tables_dir, entity, 2)
-    snap = capture.snapshot_events(v1, entity).select(
+    snap = capture.snapshot_events(staged(spark, tables_dir, entity, 1), entity).select(
         "op", "message_key", "before", "after", F.lit(VERSION_TIMES_MS[1]).alias("ts_ms"), F.lit(0).alias("phase")
     )
-    diff = capture.diff_changes(v1, v2, entity).select(
+    diff = _version_diff(spark, tables_dir, entity).select(
         "op", "message_key", "before", "after", F.lit(VERSION_TIMES_MS[2]).alias("ts_ms"), F.lit(1).alias("phase")
     )
     return capture.publish(snap.unionByName(diff), entity, PREFIX, DATABASE, partitions)
@@ -85,9 +86,7 @@ def capture_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that turn version 1 of each staging table into version 2."""
     parts = []
     for e in ENTITIES.values():
-        diff = capture.diff_changes(
-            staged(spark, tables_dir, e, 1), staged(spark, tables_dir, e, 2), e
-        ).select("op", "message_key", "before", "after", F.lit(VERSION_TIMES_MS[2]).alias("ts_ms"), F.lit(1).alias("phase"))
+        diff = _version_diff(spark, tables_dir, e).select("op", "message_key", "before", "after", F.lit(VERSION_TIMES_MS[2]).alias("ts_ms"), F.lit(1).alias("phase"))
         parts.append(capture.publish(diff, e, PREFIX, DATABASE).select(*MESSAGE_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
