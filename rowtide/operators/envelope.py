@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.entities import ENTITIES, EntitySpec
-from rowtide.functions.wire import millis_to_time, money_from_wire
+from rowtide.entities import ENTITIES, MONEY, EntitySpec
+from rowtide.functions.wire import iso_time, millis_to_time, money_from_text, money_from_wire
 
 
 def message_text(messages: DataFrame) -> Column:
@@ -59,19 +59,52 @@ def bare_schema(entity: EntitySpec) -> T.StructType:
     )
 
 
-def serving_value(entity: EntitySpec, name: str, image: str = "after") -> Column:
-    """One after-image field converted from its wire type to its serving type."""
+def serving_value(
+    entity: EntitySpec, name: str, image: str = "after", money: str = "base64", time: str = "millis"
+) -> Column:
+    """One after-image field converted from its wire type to its serving type.
+
+    Wire encodings cannot be told apart from the text (``"1000"`` is both a
+    number and valid base64), so they are arguments: ``money`` is
+    ``"base64"`` (unscaled two's-complement bytes) or ``"plain"`` (a decimal
+    number or its text); ``time`` is ``"millis"`` (epoch milliseconds) or
+    ``"iso"`` (naive UTC ISO text).  The parse schema must match: see
+    :func:`wire_schema`.
+    """
     f = entity.field(name)
     c = F.col(f"{image}.{name}")
     if f.kind == "number":
         return c.cast("string").alias(name)
     if f.kind == "money":
-        return money_from_wire(c).cast("double").alias(name)
+        decoded = money_from_wire(c) if money == "base64" else money_from_text(c).try_cast(MONEY)
+        return decoded.cast("double").alias(name)
     if f.kind == "time":
-        return millis_to_time(c).alias(name)
+        return (millis_to_time(c) if time == "millis" else iso_time(c)).alias(name)
     return c.alias(name)
 
 
+def wire_schema(entity: EntitySpec, money: str = "base64", time: str = "millis") -> T.StructType:
+    """Parse schema of an after-image for the given wire encodings."""
+    fields = []
+    for f in entity.wire_schema().fields:
+        kind = entity.field(f.name).kind
+        if kind == "time" and time == "iso":
+            f = T.StructField(f.name, T.StringType())
+        fields.append(f)
+    return T.StructType(fields)
+
+
+def typed_values(rows: DataFrame, entity: EntitySpec, money: str = "base64", time: str = "millis") -> DataFrame:
+    """Convert a whole feed's wire-form columns to serving types, other columns kept.
+
+    ``rows`` holds the entity's columns as parsed from the wire (money as
+    text, time as long or text).
+    """
+    wrapped = rows.select(*rows.columns, F.struct(*[F.col(c) for c in entity.columns]).alias("_wire"))
+    converted = {c: serving_value(entity, c, "_wire", money, time) for c in entity.columns}
+    return wrapped.select(*[converted.get(c, F.col(c)) for c in rows.columns])
+
+
 def serving_columns(entity: EntitySpec, image: str = "after") -> list[Column]:
     return [serving_value(entity, n, image) for n in entity.columns]
 

@@ -18,7 +18,6 @@ from rowtide.sources.versions import publish_version, read_visible, visible_vers
 from rowtide.plans.common import load, staged, work_dir
 from rowtide.session import configure
 
-__all__ = ["load_bundles"]
 
 # Profile replies ---------------------------------------------------------------
 

@@ -35,3 +35,13 @@ def export_keyed(
     )
     table.write_batch(stamped, "export", export_id)
     return table
+
+
+def export_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
+    """Write ``rows`` to a JDBC table (for example to hand staging tables to a database).
+
+    Spark's JDBC writer inserts; a keyed upsert needs the database's own
+    MERGE or ON CONFLICT on a staging copy.  Partition ``rows`` to the
+    number of connections the database should see.
+    """
+    rows.write.jdbc(url, table, mode=mode, properties=properties or {})

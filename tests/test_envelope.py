@@ -87,3 +87,21 @@ def test_quarantine_gives_the_first_reason(spark):
         6: "delete",
         7: "null_key",
     }
+
+
+def test_plain_money_and_iso_times_are_options(spark):
+    from pyspark.sql import functions as F
+
+    from rowtide.operators.envelope import typed_values
+
+    rows = spark.createDataFrame(
+        [("p", "u", "x", "12.345", 1, "1000", "2025-09-25T10:00:00")],
+        "purchase_id string, user_id string, product string, unit_price string, quantity int, total string, timestamp string",
+    )
+    got = typed_values(rows.withColumn("extra", F.lit(7)), PURCHASES, money="plain", time="iso").first()
+    assert (got["unit_price"], got["total"], got["timestamp"], got["extra"]) == (
+        12.35,
+        1000.0,
+        dt.datetime(2025, 9, 25, 10, 0),
+        7,
+    )

@@ -1,8 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from rowtide.functions import wire
 
 # Cents values and their wire form: base64 of the big-endian two's complement.
