@@ -9,11 +9,11 @@ content as one batch query; dashboards and audits use it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.entities import ENTITIES, LOCATIONS, LOGINS, PURCHASES, USERS, EntitySpec
-from rowtide.operators import envelope
+from rowtide.operators import dashboards, envelope
 from rowtide.plans import duck
 from rowtide.operators.keyed import latest_applying_deletes, latest_by_key
 from rowtide.plans.common import entity_messages, messages_path, staged, topic_of, work_dir
@@ -131,97 +131,46 @@ def serving_compaction(spark: SparkSession, tables_dir: str, work: str | None =
 
 def revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases, units and revenue per product name (NULL is a group)."""
-    p = serving_rows(spark, tables_dir, PURCHASES)
-    return p.groupBy("product").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("total").alias("revenue"),
-    )
+    return dashboards.revenue_by_product(serving_rows(spark, tables_dir, PURCHASES))
 
 
 def users_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served users per country (NULL is a group)."""
-    loc = serving_rows(spark, tables_dir, LOCATIONS)
-    return loc.groupBy("country").agg(F.count(F.lit(1)).alias("users"))
+    return dashboards.users_by_country(serving_rows(spark, tables_dir, LOCATIONS))
 
 
 def top_buyers(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` users by served spend, NULL spend last, ties by user_id."""
-    p = serving_rows(spark, tables_dir, PURCHASES).filter(F.col("user_id").isNotNull())
-    spend = p.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("total").alias("spend")
-    )
-    best = spend.orderBy(F.desc_nulls_last("spend"), F.asc("user_id")).limit(top)
-    # The limit leaves at most ``top`` rows, so numbering them in one task is cheap.
-    w = Window.orderBy(F.desc_nulls_last("spend"), F.asc("user_id"))
-    return best.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "purchases", "spend")
+    return dashboards.top_buyers(serving_rows(spark, tables_dir, PURCHASES), top)
 
 
 def order_value_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of served totals per product."""
-    p = serving_rows(spark, tables_dir, PURCHASES).filter(F.col("total").isNotNull())
-    q = F.percentile_approx("total", [0.5, 0.9, 0.99], accuracy)
-    return p.groupBy("product").agg(q.alias("_q")).select(
-        "product", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
-    )
+    return dashboards.value_quantiles(serving_rows(spark, tables_dir, PURCHASES), accuracy)
 
 
 def purchase_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served purchases whose total is not unit price times quantity (reported, never fixed)."""
-    p = serving_rows(spark, tables_dir, PURCHASES)
-    expected = F.col("unit_price") * F.col("quantity")
-    return (
-        p.filter(
-            F.col("unit_price").isNotNull() & F.col("quantity").isNotNull() & F.col("total").isNotNull()
-        )
-        .withColumn("expected_total", expected)
-        .filter(F.abs(F.col("total") - F.col("expected_total")) >= 0.005)
-        .select(
-            "purchase_id",
-            "unit_price",
-            "quantity",
-            "total",
-            "expected_total",
-            (F.col("total") - F.col("expected_total")).alias("difference"),
-        )
-    )
+    return dashboards.total_mismatch(serving_rows(spark, tables_dir, PURCHASES))
 
 
 def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served purchases whose buyer has no served user row."""
-    p = serving_rows(spark, tables_dir, PURCHASES).select("purchase_id", "user_id")
-    users = serving_rows(spark, tables_dir, USERS).select("user_id")
-    return p.join(users, "user_id", "left_anti").select("purchase_id", "user_id")
+    return dashboards.orphans(serving_rows(spark, tables_dir, PURCHASES), serving_rows(spark, tables_dir, USERS))
 
 
 def user_profile_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dashboard row per served user with login and location fields."""
-    users = serving_rows(spark, tables_dir, USERS).select("user_id", "first_name", "last_name", "email", "nat")
-    logins = serving_rows(spark, tables_dir, LOGINS).select("user_id", "username")
-    locations = serving_rows(spark, tables_dir, LOCATIONS).select("user_id", "city", "country", "postcode")
-    return users.join(logins, "user_id", "left").join(locations, "user_id", "left").select(
-        "user_id", "first_name", "last_name", "email", "nat", "username", "city", "country", "postcode"
+    return dashboards.profile_view(
+        serving_rows(spark, tables_dir, USERS),
+        serving_rows(spark, tables_dir, LOGINS),
+        serving_rows(spark, tables_dir, LOCATIONS),
     )
 
 
 def serving_staging_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare served users with staged users at version 2, column by column."""
-    serving = serving_rows(spark, tables_dir, USERS)
-    staging = staged(spark, tables_dir, USERS, 2).dropDuplicates(["user_id"])
-    others = [c for c in USERS.columns if c != "user_id"]
-    s = serving.select("user_id", F.struct(*others).alias("_s"))
-    t = staging.select("user_id", F.struct(*others).alias("_t"))
-    j = s.join(t, "user_id", "full_outer")
-    diffs = F.array_compact(
-        F.array(*[F.when(~F.col(f"_s.{c}").eqNullSafe(F.col(f"_t.{c}")), F.lit(c)) for c in sorted(others)])
-    )
-    status = (
-        F.when(F.col("_t").isNull(), F.lit("only_serving"))
-        .when(F.col("_s").isNull(), F.lit("only_staging"))
-        .when(F.size(diffs) > 0, F.lit("mismatch"))
-        .otherwise(F.lit("match"))
-    )
-    return j.select("user_id", status.alias("status"), F.when(status == "mismatch", diffs).alias("diff_columns"))
+    return dashboards.reconcile(serving_rows(spark, tables_dir, USERS), staged(spark, tables_dir, USERS, 2))
 
 
 # What some of these jobs return, stated in DuckDB SQL over the landed tables.

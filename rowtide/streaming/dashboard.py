@@ -67,7 +67,7 @@ class HourlyRevenue:
             purchases.select("purchase_id", "partition", "offset", "timestamp", "total"), "purchase_id"
         )
 
-        def update(batch: DataFrame, batch_id: int) -> None:
+        def refresh(batch: DataFrame, batch_id: int) -> None:
             # Hours to recompute: those of the batch's rows and those the same
             # purchases fell in before, should an earlier offset have arrived late.
             before = self.firsts.read().join(batch.select("purchase_id"), "purchase_id", "left_semi")
@@ -100,6 +100,15 @@ class HourlyRevenue:
                 batch_id,
             )
 
+        def update(batch: DataFrame, batch_id: int) -> None:
+            # The batch is read several times; keep it instead of re-running
+            # the stateful step for each read.
+            batch.persist()
+            try:
+                refresh(batch, batch_id)
+            finally:
+                batch.unpersist()
+
         return (
             firsts.writeStream.outputMode("update")
             .foreachBatch(update)
