@@ -13,7 +13,9 @@ TOPIC_PREFIX = "src01.profile_store."
 
 
 def _path(field: str, image: str = "after") -> str:
-    return f"'$.payload.{image}.{field}'"
+    """JSON path of an image field; ``image`` may start with ``payload.`` or be top level."""
+    prefix = image if image.startswith("$") else f"$.payload.{image}"
+    return f"'{prefix}.{field}'"
 
 
 def money(text_sql: str) -> str:
@@ -110,3 +112,104 @@ def feed_changes() -> str:
             f"WHERE json_extract_string(v, {_path(e.key)}) IS NOT NULL"
         )
     return " UNION ALL ".join(f"({p})" for p in parts)
+
+
+# Staging rules ----------------------------------------------------------------
+
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+
+
+def _landed(entity: EntitySpec, name: str, in_bundle: bool) -> str:
+    f = entity.field(name)
+    if not in_bundle:
+        return f'"{name}"'
+    root = '"user"' if entity.root == "user" else "purchase"
+    return root + "." + ".".join(f'"{p}"' for p in f.path.split("."))
+
+
+def staging_rules(entity: EntitySpec, in_bundle: bool) -> tuple[list[str], dict[str, str]]:
+    """Reason expressions (NULL when the rule holds) and conformed values, in DuckDB SQL."""
+    reasons, values = [], {}
+    for f in entity.fields:
+        c = _landed(entity, f.name, in_bundle)
+        tag = f"'{entity.name}.{f.name}:"
+        if f.name == entity.key:
+            reasons.append(f"CASE WHEN {c} IS NULL THEN {tag}null_key' END")
+        if f.width is not None:
+            reasons.append(f"CASE WHEN length({c}) > {f.width} THEN {tag}too_long' END")
+            values[f.name] = c
+        elif f.kind == "number":
+            as_int = f"(CASE WHEN regexp_matches({c}, '^-?[0-9]+$') THEN TRY_CAST({c} AS INTEGER) END)"
+            reasons.append(f"CASE WHEN {c} IS NOT NULL AND {as_int} IS NULL THEN {tag}not_integer' END")
+            values[f.name] = as_int
+        elif f.kind == "money":
+            rounded = f"(CASE WHEN regexp_matches({c}, '{DECIMAL_TEXT}') THEN round(TRY_CAST({c} AS DECIMAL(38,12)), 2) END)"
+            reasons.append(f"CASE WHEN {c} IS NOT NULL AND {rounded} IS NULL THEN {tag}not_number' END")
+            reasons.append(f"CASE WHEN abs({rounded}) > 99999999.99 THEN {tag}out_of_range' END")
+            values[f.name] = f"TRY_CAST({rounded} AS DECIMAL(10,2))"
+        elif f.kind == "time":
+            parsed = f"(CASE WHEN regexp_matches({c}, '{ISO_DATE_TIME}') THEN TRY_CAST({c} AS TIMESTAMP) END)"
+            reasons.append(f"CASE WHEN {c} IS NOT NULL AND {parsed} IS NULL THEN {tag}bad_time' END")
+            values[f.name] = f"date_trunc('second', {parsed} + INTERVAL 500 MILLISECOND)"
+        else:
+            values[f.name] = c
+    return reasons, values
+
+
+def normalized(entity: EntitySpec) -> str:
+    """One row per bundle with the entity's landed columns."""
+    cols = ", ".join(f"{_landed(entity, c, True)} AS \"{c}\"" for c in entity.columns)
+    return f"SELECT seq, {cols} FROM bundles"
+
+
+def conformed(entity: EntitySpec) -> str:
+    """Rows of one staging table from bundles that pass its own rules."""
+    reasons, values = staging_rules(entity, in_bundle=False)
+    cols = ", ".join(f"{values[c]} AS \"{c}\"" for c in entity.columns)
+    failed = " OR ".join(f"({r}) IS NOT NULL" for r in reasons)
+    return f"SELECT seq, {cols} FROM ({normalized(entity)}) n WHERE NOT ({failed})"
+
+
+def bundle_reasons() -> str:
+    """Every bundle with the sorted distinct list of rules it breaks, over all four tables."""
+    from rowtide.entities import ENTITIES
+
+    exprs = []
+    for e in ENTITIES.values():
+        exprs.extend(staging_rules(e, in_bundle=True)[0])
+    listed = f"list_sort(list_distinct(list_filter([{', '.join(exprs)}], lambda x: x IS NOT NULL)))"
+    return f"SELECT seq, {listed} AS reasons FROM bundles"
+
+
+def accepted(entity: EntitySpec) -> str:
+    """Conformed rows of one table from bundles that break no rule in any table."""
+    _, values = staging_rules(entity, in_bundle=True)
+    cols = ", ".join(f"{values[c]} AS \"{c}\"" for c in entity.columns)
+    return (
+        f"SELECT b.seq, {cols} FROM bundles b JOIN ({bundle_reasons()}) r ON r.seq = b.seq "
+        f"WHERE len(r.reasons) = 0"
+    )
+
+
+def upserted(entity: EntitySpec, incoming: str) -> str:
+    """Version 2 of the staged table after applying ``incoming`` rows in seq order."""
+    k = entity.key
+    u = entity.update_column
+    cols = []
+    for c in entity.columns:
+        if c == k:
+            cols.append(f"coalesce(c.\"{k}\", f.\"{k}\") AS \"{k}\"")
+        elif c == u:
+            cols.append(f"CASE WHEN l.\"{k}\" IS NOT NULL THEN l._last ELSE c.\"{u}\" END AS \"{u}\"")
+        else:
+            cols.append(f"CASE WHEN c.\"{k}\" IS NOT NULL THEN c.\"{c}\" ELSE f.\"{c}\" END AS \"{c}\"")
+    return f"""
+WITH cur AS (SELECT DISTINCT * EXCLUDE (version) FROM staged_{entity.name} WHERE version = 2),
+inc AS ({incoming}),
+f AS (SELECT * FROM inc WHERE "{k}" IS NOT NULL QUALIFY row_number() OVER (PARTITION BY "{k}" ORDER BY seq) = 1),
+l AS (SELECT "{k}", "{u}" AS _last FROM inc WHERE "{k}" IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY "{k}" ORDER BY seq DESC) = 1)
+SELECT {", ".join(cols)}
+FROM cur c FULL OUTER JOIN f ON c."{k}" = f."{k}" LEFT JOIN l ON l."{k}" = coalesce(c."{k}", f."{k}")
+"""

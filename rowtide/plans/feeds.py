@@ -399,3 +399,19 @@ FEED_CHANGES_PER_DAY_SQL = f"""
 SELECT topic, op, CAST(epoch_ms(ts_ms) AS DATE) AS day, count(*) AS changes
 FROM ({FEED_CHANGES_SQL}) c WHERE ts_ms IS NOT NULL GROUP BY ALL
 """
+PURCHASE_WIRE_VALUES_SQL = f"""
+WITH {duck.messages_cte(PURCHASES)}
+SELECT partition, "offset",
+       json_extract_string(v, '$.payload.after.unit_price') AS unit_price_wire,
+       json_extract_string(v, '$.payload.after.total') AS total_wire,
+       {duck.json_long('v', "'$.payload.after.timestamp'")} AS timestamp_wire,
+       {duck.money("json_extract_string(v, '$.payload.after.unit_price')")} AS unit_price,
+       {duck.money("json_extract_string(v, '$.payload.after.total')")} AS total,
+       epoch_ms({duck.json_long('v', "'$.payload.after.timestamp'")}) AS "timestamp"
+FROM m WHERE json_extract_string(v, '$.payload.after.purchase_id') IS NOT NULL
+"""
+DECODE_BARE_USERS_SQL = f"""
+WITH {duck.messages_cte(USERS)}
+SELECT partition, "offset", {", ".join(duck.after_column(USERS, c, image="$.after") for c in USERS.columns)}
+FROM m
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowtide.entities import ENTITIES, LOCATIONS, LOGINS, PURCHASES, USERS, EntitySpec
 from rowtide.operators import ingest
 from rowtide.operators.upsert import partial_upsert
+from rowtide.plans import duck
 from rowtide.sources.staging_tables import load_bundles
 from rowtide.sources.versions import publish_version, read_visible, visible_version
 from rowtide.plans.common import load, staged, work_dir
@@ -234,3 +235,24 @@ SELECT seq, purchase.purchase_id AS purchase_id, purchase.user_id AS user_id, pu
        purchase."timestamp" AS "timestamp"
 FROM bundles
 """
+NORMALIZE_LOGINS_SQL = duck.normalized(LOGINS)
+NORMALIZE_LOCATIONS_SQL = duck.normalized(LOCATIONS)
+CONFORMED_USERS_SQL = duck.conformed(USERS)
+CONFORMED_LOGINS_SQL = duck.conformed(LOGINS)
+CONFORMED_LOCATIONS_SQL = duck.conformed(LOCATIONS)
+CONFORMED_PURCHASES_SQL = duck.conformed(PURCHASES)
+BUNDLE_REJECTS_SQL = f"SELECT seq, reasons FROM ({duck.bundle_reasons()}) r WHERE len(reasons) > 0"
+UPSERTED_USERS_SQL = duck.upserted(USERS, CONFORMED_USERS_SQL)
+UPSERTED_LOGINS_SQL = duck.upserted(LOGINS, CONFORMED_LOGINS_SQL)
+UPSERTED_LOCATIONS_SQL = duck.upserted(LOCATIONS, CONFORMED_LOCATIONS_SQL)
+UPSERTED_PURCHASES_SQL = duck.upserted(PURCHASES, CONFORMED_PURCHASES_SQL)
+LOADED_USERS_SQL = duck.upserted(USERS, duck.accepted(USERS))
+LOADED_PURCHASES_SQL = duck.upserted(PURCHASES, duck.accepted(PURCHASES))
+LATEST_PROFILE_BUNDLES_SQL = """
+WITH ok AS (
+  SELECT seq, json_extract_string(body, '$.results[0].login.uuid') AS user_id FROM api_responses
+  WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body, '$.results') = 'ARRAY' AND json_array_length(body, '$.results') > 0),
+p AS (SELECT user_id, max(seq) AS profile_seq FROM ok WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT r.purchase_id, r.user_id, p.profile_seq FROM purchase_requests r JOIN p ON p.user_id = r.user_id
+"""

@@ -149,3 +149,4 @@ REVENUE_PER_HOUR_SQL = f"""
 SELECT date_trunc('hour', "timestamp") AS window_start, count(*) AS purchases, sum(total) AS revenue
 FROM ({duck.first(PURCHASES)}) f WHERE "timestamp" IS NOT NULL GROUP BY ALL
 """
+PURCHASES_TOPIC_SQL = "SELECT * FROM change_messages WHERE topic = 'src01.profile_store.purchases'"

@@ -49,11 +49,27 @@ CASES = {
     "purchase_pricing": (ingest.purchase_pricing, ingest.PURCHASE_PRICING_SQL),
     "profile_scan_rejects": (ingest.profile_scan_rejects, ingest.PROFILE_SCAN_REJECTS_SQL),
     "normalize_users": (ingest.normalize_users, ingest.NORMALIZE_USERS_SQL),
+    "normalize_logins": (ingest.normalize_logins, ingest.NORMALIZE_LOGINS_SQL),
+    "normalize_locations": (ingest.normalize_locations, ingest.NORMALIZE_LOCATIONS_SQL),
+    "staging_conform_users": (ingest.staging_conform_users, ingest.CONFORMED_USERS_SQL),
+    "staging_conform_logins": (ingest.staging_conform_logins, ingest.CONFORMED_LOGINS_SQL),
+    "staging_conform_locations": (ingest.staging_conform_locations, ingest.CONFORMED_LOCATIONS_SQL),
+    "staging_conform_purchases": (ingest.staging_conform_purchases, ingest.CONFORMED_PURCHASES_SQL),
+    "staging_load_rejects": (ingest.staging_load_rejects, ingest.BUNDLE_REJECTS_SQL),
+    "upsert_users": (ingest.upsert_users, ingest.UPSERTED_USERS_SQL),
+    "upsert_logins": (ingest.upsert_logins, ingest.UPSERTED_LOGINS_SQL),
+    "upsert_locations": (ingest.upsert_locations, ingest.UPSERTED_LOCATIONS_SQL),
+    "upsert_purchases": (ingest.upsert_purchases, ingest.UPSERTED_PURCHASES_SQL),
+    "staging_load": (ingest.staging_load, ingest.LOADED_USERS_SQL),
+    "profile_purchase_bundle": (ingest.profile_purchase_bundle, ingest.LATEST_PROFILE_BUNDLES_SQL),
     "normalize_purchases": (ingest.normalize_purchases, ingest.NORMALIZE_PURCHASES_SQL),
     "cdc_diff_users": (capture.cdc_diff_users, capture.VERSION_DIFF_USERS_SQL),
     "cdc_diff_purchases": (capture.cdc_diff_purchases, capture.VERSION_DIFF_PURCHASES_SQL),
     "cdc_snapshot_purchases": (capture.cdc_snapshot_purchases, capture.SNAPSHOT_PURCHASES_SQL),
     "late_changes": (feeds.late_changes, feeds.LATE_CHANGES_SQL),
+    "purchase_wire_values": (feeds.purchase_wire_values, feeds.PURCHASE_WIRE_VALUES_SQL),
+    "decode_bare_users": (feeds.decode_bare_users, feeds.DECODE_BARE_USERS_SQL),
+    "topic_messages": (streams.topic_messages, streams.PURCHASES_TOPIC_SQL),
     "feed_gaps": (feeds.feed_gaps, feeds.FEED_GAPS_SQL),
     "feed_changes_per_day": (feeds.feed_changes_per_day, feeds.FEED_CHANGES_PER_DAY_SQL),
     "key_churn_top": (feeds.key_churn_top, feeds.KEY_CHURN_TOP_SQL),
