@@ -92,7 +92,7 @@ def duck():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, name):
+def test_job_matches_duckdb_statement(spark, duck, name):
     job, sql = CASES[name]
     got = spark_rows(job(spark, data_dir("sf0.01")))
     want = duck_rows(duck, sql)
