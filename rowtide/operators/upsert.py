@@ -22,15 +22,38 @@ def partial_upsert(
     key: str,
     update_column: str,
     order: Sequence[str] = ("seq",),
+    broadcast_keys_up_to: int | None = None,
 ) -> DataFrame:
     """The table after applying ``incoming`` in ``order`` to ``current``.
 
     ``current`` holds one row per key with the table's columns; ``incoming``
     has the same columns plus the order columns.  Keys compare exactly.
+
+    A load usually touches few keys of a large table.  With
+    ``broadcast_keys_up_to`` set, the incoming keys are counted first; when
+    there are at most that many, they are broadcast and the rows of keys
+    they do not touch pass through without any shuffle of the table, so only
+    the touched rows are joined.  Above the limit, or without it, the whole
+    table is full-outer-joined by key.
     """
     columns = current.columns
+    reduced = _reduce_incoming(incoming, key, update_column, columns, order)
+    if broadcast_keys_up_to is not None:
+        n_keys = reduced.count()
+        if n_keys <= broadcast_keys_up_to:
+            keys = F.broadcast(reduced.select(key))
+            untouched = current.join(keys, key, "left_anti")
+            touched = current.join(keys, key, "left_semi")
+            return untouched.select(*columns).unionByName(
+                _merge(touched, reduced, key, update_column, columns)
+            )
+    return _merge(current, reduced, key, update_column, columns)
+
+
+def _reduce_incoming(incoming, key, update_column, columns, order) -> DataFrame:
+    """Per key: the first incoming row and the last update value, by ``order``."""
     order_col = F.struct(*[F.col(c) for c in order])
-    reduced = (
+    return (
         incoming.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
@@ -39,6 +62,9 @@ def partial_upsert(
         )
         .withColumn("_in", F.lit(True))
     )
+
+
+def _merge(current, reduced, key, update_column, columns) -> DataFrame:
     cur = current.select(
         F.col(key), F.struct(*[F.col(c) for c in columns if c != key]).alias("_cur"), F.lit(True).alias("_has")
     )
@@ -50,11 +76,7 @@ def partial_upsert(
         if c == key:
             out.append(F.col(key))
         elif c == update_column:
-            out.append(
-                F.when(has_incoming, F.col("_last.v")).otherwise(F.col(f"_cur.{c}")).alias(c)
-            )
+            out.append(F.when(has_incoming, F.col("_last.v")).otherwise(F.col(f"_cur.{c}")).alias(c))
         else:
-            out.append(
-                F.when(has_current, F.col(f"_cur.{c}")).otherwise(F.col(f"_first.{c}")).alias(c)
-            )
+            out.append(F.when(has_current, F.col(f"_cur.{c}")).otherwise(F.col(f"_first.{c}")).alias(c))
     return joined.select(*out)

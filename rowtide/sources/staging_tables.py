@@ -24,6 +24,7 @@ def load_bundles(
     bundles: DataFrame,
     current: dict[str, DataFrame],
     target: str,
+    broadcast_keys_up_to: int | None = 2_000_000,
 ) -> dict[str, str]:
     """Load ``bundles`` into the four staging tables; write the new version to ``target``.
 
@@ -32,6 +33,8 @@ def load_bundles(
     of its rows.  Accepted rows are upserted in ``seq`` order, each table
     changing only its update column on a key conflict.  ``current`` maps
     table names to their current version; ``target`` must be a new location.
+    A load touching at most ``broadcast_keys_up_to`` keys of a table leaves
+    that table's other rows unshuffled (see :func:`partial_upsert`).
     Returns the paths written, by table name.
     """
     configure(spark)
@@ -43,7 +46,9 @@ def load_bundles(
 
     def write(e) -> None:
         incoming = ingest.accepted_rows(checked, e)
-        table = partial_upsert(current[e.name], incoming, e.key, e.update_column, ("seq",))
+        table = partial_upsert(
+            current[e.name], incoming, e.key, e.update_column, ("seq",), broadcast_keys_up_to=broadcast_keys_up_to
+        )
         table.write.mode("overwrite").parquet(paths[e.name])
 
     # The four tables are independent jobs; submitting them together lets the

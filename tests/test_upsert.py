@@ -17,10 +17,11 @@ def _apply_one_by_one(current, incoming):
     return sorted(tuple(v) for v in table.values())
 
 
-def _bulk(spark, current, incoming):
+def _bulk(spark, current, incoming, broadcast_keys_up_to=None):
     cur = spark.createDataFrame(current, SCHEMA)
     inc = spark.createDataFrame(incoming, SCHEMA + ", seq long")
-    return sorted(tuple(r) for r in partial_upsert(cur, inc, "k", "email", ("seq",)).collect())
+    out = partial_upsert(cur, inc, "k", "email", ("seq",), broadcast_keys_up_to=broadcast_keys_up_to)
+    return sorted(tuple(r) for r in out.collect())
 
 
 def test_first_row_stays_and_the_email_takes_the_last_value(spark):
@@ -56,5 +57,6 @@ def test_bulk_upsert_equals_row_by_row_for_any_batch_split(spark, current, rows,
     incoming = [(k, n, e, i) for i, (k, n, e) in enumerate(rows)]
     expected = _apply_one_by_one(current, incoming)
     assert _bulk(spark, current, incoming) == expected
-    first = _bulk(spark, current, incoming[:split])
+    assert _bulk(spark, current, incoming, broadcast_keys_up_to=10) == expected
+    first = _bulk(spark, current, incoming[:split], broadcast_keys_up_to=10)
     assert _bulk(spark, first, incoming[split:]) == expected
