@@ -95,22 +95,21 @@ def _wire_image(image: str, entity: EntitySpec) -> Column:
     return F.when(F.col(image).isNotNull(), F.struct(*cols))
 
 
-def publish(
+def envelope_messages(
     events: DataFrame,
     entity: EntitySpec,
     prefix: str = "src01",
     database: str = "profile_store",
     partitions: int = 4,
-    spread: int = 64,
 ) -> DataFrame:
-    """Keyed envelope messages on topic ``<prefix>.<database>.<table>``.
+    """Keyed envelope messages of ``events`` on topic ``<prefix>.<database>.<table>``.
 
     ``events`` has ``message_key, op, before, after, ts_ms`` and ``phase``, an
     integer that orders batches of events (a snapshot before a diff).  Each
-    delete is followed by a tombstone with the same key.  A key always goes
-    to the same partition (hash of the key); offsets rise per partition, all
-    of a phase before the next, the tombstone directly after its delete.
-    Columns are those of the Kafka source plus ``op`` and ``message_key``.
+    delete is followed by a tombstone with the same key (``_step`` 1).  A key
+    always goes to the same partition (hash of the key).  Columns: ``key,
+    value, topic, partition, timestamp, timestampType, op, message_key,
+    phase, _step``; :func:`publish` adds log offsets.
     """
     topic = entity.topic(prefix, database)
     key_json = F.to_json(
@@ -148,22 +147,42 @@ def publish(
         F.col("ts_ms"),
         F.when(is_change, value_json.cast("binary")).alias("value"),
     )
-    messages = changes.withColumn(
-        "partition", F.pmod(F.hash(F.col("message_key")), F.lit(partitions)).cast("int")
-    ).withColumn("_bucket", F.pmod(F.xxhash64(F.col("message_key")), F.lit(spread)).cast("int"))
-    # Offsets rise per partition as a log's do.  A partition is numbered in
-    # (phase, bucket, key, step) order, bucket by bucket, so the work spreads
-    # over ``partitions * spread`` tasks and a delete's tombstone follows it.
-    messages = messages.withColumn("_seq_group", F.col("phase") * F.lit(spread) + F.col("_bucket"))
-    numbered = sequence_numbers(messages, ["partition"], ["message_key", "_step"], "_seq_group", out="offset")
-    return numbered.select(
+    return changes.select(
         F.when(F.col("message_key").isNotNull(), key_json).cast("binary").alias("key"),
         "value",
         F.lit(topic).alias("topic"),
-        "partition",
-        "offset",
+        F.pmod(F.hash(F.col("message_key")), F.lit(partitions)).cast("int").alias("partition"),
         F.timestamp_millis(F.col("ts_ms")).alias("timestamp"),
         F.lit(0).alias("timestampType"),
         "op",
         "message_key",
+        "phase",
+        "_step",
+    )
+
+
+def publish(
+    events: DataFrame,
+    entity: EntitySpec,
+    prefix: str = "src01",
+    database: str = "profile_store",
+    partitions: int = 4,
+    spread: int = 64,
+) -> DataFrame:
+    """Messages of :func:`envelope_messages` with log offsets.
+
+    Offsets rise per partition as a log's do, all of a phase before the next,
+    a tombstone directly after its delete.  A partition is numbered bucket by
+    bucket (``spread`` hash buckets of the key), so the work spreads over
+    ``partitions * spread`` tasks.  Columns are those of the Kafka source
+    plus ``op`` and ``message_key``.
+    """
+    messages = envelope_messages(events, entity, prefix, database, partitions)
+    bucketed = messages.withColumn(
+        "_seq_group",
+        F.col("phase") * F.lit(spread) + F.pmod(F.xxhash64(F.col("message_key")), F.lit(spread)),
+    )
+    numbered = sequence_numbers(bucketed, ["partition"], ["message_key", "_step"], "_seq_group", out="offset")
+    return numbered.select(
+        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "op", "message_key"
     )

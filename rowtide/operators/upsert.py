@@ -23,6 +23,7 @@ def partial_upsert(
     update_column: str,
     order: Sequence[str] = ("seq",),
     broadcast_keys_up_to: int | None = None,
+    incoming_keys: int | None = None,
 ) -> DataFrame:
     """The table after applying ``incoming`` in ``order`` to ``current``.
 
@@ -34,12 +35,13 @@ def partial_upsert(
     there are at most that many, they are broadcast and the rows of keys
     they do not touch pass through without any shuffle of the table, so only
     the touched rows are joined.  Above the limit, or without it, the whole
-    table is full-outer-joined by key.
+    table is full-outer-joined by key.  ``incoming_keys``, when the caller
+    already knows it, saves the count.
     """
     columns = current.columns
     reduced = _reduce_incoming(incoming, key, update_column, columns, order)
     if broadcast_keys_up_to is not None:
-        n_keys = reduced.count()
+        n_keys = reduced.count() if incoming_keys is None else incoming_keys
         if n_keys <= broadcast_keys_up_to:
             keys = F.broadcast(reduced.select(key))
             untouched = current.join(keys, key, "left_anti")

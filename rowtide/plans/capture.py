@@ -55,43 +55,48 @@ def cdc_snapshot_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_messages(spark: SparkSession, tables_dir: str, entity: EntitySpec, partitions: int = 4) -> DataFrame:
-    """Initial-load messages of ``entity`` at version 1."""
-    events = capture.snapshot_events(staged(spark, tables_dir, entity, 1), entity).select(
-        "*", F.lit(VERSION_TIMES_MS[1]).alias("ts_ms"), F.lit(0).alias("phase")
-    )
-    return capture.publish(events, entity, PREFIX, DATABASE, partitions)
+    """Initial-load messages of ``entity`` at version 1, with log offsets."""
+    return capture.publish(_snapshot_events(spark, tables_dir, entity), entity, PREFIX, DATABASE, partitions)
 
 
 def history_messages(spark: SparkSession, tables_dir: str, entity: EntitySpec, partitions: int = 4) -> DataFrame:
-    """Snapshot of version 1 followed by the diff to version 2, as one topic."""
-    snap = capture.snapshot_events(staged(spark, tables_dir, entity, 1), entity).select(
+    """Snapshot of version 1 followed by the diff to version 2, as one topic with log offsets."""
+    events = _snapshot_events(spark, tables_dir, entity).unionByName(_diff_events(spark, tables_dir, entity))
+    return capture.publish(events, entity, PREFIX, DATABASE, partitions)
+
+
+def _snapshot_events(spark, tables_dir, entity: EntitySpec) -> DataFrame:
+    return capture.snapshot_events(staged(spark, tables_dir, entity, 1), entity).select(
         "op", "message_key", "before", "after", F.lit(VERSION_TIMES_MS[1]).alias("ts_ms"), F.lit(0).alias("phase")
     )
-    diff = _version_diff(spark, tables_dir, entity).select(
+
+
+def _diff_events(spark, tables_dir, entity: EntitySpec) -> DataFrame:
+    return _version_diff(spark, tables_dir, entity).select(
         "op", "message_key", "before", "after", F.lit(VERSION_TIMES_MS[2]).alias("ts_ms"), F.lit(1).alias("phase")
     )
-    return capture.publish(snap.unionByName(diff), entity, PREFIX, DATABASE, partitions)
 
 
-def capture_initial_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Initial-load messages for every version-1 row of the four staging tables."""
-    parts = [snapshot_messages(spark, tables_dir, e).select(*MESSAGE_COLUMNS) for e in ENTITIES.values()]
+def _all_topics(spark, tables_dir, events_of) -> DataFrame:
+    """Envelope messages of every staging table; offsets are left to :func:`publish`."""
+    parts = [
+        capture.envelope_messages(events_of(spark, tables_dir, e), e, PREFIX, DATABASE).select(*MESSAGE_COLUMNS)
+        for e in ENTITIES.values()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def capture_initial_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Initial-load messages for every version-1 row of the four staging tables."""
+    return _all_topics(spark, tables_dir, _snapshot_events)
+
+
 def capture_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that turn version 1 of each staging table into version 2."""
-    parts = []
-    for e in ENTITIES.values():
-        diff = _version_diff(spark, tables_dir, e).select("op", "message_key", "before", "after", F.lit(VERSION_TIMES_MS[2]).alias("ts_ms"), F.lit(1).alias("phase"))
-        parts.append(capture.publish(diff, e, PREFIX, DATABASE).select(*MESSAGE_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _all_topics(spark, tables_dir, _diff_events)
 
 
 def end_to_end(spark: SparkSession, tables_dir: str, entity: EntitySpec, work: str | None = None) -> DataFrame:

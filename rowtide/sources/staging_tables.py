@@ -12,6 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.entities import ENTITIES
 from rowtide.operators import ingest
@@ -43,11 +44,22 @@ def load_bundles(
     ingest.bundle_checks(bundles).write.mode("overwrite").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     paths = {e.name: f"{target}/{e.name}" for e in ENTITIES.values()}
+    # One small job counts the keys each table receives, for the broadcast check.
+    accepted = checked.filter(F.size("reasons") == 0)
+    counts = accepted.agg(
+        *[F.count_distinct(F.col(f"{e.name}.{e.key}")).alias(e.name) for e in ENTITIES.values()]
+    ).first()
 
     def write(e) -> None:
         incoming = ingest.accepted_rows(checked, e)
         table = partial_upsert(
-            current[e.name], incoming, e.key, e.update_column, ("seq",), broadcast_keys_up_to=broadcast_keys_up_to
+            current[e.name],
+            incoming,
+            e.key,
+            e.update_column,
+            ("seq",),
+            broadcast_keys_up_to=broadcast_keys_up_to,
+            incoming_keys=counts[e.name],
         )
         table.write.mode("overwrite").parquet(paths[e.name])
 
