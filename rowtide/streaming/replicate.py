@@ -69,16 +69,24 @@ def start_replication(
     return writer.start()
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait until every query has drained its input; stop the rest if one fails."""
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query has drained its input; if one fails, stop the rest and raise.
+
+    Queries are polled in turn, so a failure is noticed while the others
+    are still running rather than after them.
+    """
+    pending = list(queries)
     try:
-        for q in queries:
-            q.awaitTermination()
-    except Exception:
+        while pending:
+            for q in list(pending):
+                q.awaitTermination(poll_seconds)
+                error = q.exception()
+                if error is not None:
+                    raise error
+                if not q.isActive:
+                    pending.remove(q)
+    except BaseException:
         for q in queries:
             if q.isActive:
                 q.stop()
         raise
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
