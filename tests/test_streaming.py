@@ -98,3 +98,32 @@ def test_ingest_stream_in_runs_equals_one_load(spark):
         await_all([versions.start(stream)])
     for name in ENTITIES:
         assert spark_rows(versions.read_latest(name)) == spark_rows(spark.read.parquet(whole[name]))
+
+
+def test_bounded_dedup_drops_repeats_within_the_watermark(spark):
+    import datetime as dt
+
+    from rowtide.streaming.dedup import drop_repeats_within
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [
+        ("a", "x", t0, 1),
+        ("a", "x", t0, 2),
+        ("a", "y", t0 + dt.timedelta(minutes=1), 3),
+        ("a", "x", t0 + dt.timedelta(minutes=2), 4),
+    ]
+    schema = "k string, v string, event_time timestamp, offset long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/in/a")
+    stream = spark.readStream.schema(schema).parquet(f"{root}/in/*")
+    query = (
+        drop_repeats_within(stream, "event_time", "1 hour", ["k", "v"])
+        .writeStream.format("parquet")
+        .option("path", f"{root}/out")
+        .option("checkpointLocation", f"{root}/ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    await_all([query])
+    got = sorted((r["k"], r["v"]) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [("a", "x"), ("a", "y")]
