@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,13 +133,21 @@ def stream_dedup_bounded_state(
 
 
 def serving_store_export(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Export the four serving tables into a keyed store; report rows per table there."""
+    """Export the four serving tables into a keyed store; report rows per table there.
+
+    The four exports are independent jobs and are submitted together.
+    """
     configure(spark)
     root = work_dir(spark, "store-export", work)
+
+    def export(e):
+        return export_keyed(serving_rows(spark, tables_dir, e), e, f"{root}/store/{e.name}", export_id=1)
+
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        tables = dict(zip(ENTITIES, pool.map(export, ENTITIES.values())))
     out = None
-    for e in ENTITIES.values():
-        table = export_keyed(serving_rows(spark, tables_dir, e), e, f"{root}/store/{e.name}", export_id=1)
-        part = table.read().select(F.lit(e.name).alias("entity"), F.count(F.lit(1)).alias("exported_rows"))
+    for name, table in tables.items():
+        part = table.read().select(F.lit(name).alias("entity"), F.count(F.lit(1)).alias("exported_rows"))
         out = part if out is None else out.unionByName(part)
     return out
 
