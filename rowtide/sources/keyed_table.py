@@ -87,10 +87,6 @@ class KeyedTable:
         reduced = self._reduce(self.stored_rows(events))
         reduced.write.mode("overwrite").parquet(self.batch_path(run_id, batch_id))
 
-    def write_all(self, events: DataFrame) -> None:
-        """Write a whole batch DataFrame of events as one batch."""
-        self.write_batch(events, "batch", 0)
-
     def _all_rows(self) -> DataFrame:
         try:
             stored = (

@@ -47,11 +47,6 @@ def topic_filter(messages: DataFrame, topics) -> DataFrame:
     return messages.filter(F.col("topic").isin(list(topics)))
 
 
-def topic_batch(spark: SparkSession, path: str, topic: str) -> DataFrame:
-    """All messages of ``topic`` in the message table, repeated rows kept."""
-    return topic_filter(read_messages(spark, path), topic)
-
-
 def message_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
