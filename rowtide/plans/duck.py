@@ -63,13 +63,16 @@ def messages_cte(entity: EntitySpec) -> str:
     )
 
 
-def after_images(entity: EntitySpec) -> str:
-    """After-images of counting messages with ``partition`` and ``offset``."""
+def after_images(entity: EntitySpec, condition: str = "TRUE") -> str:
+    """After-images of counting messages with ``partition`` and ``offset``.
+
+    ``condition`` further restricts the messages (columns of ``m``).
+    """
     cols = ", ".join(after_column(entity, c) for c in entity.columns)
     return (
         f"WITH {messages_cte(entity)} "
         f"SELECT partition, \"offset\", {cols} FROM m "
-        f"WHERE json_extract_string(v, {_path(entity.key)}) IS NOT NULL"
+        f"WHERE json_extract_string(v, {_path(entity.key)}) IS NOT NULL AND ({condition})"
     )
 
 

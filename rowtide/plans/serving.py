@@ -126,6 +126,19 @@ def serving_compaction(spark: SparkSession, tables_dir: str, work: str | None =
     return compacted.read()
 
 
+def serving_purchases_as_of(
+    spark: SparkSession, tables_dir: str, as_of: str = "2026-03-16 00:00:00"
+) -> DataFrame:
+    """The purchases serving table as it stood at log time ``as_of`` (UTC).
+
+    Only messages appended to the log before ``as_of`` count; the rest is the
+    serving rule (latest after-image per key by offset).  The cut is a filter
+    on the log's append time, so it reaches the Parquet scan.
+    """
+    m = entity_messages(spark, tables_dir, PURCHASES).filter(F.col("timestamp") < F.lit(as_of).cast("timestamp"))
+    return latest_by_key(envelope.after_images(m, PURCHASES), PURCHASES.key).select(*PURCHASES.columns)
+
+
 # Dashboards and audits over the serving content ------------------------------
 
 
@@ -241,3 +254,7 @@ SELECT user_id,
        CASE WHEN in_s AND in_t AND len(diffs) > 0 THEN diffs END AS diff_columns
 FROM j
 """
+PURCHASES_AS_OF_SQL = f"""
+SELECT {duck.quoted(PURCHASES.columns)} FROM ({duck.after_images(PURCHASES, "log_time < TIMESTAMP '2026-03-16 00:00:00'")}) a
+QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY "offset" DESC, partition DESC) = 1
+"""

@@ -40,6 +40,7 @@ CASES = {
         serving.LATEST_PURCHASES_APPLYING_DELETES_SQL,
     ),
     "serving_compaction": (serving.serving_compaction, serving.LATEST_PURCHASES_SQL),
+    "serving_purchases_as_of": (serving.serving_purchases_as_of, serving.PURCHASES_AS_OF_SQL),
     "revenue_by_product": (serving.revenue_by_product, serving.REVENUE_BY_PRODUCT_SQL),
     "users_by_country": (serving.users_by_country, serving.USERS_BY_COUNTRY_SQL),
     "top_buyers": (serving.top_buyers, serving.TOP_BUYERS_SQL),
