@@ -28,18 +28,21 @@ def _key_only(entity: EntitySpec) -> T.StructType:
     return T.StructType([T.StructField(entity.key, T.StringType())])
 
 
-def wrapped_schema(entity: EntitySpec, full_before: bool = False) -> T.StructType:
+def wrapped_schema(
+    entity: EntitySpec, full_before: bool = False, money: str = "base64", time: str = "millis"
+) -> T.StructType:
     """Schema of a wrapped envelope for ``entity``.
 
     Only the parts the decoders read are declared; ``schema``, ``source`` and
     ``transaction`` are skipped by the parser.  ``before`` carries just the key
     unless ``full_before`` is set.
     """
-    before = entity.wire_schema() if full_before else _key_only(entity)
+    after = wire_schema(entity, money, time)
+    before = after if full_before else _key_only(entity)
     payload = T.StructType(
         [
             T.StructField("before", before),
-            T.StructField("after", entity.wire_schema()),
+            T.StructField("after", after),
             T.StructField("op", T.StringType()),
             T.StructField("ts_ms", T.LongType()),
         ]
@@ -105,17 +108,26 @@ def typed_values(rows: DataFrame, entity: EntitySpec, money: str = "base64", tim
     return wrapped.select(*[converted.get(c, F.col(c)) for c in rows.columns])
 
 
-def serving_columns(entity: EntitySpec, image: str = "after") -> list[Column]:
-    return [serving_value(entity, n, image) for n in entity.columns]
+def serving_columns(
+    entity: EntitySpec, image: str = "after", money: str = "base64", time: str = "millis"
+) -> list[Column]:
+    return [serving_value(entity, n, image, money, time) for n in entity.columns]
 
 
-def decode_wrapped(messages: DataFrame, entity: EntitySpec, full_before: bool = False) -> DataFrame:
+def decode_wrapped(
+    messages: DataFrame,
+    entity: EntitySpec,
+    full_before: bool = False,
+    money: str = "base64",
+    time: str = "millis",
+) -> DataFrame:
     """Every message parsed leniently as a wrapped envelope.
 
     One row per input row with ``topic, partition, offset, log_time, op,
-    ts_ms, before, after``; anything unparseable gives NULLs.
+    ts_ms, before, after``; anything unparseable gives NULLs.  ``money`` and
+    ``time`` name the wire encodings (see :func:`serving_value`).
     """
-    parsed = F.from_json(message_text(messages), wrapped_schema(entity, full_before))
+    parsed = F.from_json(message_text(messages), wrapped_schema(entity, full_before, money, time))
     return messages.select(
         "topic",
         "partition",
@@ -134,7 +146,9 @@ def decode_wrapped(messages: DataFrame, entity: EntitySpec, full_before: bool =
     )
 
 
-def change_rows(messages: DataFrame, entity: EntitySpec) -> DataFrame:
+def change_rows(
+    messages: DataFrame, entity: EntitySpec, money: str = "base64", time: str = "millis"
+) -> DataFrame:
     """Counting change events with their typed after-image and event fields.
 
     A message counts when its after-image has a non-NULL key (an empty string
@@ -142,7 +156,7 @@ def change_rows(messages: DataFrame, entity: EntitySpec) -> DataFrame:
     unwrapped payloads give no row.  Columns: ``topic, partition, offset,
     log_time, op, ts_ms`` and the entity's serving columns.
     """
-    decoded = decode_wrapped(messages, entity)
+    decoded = decode_wrapped(messages, entity, money=money, time=time)
     # The generator keeps the parse in one place: a filter on the parsed key
     # cannot be pushed below it, so from_json is evaluated once per message.
     exploded = decoded.select(
@@ -155,13 +169,15 @@ def change_rows(messages: DataFrame, entity: EntitySpec) -> DataFrame:
         F.inline(F.array(F.struct(F.col("after").alias("after")))),
     )
     return exploded.filter(F.col(f"after.{entity.key}").isNotNull()).select(
-        "topic", "partition", "offset", "log_time", "op", "ts_ms", *serving_columns(entity)
+        "topic", "partition", "offset", "log_time", "op", "ts_ms", *serving_columns(entity, "after", money, time)
     )
 
 
-def after_images(messages: DataFrame, entity: EntitySpec) -> DataFrame:
+def after_images(
+    messages: DataFrame, entity: EntitySpec, money: str = "base64", time: str = "millis"
+) -> DataFrame:
     """One typed after-image row per counting message: ``partition, offset`` and the columns."""
-    return change_rows(messages, entity).select("partition", "offset", *entity.columns)
+    return change_rows(messages, entity, money, time).select("partition", "offset", *entity.columns)
 
 
 def purchase_wire_values(messages: DataFrame) -> DataFrame:
@@ -252,10 +268,11 @@ def message_kind(messages: DataFrame) -> Column:
     )
 
 
-def quarantine_reason(entity: EntitySpec) -> Column:
+def _quarantine_reason(entity: EntitySpec) -> Column:
     """Why a message gives no after-image, or NULL when it decodes.
 
-    Expects the columns of :func:`decode_wrapped` plus ``value_text``.
+    Reads ``value_text``, ``_payload_missing`` and ``after`` as prepared by
+    :func:`quarantine`.
     """
     text = F.col("value_text")
     return (
@@ -306,7 +323,7 @@ def quarantine(messages: DataFrame, entity: EntitySpec) -> DataFrame:
         F.col("_env.payload.after").alias("after"),
     )
     out = flagged.select(
-        "topic", "partition", "offset", quarantine_reason(entity).alias("reason"), "value_text"
+        "topic", "partition", "offset", _quarantine_reason(entity).alias("reason"), "value_text"
     ).filter(F.col("reason").isNotNull())
     # Copies at one log position are identical, so a hash distinct removes them.
     return out.distinct()

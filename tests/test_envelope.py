@@ -105,3 +105,11 @@ def test_plain_money_and_iso_times_are_options(spark):
         dt.datetime(2025, 9, 25, 10, 0),
         7,
     )
+
+
+def test_feeds_with_plain_money_and_iso_times_decode(spark):
+    after = purchase(unit="1000.00", total="2000", ts="2025-09-25T10:00:00")
+    row = envelope.after_images(
+        messages_df(spark, [message(wrapped(after=after), 0)]), PURCHASES, money="plain", time="iso"
+    ).first()
+    assert (row["unit_price"], row["total"], row["timestamp"]) == (1000.0, 2000.0, dt.datetime(2025, 9, 25, 10, 0))
