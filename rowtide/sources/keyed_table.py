@@ -2,13 +2,14 @@
 
 There is no MERGE on plain Parquet, so a keyed upsert is kept the way a log
 keeps it: every micro-batch is reduced to its latest row per key and written
-to its own folder named by the streaming query's id and the batch id, with
-the log position of each row.  The table's content is the latest row per key
-over all folders.  This makes a write idempotent (a replayed batch
-overwrites its own folder with the same rows), a write costs only its batch,
-and a restart with a fresh checkpoint (whose batch ids start at 0 again)
-overwrites nothing.  Reads grow with the number of batches; compaction
-rewrites the content to a new location.
+to its own folder, named by a tag of the stream's checkpoint and the batch
+id, with the log position of each row.  The table's content is the latest
+row per key over all folders.  This makes a write idempotent (a replayed
+batch overwrites its own folder with the same rows), a write costs only its
+batch, and a stream on a fresh checkpoint (whose batch ids start at 0 again)
+writes new folders.  While a replayed batch rewrites its folder, readers may
+briefly miss that batch's rows.  Reads grow with the number of batches;
+compaction rewrites the content to a new location.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ class KeyedTable:
         return stored
 
     def current_rows(self) -> DataFrame:
-        """Latest stored row per key, position and delete flag kept."""
+        """The kept stored row per key (latest or first), position and delete flag kept."""
         return self._reduce(self._all_rows())
 
     def read(self) -> DataFrame:
