@@ -19,8 +19,8 @@ from rowtide.sources.keyed_table import KeyedTable
 from rowtide.sources.messages import topic_stream
 from rowtide.sources.store_export import export_keyed
 from rowtide.streaming.dashboard import HourlyRevenue
-from rowtide.streaming.dedup import drop_repeats_within, first_rows, use_rocksdb_state
-from rowtide.streaming.replicate import await_all, run_id_for
+from rowtide.streaming.dedup import drop_repeats_within, start_first_rows, use_rocksdb_state
+from rowtide.streaming.replicate import await_all
 
 
 def topic_messages(
@@ -50,21 +50,12 @@ def _first_row_stream(spark, tables_dir, entity, required, root, keep_columns):
     stream = topic_stream(spark, messages_path(tables_dir), topic_of(entity))
     rows = envelope.change_rows(stream, entity).select("partition", "offset", *entity.columns)
     rows = required_filter(rows, required)
-    firsts = first_rows(rows, entity.key)
     schema = T.StructType(
         [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
         + list(entity.serving_schema().fields)
     )
     table = KeyedTable(spark, f"{root}/serving/{entity.name}", entity.key, schema, keep="first")
-    checkpoint = f"{root}/checkpoints/{entity.name}"
-    run_id = run_id_for(checkpoint)
-    query = (
-        firsts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: table.write_batch(batch, run_id, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = start_first_rows(rows, entity.key, table, f"{root}/checkpoints/{entity.name}")
     await_all([query])
     return table.read().select(*keep_columns)
 

@@ -59,3 +59,30 @@ def drop_repeats_within(
     ``delay``, so memory stays bounded by the rows of that time span.
     """
     return events.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(columns))
+
+
+def start_first_rows(
+    events: DataFrame, key: str, table, checkpoint: str, order: Sequence[str] = ("offset", "partition")
+):
+    """Stream the first row per key of ``events`` into a first-row keyed table.
+
+    The stateful aggregation decides the first row per key across batches and
+    restarts; each batch's touched keys are written to ``table`` (a
+    :class:`~rowtide.sources.keyed_table.KeyedTable` with ``keep="first"``),
+    which is idempotent on replay.  Returns the started query (bounded run).
+    """
+    from rowtide.streaming.replicate import run_id_for
+
+    run_id = run_id_for(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, run_id, batch_id)
+
+    return (
+        first_rows(events, key, order)
+        .writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
