@@ -37,6 +37,17 @@ def first_by_key(rows: DataFrame, key: str, order: Sequence[str] = LOG_ORDER) ->
     return _reduce(rows, key, order, F.min_by).select(*rows.columns)
 
 
+def dedup_by_key(rows: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the first by ``order`` when given, otherwise any one.
+
+    Without an order the survivor is whichever row Spark meets first, which
+    depends on partitioning; pass the log position whenever the choice matters.
+    """
+    if order is None:
+        return rows.dropDuplicates([key])
+    return first_by_key(rows, key, order)
+
+
 def required_filter(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows where any listed column is NULL (or NaN); empty strings stay."""
     return rows.dropna(how="any", subset=list(columns))

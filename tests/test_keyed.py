@@ -101,3 +101,11 @@ def test_sequence_numbers_are_dense_and_ordered(spark, items):
     for g in {r["g"] for r in got}:
         rows = sorted((r["spread"], r["o"], r["n"]) for r in got if r["g"] == g)
         assert [n for _, _, n in rows] == list(range(len(rows)))
+
+
+def test_dedup_by_key_keeps_one_row_per_key(spark):
+    from rowtide.operators.keyed import dedup_by_key
+
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", 5, "z")], "k string, o int, v string")
+    assert sorted(tuple(r) for r in dedup_by_key(df, "k", ["o"]).collect()) == [("a", 1, "y"), ("b", 5, "z")]
+    assert dedup_by_key(df, "k").count() == 2
