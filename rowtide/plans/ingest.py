@@ -204,6 +204,48 @@ def staging_atomic_visibility(spark: SparkSession, tables_dir: str, work: str |
     return out
 
 
+
+def staging_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a load of the landed bundles does to each staging table (version 2 current).
+
+    Per table: accepted rows, keys the load inserts, keys already present
+    whose update column it sets, and the bundles refused whole.  Computed
+    from the bundle checks and a key lookup, without writing the load.
+    """
+    checked = ingest.bundle_checks(load(spark, tables_dir, "bundles"))
+    # The refused bundles count once and are reported on every table's row.
+    names = F.array(*[F.lit(e.name) for e in ENTITIES.values()])
+    rejected = (
+        checked.filter(F.size("reasons") > 0)
+        .select(F.explode(names).alias("table_name"))
+        .groupBy("table_name")
+        .agg(F.count(F.lit(1)).alias("rejected_bundles"))
+    )
+    parts = []
+    for e in ENTITIES.values():
+        rows = ingest.accepted_rows(checked, e).filter(F.col(e.key).isNotNull())
+        current = staged(spark, tables_dir, e, 2).select(F.col(e.key).alias("_k")).distinct()
+        keys = rows.groupBy(e.key).agg(F.count(F.lit(1)).alias("_rows"))
+        marked = keys.join(current, keys[e.key] == current["_k"], "left")
+        parts.append(
+            marked.agg(
+                F.lit(e.name).alias("table_name"),
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("accepted_rows"),
+                F.count(F.when(F.col("_k").isNull(), 1)).alias("new_keys"),
+                F.count(F.when(F.col("_k").isNotNull(), 1)).alias("updated_keys"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.join(rejected, "table_name", "left").select(
+        "table_name",
+        "accepted_rows",
+        "new_keys",
+        "updated_keys",
+        F.coalesce(F.col("rejected_bundles"), F.lit(0)).alias("rejected_bundles"),
+    )
+
 # What some of these jobs return, stated in DuckDB SQL over the landed tables.
 PURCHASE_PRICING_SQL = r"""
 SELECT r.purchase_id, r.user_id, r.product, c.price AS unit_price, r.quantity,
@@ -256,3 +298,13 @@ WITH ok AS (
 p AS (SELECT user_id, max(seq) AS profile_seq FROM ok WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT r.purchase_id, r.user_id, p.profile_seq FROM purchase_requests r JOIN p ON p.user_id = r.user_id
 """
+STAGING_LOAD_REPORT_SQL = " UNION ALL ".join(
+    f"""(WITH a AS ({duck.accepted(e)}),
+          k AS (SELECT "{e.key}" AS k, count(*) AS n FROM a WHERE "{e.key}" IS NOT NULL GROUP BY ALL),
+          c AS (SELECT DISTINCT "{e.key}" AS k FROM staged_{e.name} WHERE version = 2)
+     SELECT '{e.name}' AS table_name, coalesce(sum(n), 0)::BIGINT AS accepted_rows,
+            count(*) FILTER (WHERE c.k IS NULL) AS new_keys, count(*) FILTER (WHERE c.k IS NOT NULL) AS updated_keys,
+            (SELECT count(*) FROM ({duck.bundle_reasons()}) r WHERE len(r.reasons) > 0) AS rejected_bundles
+     FROM k LEFT JOIN c ON c.k = k.k)"""
+    for e in ENTITIES.values()
+)

@@ -62,6 +62,7 @@ CASES = {
     "upsert_locations": (ingest.upsert_locations, ingest.UPSERTED_LOCATIONS_SQL),
     "upsert_purchases": (ingest.upsert_purchases, ingest.UPSERTED_PURCHASES_SQL),
     "staging_load": (ingest.staging_load, ingest.LOADED_USERS_SQL),
+    "staging_load_report": (ingest.staging_load_report, ingest.STAGING_LOAD_REPORT_SQL),
     "profile_purchase_bundle": (ingest.profile_purchase_bundle, ingest.LATEST_PROFILE_BUNDLES_SQL),
     "normalize_purchases": (ingest.normalize_purchases, ingest.NORMALIZE_PURCHASES_SQL),
     "cdc_diff_users": (capture.cdc_diff_users, capture.VERSION_DIFF_USERS_SQL),
