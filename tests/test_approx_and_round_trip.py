@@ -101,3 +101,20 @@ def test_version_diff_messages_carry_new_rows_and_tombstones(spark):
         deletes = mine.filter("op = 'd'").count()
         assert mine.filter("value IS NULL AND op IS NULL").count() == deletes
         assert deletes == v1.select(entity.key).subtract(v2.select(entity.key)).count()
+
+
+def test_published_history_has_a_log_order(spark):
+    from rowtide.entities import PURCHASES
+
+    msgs = capture.history_messages(spark, D, PURCHASES).collect()
+    by_partition = {}
+    for m in msgs:
+        by_partition.setdefault(m["partition"], []).append(m)
+    for rows in by_partition.values():
+        rows.sort(key=lambda r: r["offset"])
+        assert [r["offset"] for r in rows] == list(range(len(rows)))
+        phases = [0 if r["op"] == "r" else 1 for r in rows]
+        assert phases == sorted(phases)
+        for i, r in enumerate(rows):
+            if r["op"] == "d":
+                assert rows[i + 1]["value"] is None and rows[i + 1]["message_key"] == r["message_key"]
