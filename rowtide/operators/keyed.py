@@ -28,7 +28,11 @@ def _reduce(rows: DataFrame, key: str, order: Sequence[str], pick) -> DataFrame:
 
 
 def latest_by_key(rows: DataFrame, key: str, order: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """The row with the highest ``order`` for every non-NULL ``key``, kept whole."""
+    """The row with the highest ``order`` for every ``key``, kept whole.
+
+    NULL keys form one group of their own; callers drop them first where a
+    NULL key does not count (decoded feeds never carry one).
+    """
     return _reduce(rows, key, order, F.max_by).select(*rows.columns)
 
 
