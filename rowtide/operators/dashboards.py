@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 from rowtide.entities import USERS
 
 
+def money_sum(column: str):
+    """Exact sum of a money column held as double, returned as double.
+
+    Served amounts come from cents, so summing them as decimals is exact and
+    independent of the order rows arrive in; a double sum is not.
+    """
+    return F.sum(F.col(column).cast("decimal(20,2)")).cast("double")
+
+
 def revenue_by_product(purchases: DataFrame) -> DataFrame:
     """Purchases, units and revenue per product name (NULL is a group)."""
     return purchases.groupBy("product").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("total").alias("revenue"),
+        money_sum("total").alias("revenue"),
     )
 
 
@@ -33,7 +42,7 @@ def top_buyers(purchases: DataFrame, top: int = 10) -> DataFrame:
     spend = (
         purchases.filter(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("total").alias("spend"))
+        .agg(F.count(F.lit(1)).alias("purchases"), money_sum("total").alias("spend"))
     )
     order = [F.desc_nulls_last("spend"), F.asc("user_id")]
     best = spend.orderBy(*order).limit(top)

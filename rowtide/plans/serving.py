@@ -211,13 +211,13 @@ l AS (
 SELECT {duck.quoted(PURCHASES.columns)} FROM l WHERE NOT deleted
 """
 REVENUE_BY_PRODUCT_SQL = f"""
-SELECT product, count(*) AS purchases, sum(quantity) AS units, sum(total) AS revenue
+SELECT product, count(*) AS purchases, sum(quantity) AS units, CAST(sum(CAST(total AS DECIMAL(20,2))) AS DOUBLE) AS revenue
 FROM ({LATEST_PURCHASES_SQL}) p GROUP BY product
 """
 USERS_BY_COUNTRY_SQL = f"SELECT country, count(*) AS users FROM ({LATEST_LOCATIONS_SQL}) l GROUP BY country"
 TOP_BUYERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY spend DESC NULLS LAST, user_id) AS INTEGER) AS rank, user_id, purchases, spend
-FROM (SELECT user_id, count(*) AS purchases, sum(total) AS spend
+FROM (SELECT user_id, count(*) AS purchases, CAST(sum(CAST(total AS DECIMAL(20,2))) AS DOUBLE) AS spend
       FROM ({LATEST_PURCHASES_SQL}) p WHERE user_id IS NOT NULL GROUP BY user_id) s
 ORDER BY rank LIMIT 10
 """

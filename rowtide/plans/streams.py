@@ -147,7 +147,7 @@ def serving_store_export(spark: SparkSession, tables_dir: str, work: str | None
 FIRST_VALID_PURCHASES_SQL = duck.first(PURCHASES, ["purchase_id", "user_id"])
 FIRST_VALID_USERS_SQL = duck.first(USERS, ["user_id", "email"], with_position=False)
 REVENUE_PER_HOUR_SQL = f"""
-SELECT date_trunc('hour', "timestamp") AS window_start, count(*) AS purchases, sum(total) AS revenue
+SELECT date_trunc('hour', "timestamp") AS window_start, count(*) AS purchases, CAST(sum(CAST(total AS DECIMAL(20,2))) AS DOUBLE) AS revenue
 FROM ({duck.first(PURCHASES)}) f WHERE "timestamp" IS NOT NULL GROUP BY ALL
 """
 PURCHASES_TOPIC_SQL = "SELECT * FROM change_messages WHERE topic = 'src01.profile_store.purchases'"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.operators.dashboards import money_sum
 from rowtide.sources.keyed_table import KeyedTable
 from rowtide.streaming.dedup import first_rows
 from rowtide.streaming.replicate import run_id_for
@@ -47,7 +48,7 @@ def hourly_totals(first: DataFrame) -> DataFrame:
     return (
         first.filter(F.col("timestamp").isNotNull())
         .groupBy(hour_of("timestamp").alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("total").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("purchases"), money_sum("total").alias("revenue"))
     )
 
 
