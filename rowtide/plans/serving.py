@@ -1,6 +1,6 @@
 """Serving tables: the latest row per key of each entity, and what is built on them.
 
-``replicate_*`` jobs run the real pipeline: the topic is read as a stream
+``replicate_*`` jobs run the replication itself: the topic is read as a stream
 from its earliest offset, decoded with the declared schema and written by a
 keyed ``foreachBatch`` sink into a serving table below the shared checkpoint
 folder, with one checkpoint per table.  ``serving_rows`` computes the same
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from rowtide.entities import ENTITIES, LOCATIONS, LOGINS, PURCHASES, USERS, EntitySpec
 from rowtide.operators import dashboards, envelope
-from rowtide.plans import duck
 from rowtide.operators.keyed import latest_applying_deletes, latest_by_key
+from rowtide.plans import duck
 from rowtide.plans.common import entity_messages, messages_path, staged, topic_of, work_dir
 from rowtide.session import configure
 from rowtide.sources.keyed_table import KeyedTable
