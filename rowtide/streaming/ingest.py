@@ -2,22 +2,25 @@
 
 Landed bundle files are read as a file stream; each micro-batch is loaded
 exactly as a batch load (validation, bundle-level rejects, one-column
-upserts) on top of the tables the previous batch left, and written as a new
-version folder named by the batch id, then published to readers with one
-pointer, so the four tables of a batch become visible together.  The stream's checkpoint records which
-files each batch consumed, so a retried run reloads nothing twice and a
-batch that failed after writing is rewritten with the same result.
+upserts) on top of the version the previous batch published, written to a
+fresh folder, and then published to readers with one pointer, so the four
+tables of a batch become visible together.  The stream's checkpoint records
+which files each batch consumed, so a retried run reloads nothing twice; a
+batch that failed after writing is loaded again from the same base into a
+new folder, giving the same tables.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.entities import ENTITIES
 from rowtide.sources.staging_tables import load_bundles
-from rowtide.sources.versions import publish_version, read_visible
+from rowtide.sources.versions import publish_version, published_path, read_visible
 from rowtide.streaming.replicate import run_id_for
 
 
@@ -26,20 +29,26 @@ class StagingVersions:
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, str], checkpoint: str):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.initial = initial
         self.checkpoint = checkpoint
         self.run_id = run_id_for(checkpoint)
+        # Versions and their pointers belong to one checkpoint's batch ids.
+        self.root = f"{root.rstrip('/')}/run={self.run_id}"
+
+    def new_version_path(self, batch_id: int) -> str:
+        """A fresh folder for one attempt at a batch.
 
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.root}/versions/run={self.run_id}/batch={batch_id:012d}"
+        A retried batch never rewrites a folder that readers may already see;
+        its pointer moves to the new folder once that is complete.
+        """
+        return f"{self.root}/versions/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
 
     def tables_before(self, batch_id: int) -> dict[str, DataFrame]:
-        """The tables a batch loads into: the previous batch's version, or the initial tables."""
+        """The tables a batch loads into: the previous batch's published version, or the initial tables."""
         if batch_id == 0:
             paths = self.initial
         else:
-            base = self.version_path(batch_id - 1)
+            base = published_path(self.spark, self.root, batch_id - 1)
             paths = {name: f"{base}/{name}" for name in ENTITIES}
         return {
             name: self.spark.read.schema(ENTITIES[name].staging_schema()).parquet(paths[name])
@@ -52,7 +61,7 @@ class StagingVersions:
 
     def start(self, bundles: DataFrame) -> StreamingQuery:
         def load(batch: DataFrame, batch_id: int) -> None:
-            path = self.version_path(batch_id)
+            path = self.new_version_path(batch_id)
             load_bundles(self.spark, batch, self.tables_before(batch_id), path)
             # All four tables are complete; make them visible together.
             publish_version(self.spark, self.root, batch_id, path)

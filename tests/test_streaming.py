@@ -127,3 +127,25 @@ def test_bounded_dedup_drops_repeats_within_the_watermark(spark):
     await_all([query])
     got = sorted((r["k"], r["v"]) for r in spark.read.parquet(f"{root}/out").collect())
     assert got == [("a", "x"), ("a", "y")]
+
+
+def test_retried_ingest_batch_loads_nothing_twice(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bundles = spark.read.parquet(f"{SMALL}/bundles.parquet")
+    initial = {}
+    for e in ENTITIES.values():
+        staged = spark.read.parquet(f"{SMALL}/staged_{e.name}.parquet")
+        path = f"{root}/initial/{e.name}"
+        staged.filter("version = 2").select(*e.columns).dropDuplicates([e.key]).write.parquet(path)
+        initial[e.name] = path
+    current = {n: spark.read.parquet(p) for n, p in initial.items()}
+    whole = load_bundles(spark, bundles, current, f"{root}/whole")
+    versions = StagingVersions(spark, f"{root}/staging", initial, f"{root}/checkpoints/ingest")
+    bundles.filter("seq <= 10").coalesce(1).write.parquet(f"{root}/landing/a")
+    bundles.filter("seq > 10").coalesce(1).write.parquet(f"{root}/landing/b")
+    await_all([versions.start(bundle_stream(spark, f"{root}/landing/*/*.parquet", bundles.schema))])
+    # As if the run failed after writing its last version but before committing it.
+    _drop_last_commit(f"{root}/checkpoints/ingest")
+    await_all([versions.start(bundle_stream(spark, f"{root}/landing/*/*.parquet", bundles.schema))])
+    for name in ENTITIES:
+        assert spark_rows(versions.read_latest(name)) == spark_rows(spark.read.parquet(whole[name]))
