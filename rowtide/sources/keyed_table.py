@@ -2,18 +2,22 @@
 
 There is no MERGE on plain Parquet, so a keyed upsert is kept the way a log
 keeps it: every micro-batch is reduced to its latest row per key and written
-to its own folder, named by a tag of the stream's checkpoint and the batch
-id, with the log position of each row.  The table's content is the latest
-row per key over all folders.  This makes a write idempotent (a replayed
-batch overwrites its own folder with the same rows), a write costs only its
-batch, and a stream on a fresh checkpoint (whose batch ids start at 0 again)
-writes new folders.  While a replayed batch rewrites its folder, readers may
-briefly miss that batch's rows.  Reads grow with the number of batches;
-compaction rewrites the content to a new location.
+to a folder of its own (a tag of the stream's checkpoint, the batch id and a
+fresh attempt id), with the log position of each row.  The table's content
+is the latest row per key over all folders.  Every stored row is a true
+event at its log position, so a replayed batch, which reads the same offsets
+and writes the same rows again, changes nothing, and neither does the
+partial output of an attempt that died: the reduction absorbs repeats.
+Nothing is overwritten, so readers never see a batch disappear, a write
+costs only its batch, and a stream on a fresh checkpoint writes new folders.
+Reads grow with the number of batches; compaction rewrites the content to a
+new location.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,12 +85,14 @@ class KeyedTable:
         return rows
 
     def batch_path(self, run_id: str, batch_id: int) -> str:
-        return f"{self.path}/batches/run={run_id}/batch={batch_id:012d}"
+        """A new folder for one attempt at writing batch ``batch_id``."""
+        attempt = uuid.uuid4().hex[:12]
+        return f"{self.path}/batches/run={run_id}/batch={batch_id:012d}/attempt={attempt}"
 
     def write_batch(self, events: DataFrame, run_id: str, batch_id: int) -> None:
-        """Reduce one batch of events per key and (over)write its folder."""
+        """Reduce one batch of events per key and write it to a new folder."""
         reduced = self._reduce(self.stored_rows(events))
-        reduced.write.mode("overwrite").parquet(self.batch_path(run_id, batch_id))
+        reduced.write.mode("errorifexists").parquet(self.batch_path(run_id, batch_id))
 
     def _all_rows(self) -> DataFrame:
         try:

@@ -26,7 +26,7 @@ def _content(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_replayed_batch_rewrites_its_folder_with_the_same_rows(spark):
+def test_replayed_batch_leaves_the_content_unchanged(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = _table(spark, path)
     table.write_batch(_events(spark, [("a", "1", 1, 0), ("a", "2", 2, 0)]), "run", 0)
