@@ -18,6 +18,7 @@ from rowtide.operators.keyed import latest_applying_deletes, latest_by_key
 from rowtide.plans import duck
 from rowtide.plans.common import entity_messages, messages_path, staged, topic_of, work_dir
 from rowtide.session import configure
+from rowtide.sources.catalog import register_serving_views
 from rowtide.sources.keyed_table import KeyedTable
 from rowtide.sources.messages import topic_stream
 from rowtide.streaming.replicate import await_all, serving_events, serving_table, start_replication
@@ -91,11 +92,14 @@ def replicate_purchases_apply_deletes(
     return _replicate(spark, tables_dir, PURCHASES, apply_deletes=True, work=work)
 
 
-def replicate_all_entities(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def replicate_all_entities(
+    spark: SparkSession, tables_dir: str, work: str | None = None, namespace: str = "serving_views"
+) -> DataFrame:
     """Run the four replication streams at once; report each serving table's size.
 
     Four independent queries, one checkpoint each; the job ends when every
-    query has drained its input, or when any of them fails.
+    query has drained its input, or when any of them fails.  The serving
+    namespace and its four tables are then readable by name in the catalog.
     """
     configure(spark)
     root = work_dir(spark, "replicate-all", work)
@@ -111,6 +115,7 @@ def replicate_all_entities(spark: SparkSession, tables_dir: str, work: str | Non
             tables[e.name] = table
     finally:
         await_all(queries)
+    register_serving_views(spark, namespace, tables)
     counts = None
     for name, table in tables.items():
         part = table.read().select(F.lit(name).alias("entity"), F.count(F.lit(1)).alias("served_rows"))

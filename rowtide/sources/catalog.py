@@ -72,3 +72,39 @@ def column_listing(spark: SparkSession, namespaces: dict[str, str] | None = None
                 rows.append((layer, e.name, c.name, pos, c.dataType, declared.get(c.name, c.nullable)))
     schema = "layer string, table_name string, column_name string, position int, data_type string, nullable boolean"
     return spark.createDataFrame(rows, schema)
+
+
+def register_serving_views(spark: SparkSession, namespace: str, tables: dict) -> list[str]:
+    """Expose keyed serving tables in the catalog as ``<namespace>.<table>`` views.
+
+    The namespace is created if missing; each view holds the keyed table's
+    reading rule (the kept row per key over all batch folders), so a reader
+    querying the name sees the table's content, and pointing a view at a
+    compacted copy is one ``CREATE OR REPLACE``.  A table (not a view)
+    already holding a name is left untouched.  ``tables`` maps names to
+    :class:`~rowtide.sources.keyed_table.KeyedTable` objects.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables(namespace)}
+    names = []
+    for name, table in tables.items():
+        if name in kinds and kinds[name] != "VIEW":
+            # A real table of that name exists; it is left as it is.
+            continue
+        cols = [f.name for f in table.schema.fields]
+        others = [c for c in cols if c != table.key]
+        pick = "min_by" if table.keep == "first" else "max_by"
+        row = ", ".join(f"`{c}`" for c in others)
+        deleted = "WHERE NOT _row._deleted" if table.apply_deletes else ""
+        spark.sql(
+            f"""CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS
+            SELECT `{table.key}`, {", ".join(f"_row.`{c}` AS `{c}`" for c in others)}
+            FROM (
+              SELECT `{table.key}`, {pick}(struct({row}, _deleted), struct(_offset, _partition)) AS _row
+              FROM parquet.`{table.path}/batches`
+              WHERE `{table.key}` IS NOT NULL OR _deleted
+              GROUP BY `{table.key}`
+            ) {deleted}"""
+        )
+        names.append(f"{namespace}.{name}")
+    return names

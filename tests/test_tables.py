@@ -90,3 +90,17 @@ def test_store_export_upserts_whole_rows(spark):
     table = export_keyed(second, USERS, root, export_id=2)
     rows = table.read().collect()
     assert len(rows) == 1 and rows[0]["email"] is None
+
+
+def test_serving_views_read_like_the_tables(spark):
+    from rowtide.sources.catalog import register_serving_views
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    latest = _table(spark, f"{root}/latest")
+    first = _table(spark, f"{root}/first", keep="first")
+    for t in (latest, first):
+        t.write_batch(_events(spark, [("a", "1", 1, 0), ("b", "x", 2, 0)]), "run", 0)
+        t.write_batch(_events(spark, [("a", "2", 5, 0)]), "run", 1)
+    register_serving_views(spark, "views_t1", {"latest": latest, "first": first})
+    assert _content(spark.table("views_t1.latest")) == _content(latest.read()) == [("a", "2"), ("b", "x")]
+    assert _content(spark.table("views_t1.first")) == _content(first.read()) == [("a", "1"), ("b", "x")]
