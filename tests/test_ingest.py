@@ -147,3 +147,20 @@ def test_pricing_matches_names_exactly(spark):
     assert all(got[p]["unit_price"] is None and got[p]["total"] is None for p in ("p2", "p3", "p4"))
     assert got["p5"]["unit_price"] == Decimal("1000.00") and got["p5"]["total"] is None
     assert got["p5"]["timestamp"] is None
+
+
+def test_bundles_are_written_nested_with_rejects_beside_them(spark):
+    import tempfile
+
+    from rowtide.plans import ingest as ingest_jobs
+    from tests.conftest import data_dir
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    flat = ingest_jobs.bundles_from_responses(spark, data_dir("sf0.01"), work=work)
+    written = spark.read.parquet(f"{work}/bundles")
+    assert written.schema["user"].dataType.fieldNames()[:2] == ["gender", "name"]
+    assert "purchase_id" in written.schema["purchase"].dataType.fieldNames()
+    assert written.count() == flat.count()
+    rejects = spark.read.parquet(f"{work}/reply_rejects")
+    assert rejects.count() == ingest_jobs.profile_scan_rejects(spark, data_dir("sf0.01")).count() > 0
+    assert set(r["reason"] for r in rejects.collect()) <= {"http_status", "malformed", "no_results"}
