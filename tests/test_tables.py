@@ -77,6 +77,13 @@ def test_tables_are_created_once_and_existing_data_is_kept(spark):
     }
     assert serving_purchases["purchase_id"] == (1, "string", False)
     assert serving_purchases["unit_price"] == (4, "double", True)
+    staging = {
+        (r["table_name"], r["column_name"]): r["data_type"]
+        for r in listing.filter("layer = 'staging'").collect()
+    }
+    assert staging[("purchases", "total")] == "decimal(10,2)"
+    assert staging[("purchases", "timestamp")] == "timestamp"
+    assert staging[("locations", "street_number")] == "int"
     assert listing.filter("layer = 'serving'").count() == sum(len(e.columns) for e in ENTITIES.values())
 
 
