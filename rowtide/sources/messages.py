@@ -62,12 +62,34 @@ def message_stream(
 
 
 def topic_stream(
-    spark: SparkSession, path: str, topic: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    topic: str,
+    max_files_per_trigger: int | None = None,
+    partitioned_by_topic: bool = False,
 ) -> DataFrame:
-    """One topic of a landed message table as a stream from its earliest offset."""
+    """One topic of a landed message table as a stream from its earliest offset.
+
+    With ``partitioned_by_topic`` the log is landed as ``<path>/topic=<name>/``
+    folders, and the stream lists and reads only the topic's own folder.
+    """
+    if partitioned_by_topic:
+        reader = spark.readStream.schema(
+            T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "topic"])
+        ).option("latestFirst", "false")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(f"{path.rstrip('/')}/topic={topic}").select(
+            "key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp", "timestampType"
+        )
     return topic_filter(message_stream(spark, path, max_files_per_trigger), topic)
 
 
+def land_by_topic(messages: DataFrame, path: str) -> None:
+    """Append messages to a log folder partitioned by topic (see :func:`topic_stream`)."""
+    messages.write.mode("append").partitionBy("topic").parquet(path)
+
+
 def kafka_topic_stream(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -149,3 +149,15 @@ def test_retried_ingest_batch_loads_nothing_twice(spark):
     await_all([versions.start(bundle_stream(spark, f"{root}/landing/*/*.parquet", bundles.schema))])
     for name in ENTITIES:
         assert spark_rows(versions.read_latest(name)) == spark_rows(spark.read.parquet(whole[name]))
+
+
+def test_topic_partitioned_log_replicates_like_the_flat_one(spark):
+    from rowtide.sources.messages import land_by_topic, topic_stream
+    from rowtide.streaming.replicate import serving_events, serving_table, start_replication
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land_by_topic(spark.read.parquet(f"{SMALL}/change_messages.parquet"), f"{root}/log")
+    stream = topic_stream(spark, f"{root}/log", "src01.profile_store.purchases", partitioned_by_topic=True)
+    table = serving_table(spark, f"{root}/serving", PURCHASES)
+    await_all([start_replication(serving_events(stream, PURCHASES), table, f"{root}/ck")])
+    assert spark_rows(table.read()) == spark_rows(serving_rows(spark, SMALL, PURCHASES))
