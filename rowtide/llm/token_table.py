@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -22,7 +21,7 @@ PIECE_CHARS = 64
 
 # White space that the byte-level split pattern does not treat as one separator
 # per word, and the mark that the cut below uses.
-_IRREGULAR = re.compile(r"[ \n]{2}|[^\S \n]|\x00")
+_IRREGULAR = ["  ", " \n", "\n ", "\n\n", *map(chr, [0, 9, 11, 12, 13, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])]
 
 
 def read_definition(path: str) -> str:
@@ -59,8 +58,9 @@ class TokenTable:
     @staticmethod
     def _cut_spaced(text: str) -> list[str] | None:
         """Words with the space before them, and line ends; None where white space is irregular."""
-        if _IRREGULAR.search(text):
-            return None
+        for irregular in _IRREGULAR:
+            if irregular in text:
+                return None
         return text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
 
     def _encode(self, text: str) -> bytes:
@@ -72,9 +72,12 @@ class TokenTable:
         if len(known) > TABLE_PIECES:
             known.clear()
             known[""] = b""
-        new = [p for p in set(pieces) if p not in known]
-        together = [p for p in new if len(p) <= PIECE_CHARS and "<|" not in p and "|>" not in p]
-        for p in set(new) - set(together):
+        new = {p for p in pieces if p not in known}
+        # A full stop or comma after a letter is a token run of its own.
+        stopped = {p for p in new if p[-1] in ".," and p[-2:-1].isalpha() and p[-2:-1] < "\u0250"}
+        alone = {p for s in stopped for p in (s[:-1], s[-1]) if p not in known} | (new - stopped)
+        together = [p for p in alone if len(p) <= PIECE_CHARS and "<|" not in p and "|>" not in p]
+        for p in alone.difference(together):
             extra[p] = self._encode(p)
         if together:
             ids = np.array(self.joined.encode(self.mark.join(together), add_special_tokens=False).ids, dtype="<u4")
@@ -83,6 +86,8 @@ class TokenTable:
             for p, end in zip(together, ends.tolist(), strict=True):
                 known[p] = raw[4 * start : 4 * end]
                 start = end + 1
+        for p in stopped:
+            (known if len(p) <= PIECE_CHARS else extra)[p] = (extra.get(p[:-1]) or known[p[:-1]]) + known[p[-1]]
         return extra
 
     def encode(self, text: str) -> bytes:
