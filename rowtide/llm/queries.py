@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import packing, sentencepieces, shards, token_store
+from rowtide.llm import near_vectors, nearest, packing, sentencepieces, shards, shingle_join, token_store, warc
 from rowtide.llm.tables import load
 from rowtide.session import new_work_dir
 
@@ -17,6 +17,23 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, repeats as revisits, and report the records as read back."""
+    archives = warc.write_archives(load(spark, tables_dir, "pages"), new_work_dir(spark, "warc"))
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.9 or more; one row per vector with its component."""
+    return near_vectors.near_vectors(load(spark, tables_dir, "embeddings"), 0.9)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors by inner product, for every vector whose id 20 divides."""
+    vectors = load(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 20)
+
+
 def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token ids in wavelet-matrix shards; report them as read back."""
     written = token_store.write_tokens(
@@ -55,6 +72,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose 4-word shingles have a Jaccard similarity of 0.85 or more."""
+    return shingle_join.similar_documents(load(spark, tables_dir, "documents"), 4, 85)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens; one row per piece."""
     pieces = packing.cut_pieces(load(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), 2048, end_id=0)
