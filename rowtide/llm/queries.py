@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import near_vectors, nearest, packing, sentencepieces, shards, shingle_join, token_store, warc
+from rowtide.llm import near_vectors, nearest, packing, quality, sentencepieces, shards, shingle_join, token_store, toxicity, warc
+from rowtide.llm.labelled import held_out
 from rowtide.llm.tables import load
 from rowtide.session import new_work_dir
 
@@ -58,6 +59,26 @@ def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _judged(scored: DataFrame, score: str, least: float) -> DataFrame:
+    return scored.select(
+        "doc_id", held_out("doc_id").alias("held_out"), F.col(score).alias("score"), (F.col(score) >= least).cast("int").alias("predicted")
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn toxicity from the labelled documents that are not held out, and score all documents."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    chain = toxicity.learn(docs, load(spark, tables_dir, "labels"))
+    return _judged(toxicity.score_toxicity(docs, chain), "toxic_score", 0.7)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn quality from the labelled documents that are not held out, and score all documents."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.learn(docs, load(spark, tables_dir, "labels"))
+    return _judged(quality.score_quality(docs, model), "quality_score", 0.5)
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread all documents over 24 shards of nearly equal bytes by a stored slot map."""
     placed = shards.shard_documents(load(spark, tables_dir, "documents"), 24, new_work_dir(spark, "slot-map"))
