@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-TABLE_WORDS = 1 << 20
+TABLE_WORDS = 1 << 19
 WORD_CHARS = 64
 _MARKED = re.compile(r" +[^ ]*")
 

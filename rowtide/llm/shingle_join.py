@@ -66,7 +66,7 @@ def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
                 sets = [s for s in shingles(words, width) if len(s)]
                 waiting += sets
                 size += sum(map(len, sets))
-                if size > 2 * SLICE_SHINGLES:
+                if size > SLICE_SHINGLES:
                     yield flush()
                     waiting.clear()
                     size = 0

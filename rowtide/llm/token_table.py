@@ -15,7 +15,7 @@ from pathlib import Path
 
 import numpy as np
 
-TABLE_PIECES = 1 << 20
+TABLE_PIECES = 1 << 19
 # Longer pieces are encoded each time; the table would fill with them.
 PIECE_CHARS = 64
 
