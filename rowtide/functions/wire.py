@@ -16,11 +16,13 @@ from rowtide.entities import MONEY
 
 # Largest decimal(10,2) value, in cents.
 MAX_CENTS = 9_999_999_999
+# First and last millisecond of the years 1 to 9999.
+MIN_MILLIS, MAX_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 # ISO 8601 local date-time: date, 'T' or space, hours and minutes, optional
 # seconds and fraction.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
 # Plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _col(c) -> Column:
@@ -44,7 +46,7 @@ def money_from_wire(c) -> Column:
     """Base64 wire money to decimal(10,2); NULL if undecodable or out of range."""
     cents = cents_from_wire(c)
     return F.when(
-        F.abs(cents) <= F.lit(MAX_CENTS),
+        cents.between(-MAX_CENTS, MAX_CENTS),  # abs() would overflow on the lowest bigint
         (cents.cast("decimal(20,0)") / F.lit(100)).try_cast(MONEY),
     )
 
@@ -60,8 +62,9 @@ def money_to_wire(c) -> Column:
 
 
 def millis_to_time(c) -> Column:
-    """Epoch milliseconds to a UTC timestamp."""
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds to a UTC timestamp; NULL outside the years 1 to 9999."""
+    millis = _col(c)
+    return F.when(millis.between(MIN_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))
 
 
 def time_to_millis(c) -> Column:
@@ -86,10 +89,15 @@ def round_to_second(c) -> Column:
 def money_from_text(c) -> Column:
     """Decimal text rounded half away from zero to cents, as decimal(38,2).
 
-    NULL when the text is not a plain decimal number.  Range checks are left
-    to the caller so that it can tell 'not a number' from 'out of range'.
+    Digits after the third decimal cannot change the result and are cut first,
+    so the number is rounded once.  NULL when the text is not a plain decimal
+    number or has too many digits; see :func:`is_decimal`.
     """
     text = _col(c)
-    return F.when(
-        text.rlike(DECIMAL_TEXT), F.round(text.try_cast("decimal(38,12)"), 2).cast("decimal(38,2)")
-    )
+    cut = F.regexp_extract(text, r"^[+-]?\d*(\.\d{0,3})?", 0)
+    return F.when(is_decimal(text), F.round(cut.try_cast("decimal(38,3)"), 2).try_cast("decimal(38,2)"))
+
+
+def is_decimal(c) -> Column:
+    """Whether text is a plain decimal number, of any size."""
+    return _col(c).rlike(DECIMAL_TEXT)

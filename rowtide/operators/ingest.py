@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.entities import ENTITIES, MONEY, EntitySpec
-from rowtide.functions.wire import MAX_CENTS, iso_time, money_from_text, round_to_second
+from rowtide.functions.wire import MAX_CENTS, is_decimal, iso_time, money_from_text, round_to_second
 from rowtide.operators.keyed import latest_by_key
 
 
@@ -52,7 +52,8 @@ PROFILE_SCHEMA = T.StructType(
         *_s("phone", "cell", "nat"),
     ]
 )
-REPLY_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(PROFILE_SCHEMA))])
+# Results stay text here: only the first one counts, whatever the others are.
+REPLY_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
 
 # Flat profile columns in output order, with their path in the profile.
 PROFILE_COLUMNS = [
@@ -81,7 +82,7 @@ def scan_replies(responses: DataFrame) -> DataFrame:
         .when(results.isNull() | (F.size(results) < 1), F.lit("no_results"))
     )
     return scanned.select(
-        "seq", "status", reason.alias("reason"), F.get(results, 0).alias("profile")
+        "seq", "status", reason.alias("reason"), F.from_json(F.get(results, 0), PROFILE_SCHEMA).alias("profile")
     )
 
 
@@ -176,14 +177,19 @@ def staging_checks(entity: EntitySpec, prefix: str = "") -> tuple[list[Column],
             values[f.name] = c
         elif f.kind == "number":
             text = c.cast("string")
-            as_int = F.when(text.rlike(r"^-?\d+$"), text.try_cast("int"))
+            as_int = F.when(text.rlike(r"^-?\d+\z"), text.try_cast("int"))
             reasons.append(_rule(entity, f.name, "not_integer", c.isNotNull() & as_int.isNull()))
             values[f.name] = as_int
         elif f.kind == "money":
             rounded = money_from_text(c)
-            reasons.append(_rule(entity, f.name, "not_number", c.isNotNull() & rounded.isNull()))
+            reasons.append(_rule(entity, f.name, "not_number", ~is_decimal(c)))
             reasons.append(
-                _rule(entity, f.name, "out_of_range", F.abs(rounded) > F.lit(MAX_CENTS / 100).cast("decimal(12,2)"))
+                _rule(
+                    entity,
+                    f.name,
+                    "out_of_range",
+                    is_decimal(c) & (rounded.isNull() | (F.abs(rounded) > F.lit(MAX_CENTS / 100).cast("decimal(12,2)"))),
+                )
             )
             values[f.name] = rounded.try_cast(MONEY)
         elif f.kind == "time":

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.entities import ENTITIES, LOCATIONS, LOGINS, PURCHASES, USERS, EntitySpec
+from rowtide.functions.wire import millis_to_time
 from rowtide.operators import envelope
 from rowtide.plans import duck
 from rowtide.operators.keyed import clean_entity, first_by_key, next_order, previous_max, required_filter
@@ -193,7 +194,7 @@ def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "offset",
         "entity_key",
         "ts_ms",
-        (F.col("_prev_max") - F.col("ts_ms")).alias("behind_ms"),
+        F.try_subtract("_prev_max", "ts_ms").alias("behind_ms"),
     )
 
 
@@ -215,7 +216,7 @@ def feed_lag_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: in
     ``percentile_approx`` keeps a bounded sketch per group and merges partial
     sketches across the shuffle; its rank error is at most ``1/accuracy``.
     """
-    changes = feed_changes(spark, tables_dir).filter(F.col("ts_ms").isNotNull())
+    changes = feed_changes(spark, tables_dir).filter(millis_to_time("ts_ms").isNotNull())
     lag = F.unix_millis(F.col("log_time")) - F.col("ts_ms")
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return (
@@ -238,7 +239,7 @@ def new_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = first_by_key(rows, "user_id")
     return (
         first.filter((F.col("op") == "c") & F.col("ts_ms").isNotNull())
-        .groupBy(F.to_date(F.timestamp_millis("ts_ms")).alias("day"))
+        .groupBy(F.to_date(millis_to_time("ts_ms")).alias("day"))
         .agg(F.count(F.lit(1)).alias("new_users"))
     )
 
@@ -263,7 +264,7 @@ def user_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.filter(~F.col("deleted")).select(
         F.col("offset").alias("from_offset"),
         "to_offset",
-        F.timestamp_millis("ts_ms").alias("changed_at"),
+        millis_to_time("ts_ms").alias("changed_at"),
         F.col("to_offset").isNull().alias("is_current"),
         *USERS.columns,
     )
@@ -298,7 +299,7 @@ def feed_changes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     changes = feed_changes(spark, tables_dir).filter(F.col("ts_ms").isNotNull())
     return changes.groupBy(
-        "topic", "op", F.to_date(F.timestamp_millis("ts_ms")).alias("day")
+        "topic", "op", F.to_date(millis_to_time("ts_ms")).alias("day")
     ).agg(F.count(F.lit(1)).alias("changes"))
 
 # What some of these jobs return, stated in DuckDB SQL over the landed tables.

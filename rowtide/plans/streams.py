@@ -96,9 +96,10 @@ def stream_dedup_bounded_state(
 ) -> DataFrame:
     """Users changes with repeats dropped, dedup state bounded by an event-time watermark.
 
-    A repeat is the same after-image of the same key; the event time is the
-    change's ``ts_ms`` (the log time when it is missing).  State for a change
-    is released once the watermark passes its event time plus ``delay``.
+    A repeat is a message delivered again at the same log position; a user who
+    changes a value and changes it back keeps both changes.  The event time is
+    the log's append time, and state for a position is released once the
+    watermark passes it by ``delay``.
     """
     configure(spark)
     use_rocksdb_state(spark)
@@ -107,10 +108,10 @@ def stream_dedup_bounded_state(
     rows = envelope.change_rows(stream, USERS).select(
         "partition",
         "offset",
-        F.coalesce(F.timestamp_millis("ts_ms"), F.col("log_time")).alias("event_time"),
+        F.col("log_time").alias("event_time"),
         *USERS.columns,
     )
-    deduped = drop_repeats_within(rows, "event_time", delay, USERS.columns)
+    deduped = drop_repeats_within(rows, "event_time", delay, ["partition", "offset"])
     query = (
         deduped.writeStream.format("parquet")
         .outputMode("append")

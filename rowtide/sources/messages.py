@@ -47,6 +47,11 @@ def topic_filter(messages: DataFrame, topics) -> DataFrame:
     return messages.filter(F.col("topic").isin(list(topics)))
 
 
+# A file stream ignores files older than this, counted from the newest one it has
+# seen.  Late files must be read however old their dates are.
+MAX_FILE_AGE = "36500d"
+
+
 def message_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -55,7 +60,7 @@ def message_stream(
     Files are taken oldest first; ``max_files_per_trigger`` bounds a
     micro-batch so that a large backlog is drained in several batches.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_stream_path(path))
@@ -76,7 +81,7 @@ def topic_stream(
     if partitioned_by_topic:
         reader = spark.readStream.schema(
             T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "topic"])
-        ).option("latestFirst", "false")
+        ).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(f"{path.rstrip('/')}/topic={topic}").select(

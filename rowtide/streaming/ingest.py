@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.entities import ENTITIES
+from rowtide.sources.messages import MAX_FILE_AGE
 from rowtide.sources.staging_tables import load_bundles
 from rowtide.sources.versions import publish_version, published_path, read_visible
 from rowtide.streaming.replicate import run_id_for
@@ -78,7 +79,7 @@ def bundle_stream(
     spark: SparkSession, landing: str, schema: T.StructType, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Landed bundle files as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing)

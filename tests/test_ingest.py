@@ -56,12 +56,13 @@ def test_failed_replies_become_rejects_and_the_rest_profiles(spark):
         (7, 200, _reply(_with(location__postcode="0123"))),
         (8, 200, _reply(_with(location__postcode="AB1 2CD"))),
         (9, 200, _reply(_with(location__postcode=None))),
+        (10, 200, json.dumps({"results": [PROFILE, 5]})),
     ]
     scanned = ingest.scan_replies(spark.createDataFrame(rows, "seq long, status int, body string"))
     rejects = {r["seq"]: r["reason"] for r in ingest.reply_rejects(scanned).collect()}
     assert rejects == {1: "http_status", 2: "no_results", 3: "no_results", 4: "malformed", 5: "malformed"}
     profiles = {r["seq"]: r for r in ingest.flat_profiles(scanned).collect()}
-    assert profiles[6]["user_id"] == "u-1"
+    assert profiles[6]["user_id"] == profiles[10]["user_id"] == "u-1"
     assert [profiles[s]["postcode"] for s in (6, 7, 8, 9)] == ["9016", "0123", "AB1 2CD", None]
     assert profiles[6]["street_number"] == "42" and profiles[6]["first_name"] == "Zoë"
 

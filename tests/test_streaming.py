@@ -109,7 +109,7 @@ def test_bounded_dedup_drops_repeats_within_the_watermark(spark):
     t0 = dt.datetime(2026, 3, 2)
     rows = [
         ("a", "x", t0, 1),
-        ("a", "x", t0, 2),
+        ("a", "x", t0, 1),
         ("a", "y", t0 + dt.timedelta(minutes=1), 3),
         ("a", "x", t0 + dt.timedelta(minutes=2), 4),
     ]
@@ -117,7 +117,7 @@ def test_bounded_dedup_drops_repeats_within_the_watermark(spark):
     spark.createDataFrame(rows, schema).write.parquet(f"{root}/in/a")
     stream = spark.readStream.schema(schema).parquet(f"{root}/in/*")
     query = (
-        drop_repeats_within(stream, "event_time", "1 hour", ["k", "v"])
+        drop_repeats_within(stream, "event_time", "1 hour", ["offset"])
         .writeStream.format("parquet")
         .option("path", f"{root}/out")
         .option("checkpointLocation", f"{root}/ck")
@@ -126,7 +126,38 @@ def test_bounded_dedup_drops_repeats_within_the_watermark(spark):
     )
     await_all([query])
     got = sorted((r["k"], r["v"]) for r in spark.read.parquet(f"{root}/out").collect())
-    assert got == [("a", "x"), ("a", "y")]
+    # The message delivered twice comes once; the change back to x stays.
+    assert got == [("a", "x"), ("a", "x"), ("a", "y")]
+
+
+def test_files_with_old_dates_are_still_read(spark):
+    import os
+    import time
+
+    from rowtide.sources.messages import message_stream
+    from tests.builders import message, messages_df
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def run() -> set[int]:
+        query = (
+            message_stream(spark, f"{root}/log")
+            .writeStream.format("parquet")
+            .option("path", f"{root}/out")
+            .option("checkpointLocation", f"{root}/ck")
+            .trigger(availableNow=True)
+            .start()
+        )
+        await_all([query])
+        return {r["offset"] for r in spark.read.parquet(f"{root}/out").collect()}
+
+    messages_df(spark, [message("{}", 1)]).coalesce(1).write.parquet(f"{root}/log")
+    assert run() == {1}
+    messages_df(spark, [message("{}", 2)]).coalesce(1).write.mode("append").parquet(f"{root}/log")
+    ten_days_ago = time.time() - 10 * 86400
+    for name in os.listdir(f"{root}/log"):
+        os.utime(f"{root}/log/{name}", (ten_days_ago, ten_days_ago))
+    assert run() == {1, 2}
 
 
 def test_retried_ingest_batch_loads_nothing_twice(spark):

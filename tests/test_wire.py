@@ -63,3 +63,18 @@ def test_times_round_to_the_nearest_second(spark):
         dt.datetime(2026, 3, 5, 10, 0, 0),
         None,
     ]
+
+
+def test_values_out_of_range_give_null(spark):
+    df = spark.createDataFrame([("gAAAAAAAAAA=", 9223372036854775807, "12\n", "1" * 30)], "w string, t long, n string, long string")
+    row = df.select(
+        wire.money_from_wire("w"), wire.millis_to_time("t"), wire.money_from_text("n"), wire.is_decimal("long")
+    ).first()
+    assert tuple(row) == (None, None, None, True)
+
+
+def test_money_text_is_rounded_once(spark):
+    texts = ["1.0049999999999", "1.005", "-1.005", "2.", ".5"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(wire.money_from_text("t")).collect()]
+    assert got == [Decimal("1.00"), Decimal("1.01"), Decimal("-1.01"), Decimal("2.00"), Decimal("0.50")]
