@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Labelled rows that a classifier is fitted on at most, and the longest text among them.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 SAMPLE_BYTES = 40_000
 
 
