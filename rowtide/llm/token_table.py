@@ -12,6 +12,7 @@ import json
 import os
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 
@@ -38,18 +39,20 @@ class TokenTable:
 
         self.plain = Tokenizer.from_str(definition)
         self.plain.encode_special_tokens = True
-        # In this one a special string between pieces keeps them apart.
-        self.joined = Tokenizer.from_str(definition)
-        parsed = json.loads(definition)
-        special = next((t for t in parsed.get("added_tokens") or [] if t["special"]), None)
-        splits = (parsed.get("pre_tokenizer") or {}).get("pretokenizers") or [parsed.get("pre_tokenizer") or {}]
+        splitter = json.loads(definition).get("pre_tokenizer") or {}
+        splits = splitter.get("pretokenizers") or [splitter]
         byte_level = any(s.get("type") == "ByteLevel" and s.get("use_regex") and not s.get("add_prefix_space") for s in splits)
         spaces_dropped = any(s.get("type") == "Split" and s.get("behavior") == "Removed" and s.get("invert") for s in splits)
-        self.cut = None
-        if special:
-            self.mark, self.mark_id = special["content"], special["id"]
-            self.cut = self._cut_words if spaces_dropped else self._cut_spaced if byte_level else None
-        self.known: dict[str, bytes] = {"": b""}
+        # What stands between pieces that are encoded together: one id that no piece has.
+        self.cut, self.between = (self._cut_words, " \x01 ") if spaces_dropped else (self._cut_spaced, "\n")
+        between = np.frombuffer(self._encode(self.between), "<u4")
+        if len(between) == 1 and (spaces_dropped or byte_level):
+            self.between_id = between[0]
+        else:
+            self.cut = None
+        # White space alone would join the white space between pieces.
+        self.always = {p: self._encode(p) for p in ("", " ", "\n")}
+        self.known: dict[str, bytes] = dict(self.always)
 
     @staticmethod
     def _cut_words(text: str) -> list[str]:
@@ -63,31 +66,38 @@ class TokenTable:
                 return None
         return text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
 
+    def _ids(self, text: str) -> np.ndarray:
+        # The fast form leaves out the offsets, which nothing here needs.
+        return np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
     def _encode(self, text: str) -> bytes:
-        return np.array(self.plain.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return self._ids(text).tobytes()
 
     def _learn(self, pieces: list[str]) -> dict[str, bytes]:
         """Encode the pieces that the table lacks; returns those too long to stay."""
         known, extra = self.known, {}
         if len(known) > TABLE_PIECES:
             known.clear()
-            known[""] = b""
-        new = {p for p in pieces if p not in known}
-        # A full stop or comma after a letter is a token run of its own.
-        stopped = {p for p in new if p[-1] in ".," and p[-2:-1].isalpha() and p[-2:-1] < "\u0250"}
-        alone = {p for s in stopped for p in (s[:-1], s[-1]) if p not in known} | (new - stopped)
-        together = [p for p in alone if len(p) <= PIECE_CHARS and "<|" not in p and "|>" not in p]
+            known.update(self.always)
+        new = set(pieces).difference(known)
+        # Punctuation that ends a piece after a letter is a token run of its own.
+        stopped = {p: p.rstrip(punctuation) for p in new if p[-1] in punctuation}
+        stopped = {p: word for p, word in stopped.items() if word[-1:].isalpha() and word[-1] < "\u0250"}
+        alone = {part for p, word in stopped.items() for part in (word, p[len(word) :]) if part not in known}
+        alone |= new.difference(stopped)
+        together = [p for p in alone if len(p) <= PIECE_CHARS and "\x01" not in p]
         for p in alone.difference(together):
             extra[p] = self._encode(p)
         if together:
-            ids = np.array(self.joined.encode(self.mark.join(together), add_special_tokens=False).ids, dtype="<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
+            ids = self._ids(self.between.join(together))
+            ends = np.append(np.flatnonzero(ids == self.between_id), len(ids))
             raw, start = ids.tobytes(), 0
-            for p, end in zip(together, ends.tolist(), strict=True):
-                known[p] = raw[4 * start : 4 * end]
-                start = end + 1
-        for p in stopped:
-            (known if len(p) <= PIECE_CHARS else extra)[p] = (extra.get(p[:-1]) or known[p[:-1]]) + known[p[-1]]
+            for p, end in zip(together, (4 * ends).tolist(), strict=True):
+                known[p] = raw[start:end]
+                start = end + 4
+        for p, word in stopped.items():
+            ids = b"".join([extra[part] if part in extra else known[part] for part in (word, p[len(word) :])])
+            (known if len(p) <= PIECE_CHARS else extra)[p] = ids
         return extra
 
     def encode(self, text: str) -> bytes:

@@ -16,7 +16,7 @@ from rowtide.llm.token_table import TokenTable, read_definition
 from rowtide.llm.wavelet import WaveletMatrix, from_bytes, to_bytes
 from tests.llm.builders import DOCS, ODD_TEXTS, docs, tokenizer
 
-TEXT = st.text(alphabet=st.sampled_from(list("ab A'sé.,1\n\t  ▁ ́<|>!世")), max_size=60)
+TEXT = st.text(alphabet=st.sampled_from(list("ab A'sé.,1\n\t\x01  ▁ ́<|>!世")), max_size=60)
 
 
 def _expected(name, text):
