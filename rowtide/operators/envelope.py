@@ -268,62 +268,43 @@ def message_kind(messages: DataFrame) -> Column:
     )
 
 
-def _quarantine_reason(entity: EntitySpec) -> Column:
+def _quarantine_reason(keys: dict[str, str]) -> Column:
     """Why a message gives no after-image, or NULL when it decodes.
 
     Reads ``value_text``, ``_payload_missing`` and ``after`` as prepared by
     :func:`quarantine`.
     """
     text = F.col("value_text")
+    key = F.coalesce(*[F.when(F.col("topic") == topic, F.col(f"after.{name}")) for topic, name in keys.items()])
     return (
         F.when(text.isNull(), F.lit("tombstone"))
         .when(F.get_json_object(text, "$").isNull(), F.lit("unparseable"))
         .when(F.col("_payload_missing"), F.lit("no_payload"))
         .when(F.col("after").isNull(), F.lit("delete"))
-        .when(F.col(f"after.{entity.key}").isNull(), F.lit("null_key"))
+        .when(key.isNull(), F.lit("null_key"))
     )
 
 
-def quarantine(messages: DataFrame, entity: EntitySpec) -> DataFrame:
-    """Messages of one topic that give no after-image, with the first reason that applies.
+def quarantine(messages: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """Messages that give no after-image, with the first reason that applies.
 
-    One row per distinct ``(topic, partition, offset)``.
+    ``keys`` names the key column of each topic to look at; all topics are read
+    in one scan.  One row per distinct ``(topic, partition, offset)``.
     """
-    schema = T.StructType(
-        [
-            T.StructField(
-                "payload",
-                T.StructType(
-                    [
-                        T.StructField("after", _key_only(entity)),
-                        T.StructField("op", T.StringType()),
-                    ]
-                ),
-            )
-        ]
-    )
-    parsed = messages.select(
-        "topic",
-        "partition",
-        "offset",
-        message_text(messages).alias("value_text"),
-    ).select(
-        "topic",
-        "partition",
-        "offset",
-        "value_text",
-        F.inline(F.array(F.struct(F.from_json("value_text", schema).alias("_env")))),
+    after = T.StructType([T.StructField(name, T.StringType()) for name in sorted(set(keys.values()))])
+    payload = T.StructType([T.StructField("after", after), T.StructField("op", T.StringType())])
+    schema = T.StructType([T.StructField("payload", payload)])
+    position = ["topic", "partition", "offset", "value_text"]
+    parsed = (
+        messages.filter(F.col("topic").isin(*keys))
+        .select("topic", "partition", "offset", message_text(messages).alias("value_text"))
+        .select(*position, F.inline(F.array(F.struct(F.from_json("value_text", schema).alias("_env")))))
     )
     flagged = parsed.select(
-        "topic",
-        "partition",
-        "offset",
-        "value_text",
-        F.col("_env.payload").isNull().alias("_payload_missing"),
-        F.col("_env.payload.after").alias("after"),
+        *position, F.col("_env.payload").isNull().alias("_payload_missing"), F.col("_env.payload.after").alias("after")
     )
     out = flagged.select(
-        "topic", "partition", "offset", _quarantine_reason(entity).alias("reason"), "value_text"
+        "topic", "partition", "offset", _quarantine_reason(keys).alias("reason"), "value_text"
     ).filter(F.col("reason").isNotNull())
     # Copies at one log position are identical, so a hash distinct removes them.
     return out.distinct()

@@ -7,6 +7,8 @@ the key, with a partial aggregation before it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from rowtide.functions.wire import millis_to_time
 from rowtide.operators import envelope
 from rowtide.plans import duck
 from rowtide.operators.keyed import clean_entity, first_by_key, next_order, previous_max, required_filter
-from rowtide.plans.common import entity_messages, messages, topic_of
+from rowtide.plans.common import entity_messages, messages, topic_of, work_dir
 
 FEED_TOPICS = [topic_of(e) for e in ENTITIES.values()]
 
@@ -136,17 +138,16 @@ def feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.filter(F.col("entity_key").isNotNull()).distinct()
 
 
-def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed messages that give no after-image, with the first reason that applies."""
-    all_messages = messages(spark, tables_dir)
-    parts = [
-        envelope.quarantine(all_messages.filter(F.col("topic") == topic_of(e)), e)
-        for e in ENTITIES.values()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union
+def decode_quarantine(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Feed messages that give no after-image, with the first reason that applies.
+
+    They are written to ``quarantine`` in the work folder, beside any serving
+    tables there, and returned as read back.  Each run adds a folder of its own.
+    """
+    found = envelope.quarantine(messages(spark, tables_dir), {topic_of(e): e.key for e in ENTITIES.values()})
+    path = f"{work_dir(spark, 'decode-quarantine', work)}/quarantine/run={uuid.uuid4().hex}"
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def feed_op_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,21 +161,19 @@ def feed_op_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log positions delivered more than once, and whether the copies agree."""
+    """Log positions delivered more than once, and whether the copies agree.
+
+    Copies are compared by a 64-bit hash, so no key or value is shuffled.
+    """
     m = messages(spark, tables_dir)
-    grouped = m.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(F.col("key"), F.col("value"))).alias("_variants"),
-        F.max(F.col("key").isNull().cast("int")).alias("_null_key"),
-        F.min(F.col("key").isNull().cast("int")).alias("_null_key_min"),
-        F.max(F.col("value").isNull().cast("int")).alias("_null_value"),
-        F.min(F.col("value").isNull().cast("int")).alias("_null_value_min"),
-    )
-    same = (
-        (F.col("_variants") <= 1)
-        & (F.col("_null_key") == F.col("_null_key_min"))
-        & (F.col("_null_value") == F.col("_null_value_min"))
+    # A hash skips NULLs, so it also takes in which of the two is NULL.
+    content = F.xxhash64("key", F.col("key").isNull(), "value", F.col("value").isNull())
+    grouped = (
+        m.select("topic", "partition", "offset", content.alias("_content"))
+        .groupBy("topic", "partition", "offset")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("_content").alias("_low"), F.max("_content").alias("_high"))
     )
+    same = F.col("_low") == F.col("_high")
     return grouped.filter(F.col("copies") > 1).select(
         "topic", "partition", "offset", "copies", same.alias("same_content")
     )

@@ -133,7 +133,7 @@ def serving_store_export(spark: SparkSession, tables_dir: str, work: str | None
     root = work_dir(spark, "store-export", work)
 
     def export(e):
-        return export_keyed(serving_rows(spark, tables_dir, e), e, f"{root}/store/{e.name}", export_id=1)
+        return export_keyed(serving_rows(spark, tables_dir, e), e, f"{root}/store/{e.name}")
 
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
         tables = dict(zip(ENTITIES, pool.map(export, ENTITIES.values())))

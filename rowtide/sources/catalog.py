@@ -74,22 +74,23 @@ def column_listing(spark: SparkSession, namespaces: dict[str, str] | None = None
     return spark.createDataFrame(rows, schema)
 
 
-def register_serving_views(spark: SparkSession, namespace: str, tables: dict) -> list[str]:
+def register_serving_views(
+    spark: SparkSession, namespace: str, tables: dict, repoint: bool = False
+) -> list[str]:
     """Expose keyed serving tables in the catalog as ``<namespace>.<table>`` views.
 
     The namespace is created if missing; each view holds the keyed table's
     reading rule (the kept row per key over all batch folders), so a reader
-    querying the name sees the table's content, and pointing a view at a
-    compacted copy is one ``CREATE OR REPLACE``.  A table (not a view)
-    already holding a name is left untouched.  ``tables`` maps names to
+    querying the name sees the table's content.  An existing view is left as
+    it is unless ``repoint`` is set, for example after compaction; an existing
+    table of that name is always left.  Returns the views made or repointed.  ``tables`` maps names to
     :class:`~rowtide.sources.keyed_table.KeyedTable` objects.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     kinds = {t.name: t.tableType for t in spark.catalog.listTables(namespace)}
     names = []
     for name, table in tables.items():
-        if name in kinds and kinds[name] != "VIEW":
-            # A real table of that name exists; it is left as it is.
+        if name in kinds and not (repoint and kinds[name] == "VIEW"):
             continue
         cols = [f.name for f in table.schema.fields]
         others = [c for c in cols if c != table.key]

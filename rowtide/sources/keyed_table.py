@@ -101,10 +101,16 @@ class KeyedTable:
                 .option("recursiveFileLookup", "true")
                 .parquet(f"{self.path}/batches")
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             stored = self.spark.createDataFrame([], self.stored_schema)
         return stored
 
+    def last_position(self) -> int:
+        """The highest log position stored, 0 for an empty table."""
+        return self._all_rows().agg(F.coalesce(F.max("_offset"), F.lit(0))).first()[0]
+
     def current_rows(self) -> DataFrame:
         """The kept stored row per key (latest or first), position and delete flag kept."""
         return self._reduce(self._all_rows())

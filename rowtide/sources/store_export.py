@@ -21,15 +21,20 @@ def export_keyed(
     rows: DataFrame,
     entity: EntitySpec,
     target: str,
-    export_id: int,
+    export_id: int | None = None,
     store_format: str | None = None,
     options: dict | None = None,
 ) -> KeyedTable | None:
-    """Upsert ``rows`` (one per key) into the store; ``export_id`` must rise per export."""
+    """Upsert ``rows`` (one per key) into the store; ``export_id`` must rise per export.
+
+    Without an ``export_id`` the next one after the highest in the store is taken.
+    """
     if store_format:
         rows.write.format(store_format).options(**(options or {})).mode("append").save()
         return None
     table = KeyedTable(rows.sparkSession, target, entity.key, entity.serving_schema())
+    if export_id is None:
+        export_id = table.last_position() + 1
     stamped = rows.select(
         *entity.columns, F.lit(export_id).cast("bigint").alias("offset"), F.lit(0).alias("partition")
     )

@@ -3,6 +3,7 @@ import json
 
 from rowtide.entities import LOCATIONS, PURCHASES, USERS
 from rowtide.operators import envelope
+from rowtide.plans import feeds
 from tests.builders import message, messages_df, purchase, user, wrapped
 
 
@@ -77,7 +78,7 @@ def test_quarantine_gives_the_first_reason(spark):
         message(wrapped(after=purchase(pid=None)), 7),
         message(None, 1),
     ]
-    got = {r["offset"]: r["reason"] for r in envelope.quarantine(messages_df(spark, rows), PURCHASES).collect()}
+    got = {r["offset"]: r["reason"] for r in envelope.quarantine(messages_df(spark, rows), {"src01.profile_store.purchases": PURCHASES.key}).collect()}
     assert got == {
         1: "tombstone",
         2: "unparseable",
@@ -113,3 +114,24 @@ def test_feeds_with_plain_money_and_iso_times_decode(spark):
         messages_df(spark, [message(wrapped(after=after), 0)]), PURCHASES, money="plain", time="iso"
     ).first()
     assert (row["unit_price"], row["total"], row["timestamp"]) == (1000.0, 2000.0, dt.datetime(2025, 9, 25, 10, 0))
+
+
+def test_copies_that_differ_only_in_what_is_null_do_not_agree(spark, tmp_path):
+    rows = [
+        message("a", 1, key=None),
+        message(None, 1, key=b"a"),
+        message("b", 2, key=b"k"),
+        message("b", 2, key=b"k"),
+        message("c", 3),
+    ]
+    messages_df(spark, rows).write.parquet(str(tmp_path / "change_messages.parquet"))
+    got = {r["offset"]: (r["copies"], r["same_content"]) for r in feeds.replayed_messages(spark, str(tmp_path)).collect()}
+    assert got == {1: (2, False), 2: (2, True)}
+
+
+def test_quarantined_messages_are_written_beside_the_serving_tables(spark, tmp_path):
+    messages_df(spark, [message("{bad", 5), message(None, 6)]).write.parquet(str(tmp_path / "change_messages.parquet"))
+    returned = feeds.decode_quarantine(spark, str(tmp_path), work=str(tmp_path / "work"))
+    written = spark.read.parquet(str(tmp_path / "work/quarantine"))
+    assert {(r["offset"], r["reason"]) for r in written.collect()} == {(5, "unparseable"), (6, "tombstone")}
+    assert returned.count() == 2

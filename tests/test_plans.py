@@ -2,10 +2,11 @@
 
 import pytest
 
-from rowtide.entities import PURCHASES
+from rowtide.entities import ENTITIES, PURCHASES
 from rowtide.operators import envelope
 from rowtide.operators.keyed import latest_by_key
 from rowtide.plans import capture, feeds, ingest, serving
+from rowtide.plans.common import messages, topic_of
 from tests.conftest import data_dir
 
 D = data_dir("sf0.01")
@@ -73,3 +74,14 @@ def test_feed_audits_scan_the_log_once(spark):
 def test_no_python_evaluation(spark, job):
     plan = _plan(job(spark, D))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_quarantine_reads_the_log_once(spark):
+    log = messages(spark, D)
+    plan = _plan(envelope.quarantine(log, {topic_of(e): e.key for e in ENTITIES.values()}))
+    assert plan.split("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_replayed_copies_are_compared_without_shuffling_their_content(spark):
+    shuffled = [line for line in _plan(feeds.replayed_messages(spark, D)).splitlines() if "partial_" in line]
+    assert shuffled and not any("value#" in line for line in shuffled)

@@ -91,10 +91,10 @@ def test_store_export_upserts_whole_rows(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in USERS.serving_schema().fields)
     first = spark.createDataFrame([("u-1",) + ("x",) * 6 + (1, "d", 2, "p", "c", "NZ")], cols)
-    export_keyed(first, USERS, root, export_id=1)
+    export_keyed(first, USERS, root)
     # A later export of the same key with a NULL replaces the whole row.
     second = first.withColumn("email", F.lit(None).cast("string"))
-    table = export_keyed(second, USERS, root, export_id=2)
+    table = export_keyed(second, USERS, root)
     rows = table.read().collect()
     assert len(rows) == 1 and rows[0]["email"] is None
 
@@ -111,3 +111,8 @@ def test_serving_views_read_like_the_tables(spark):
     register_serving_views(spark, "views_t1", {"latest": latest, "first": first})
     assert _content(spark.table("views_t1.latest")) == _content(latest.read()) == [("a", "2"), ("b", "x")]
     assert _content(spark.table("views_t1.first")) == _content(first.read()) == [("a", "1"), ("b", "x")]
+    # An existing view keeps its table until it is repointed.
+    assert register_serving_views(spark, "views_t1", {"latest": first}) == []
+    assert _content(spark.table("views_t1.latest")) == [("a", "2"), ("b", "x")]
+    register_serving_views(spark, "views_t1", {"latest": first}, repoint=True)
+    assert _content(spark.table("views_t1.latest")) == [("a", "1"), ("b", "x")]
