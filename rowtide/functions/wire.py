@@ -1,4 +1,4 @@
-"""Wire forms of money and time, as native Spark expressions.
+"""Wire forms of money, time and JSON text, as native Spark expressions.
 
 A change feed carries a decimal(10,2) as base64 of the big-endian two's
 complement unscaled value (cents), and a date-time as epoch milliseconds of
@@ -98,6 +98,21 @@ def money_from_text(c) -> Column:
     return F.when(is_decimal(text), F.round(cut.try_cast("decimal(38,3)"), 2).try_cast("decimal(38,2)"))
 
 
+def is_json(c) -> Column:
+    """Whether text is one valid JSON value and nothing else; NULL text is not.
+
+    JSON functions stop reading after the first value.  Inside a list of two,
+    text that does not end there leaves a broken list or one of another length.
+    """
+    listed = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(listed) == 2, F.lit(False))
+
+
+def json_string(c) -> Column:
+    """The text of a variant that holds a JSON string; NULL for any other JSON value."""
+    return F.when(F.schema_of_variant(_col(c)) == "STRING", _col(c).cast("string"))
+
+
 def is_decimal(c) -> Column:
     """Whether text is a plain decimal number, of any size."""
     return _col(c).rlike(DECIMAL_TEXT)

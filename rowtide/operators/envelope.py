@@ -4,9 +4,10 @@ A message value is UTF-8 JSON.  The wrapped form is
 ``{"schema": ..., "payload": {"before", "after", "source", "op", "ts_ms", ...}}``;
 the bare form is the payload alone.  Values are parsed with a schema declared
 from the entity spec, never inferred: unknown fields are ignored, missing
-ones are NULL and a value that does not fit its type is NULL.  Money and time
-fields are parsed as their wire types (text and long) and converted with
-native expressions afterwards, so that one odd field cannot erase a row.
+ones are NULL and a value that does not fit its type is NULL.  Time is parsed as
+a long and money as a variant, which tells a JSON string from a number; both are
+converted with native expressions afterwards, so that one odd field cannot erase
+a row.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.entities import ENTITIES, MONEY, EntitySpec
-from rowtide.functions.wire import iso_time, millis_to_time, money_from_text, money_from_wire
+from rowtide.functions.wire import iso_time, is_json, json_string, millis_to_time, money_from_text, money_from_wire
+
+# JSON strings are in double quotes only.
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def message_text(messages: DataFrame) -> Column:
@@ -50,9 +54,8 @@ def wrapped_schema(
     return T.StructType([T.StructField("payload", payload)])
 
 
-def bare_schema(entity: EntitySpec) -> T.StructType:
-    """Schema of a bare envelope: ``{before, after, op}`` at top level."""
-    wire = entity.wire_schema()
+def bare_schema(wire: T.StructType) -> T.StructType:
+    """Schema of a bare envelope with rows of ``wire``: ``{before, after, op}`` at top level."""
     return T.StructType(
         [
             T.StructField("before", wire),
@@ -63,7 +66,12 @@ def bare_schema(entity: EntitySpec) -> T.StructType:
 
 
 def serving_value(
-    entity: EntitySpec, name: str, image: str = "after", money: str = "base64", time: str = "millis"
+    entity: EntitySpec,
+    name: str,
+    image: str = "after",
+    money: str = "base64",
+    time: str = "millis",
+    parsed: bool = True,
 ) -> Column:
     """One after-image field converted from its wire type to its serving type.
 
@@ -72,14 +80,17 @@ def serving_value(
     ``"base64"`` (unscaled two's-complement bytes) or ``"plain"`` (a decimal
     number or its text); ``time`` is ``"millis"`` (epoch milliseconds) or
     ``"iso"`` (naive UTC ISO text).  The parse schema must match: see
-    :func:`wire_schema`.
+    :func:`wire_schema`.  ``parsed=False`` reads base64 money from a text column.
     """
     f = entity.field(name)
     c = F.col(f"{image}.{name}")
     if f.kind == "number":
         return c.cast("string").alias(name)
     if f.kind == "money":
-        decoded = money_from_wire(c) if money == "base64" else money_from_text(c).try_cast(MONEY)
+        if money == "base64":
+            decoded = money_from_wire(json_string(c) if parsed else c)
+        else:
+            decoded = money_from_text(c).try_cast(MONEY)
         return decoded.cast("double").alias(name)
     if f.kind == "time":
         return (millis_to_time(c) if time == "millis" else iso_time(c)).alias(name)
@@ -93,6 +104,8 @@ def wire_schema(entity: EntitySpec, money: str = "base64", time: str = "millis")
         kind = entity.field(f.name).kind
         if kind == "time" and time == "iso":
             f = T.StructField(f.name, T.StringType())
+        if kind == "money" and money == "base64":
+            f = T.StructField(f.name, T.VariantType())
         fields.append(f)
     return T.StructType(fields)
 
@@ -104,7 +117,7 @@ def typed_values(rows: DataFrame, entity: EntitySpec, money: str = "base64", tim
     text, time as long or text).
     """
     wrapped = rows.select(*rows.columns, F.struct(*[F.col(c) for c in entity.columns]).alias("_wire"))
-    converted = {c: serving_value(entity, c, "_wire", money, time) for c in entity.columns}
+    converted = {c: serving_value(entity, c, "_wire", money, time, parsed=False) for c in entity.columns}
     return wrapped.select(*[converted.get(c, F.col(c)) for c in rows.columns])
 
 
@@ -127,7 +140,7 @@ def decode_wrapped(
     ts_ms, before, after``; anything unparseable gives NULLs.  ``money`` and
     ``time`` name the wire encodings (see :func:`serving_value`).
     """
-    parsed = F.from_json(message_text(messages), wrapped_schema(entity, full_before, money, time))
+    parsed = F.from_json(message_text(messages), wrapped_schema(entity, full_before, money, time), JSON_OPTIONS)
     return messages.select(
         "topic",
         "partition",
@@ -190,25 +203,28 @@ def purchase_wire_values(messages: DataFrame) -> DataFrame:
     return exploded.filter(F.col("after.purchase_id").isNotNull()).select(
         "partition",
         "offset",
-        F.col("after.unit_price").alias("unit_price_wire"),
-        F.col("after.total").alias("total_wire"),
+        F.col("after.unit_price").cast("string").alias("unit_price_wire"),
+        F.col("after.total").cast("string").alias("total_wire"),
         F.col("after.timestamp").alias("timestamp_wire"),
-        money_from_wire("after.unit_price").alias("unit_price"),
-        money_from_wire("after.total").alias("total"),
+        money_from_wire(json_string("after.unit_price")).alias("unit_price"),
+        money_from_wire(json_string("after.total")).alias("total"),
         millis_to_time("after.timestamp").alias("timestamp"),
     )
 
 
-def decode_bare(messages: DataFrame, entity: EntitySpec) -> DataFrame:
+def decode_bare(messages: DataFrame, rows: EntitySpec | T.StructType) -> DataFrame:
     """Messages parsed as bare envelopes, the after-image expanded, no filter.
 
-    A wrapped message, a delete, a tombstone or an unparseable value gives
-    NULL in every entity column.
+    ``rows`` is an entity, whose wire values are converted, or any row schema,
+    whose fields are returned as parsed.  A wrapped message, a delete, a
+    tombstone or an unparseable value gives NULL in every column of the row.
     """
-    parsed = F.from_json(message_text(messages), bare_schema(entity))
-    return messages.select("partition", "offset", parsed.alias("_env")).select(
-        "partition", "offset", *serving_columns(entity, "_env.after")
-    )
+    if isinstance(rows, T.StructType):
+        wire, columns = rows, [F.col("_env.after").getField(name).alias(name) for name in rows.fieldNames()]
+    else:
+        wire, columns = wire_schema(rows), serving_columns(rows, "_env.after")
+    parsed = F.from_json(message_text(messages), bare_schema(wire), JSON_OPTIONS)
+    return messages.select("partition", "offset", parsed.alias("_env")).select("partition", "offset", *columns)
 
 
 def envelope_fields(messages: DataFrame, entity: EntitySpec) -> DataFrame:
@@ -260,7 +276,7 @@ def message_kind(messages: DataFrame) -> Column:
     op_schema = T.StructType(
         [T.StructField("payload", T.StructType([T.StructField("op", T.StringType())]))]
     )
-    op = F.from_json(message_text(messages), op_schema).getField("payload").getField("op")
+    op = F.from_json(message_text(messages), op_schema, JSON_OPTIONS).getField("payload").getField("op")
     return (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(op.isNotNull(), op)
@@ -278,7 +294,7 @@ def _quarantine_reason(keys: dict[str, str]) -> Column:
     key = F.coalesce(*[F.when(F.col("topic") == topic, F.col(f"after.{name}")) for topic, name in keys.items()])
     return (
         F.when(text.isNull(), F.lit("tombstone"))
-        .when(F.get_json_object(text, "$").isNull(), F.lit("unparseable"))
+        .when(F.get_json_object(text, "$").isNull() | (F.col("_payload_missing") & ~is_json(text)), F.lit("unparseable"))
         .when(F.col("_payload_missing"), F.lit("no_payload"))
         .when(F.col("after").isNull(), F.lit("delete"))
         .when(key.isNull(), F.lit("null_key"))
@@ -298,7 +314,7 @@ def quarantine(messages: DataFrame, keys: dict[str, str]) -> DataFrame:
     parsed = (
         messages.filter(F.col("topic").isin(*keys))
         .select("topic", "partition", "offset", message_text(messages).alias("value_text"))
-        .select(*position, F.inline(F.array(F.struct(F.from_json("value_text", schema).alias("_env")))))
+        .select(*position, F.inline(F.array(F.struct(F.from_json("value_text", schema, JSON_OPTIONS).alias("_env")))))
     )
     flagged = parsed.select(
         *position, F.col("_env.payload").isNull().alias("_payload_missing"), F.col("_env.payload.after").alias("after")

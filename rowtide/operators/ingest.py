@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.entities import ENTITIES, MONEY, EntitySpec
-from rowtide.functions.wire import MAX_CENTS, is_decimal, iso_time, money_from_text, round_to_second
+from rowtide.functions.wire import MAX_CENTS, is_decimal, is_json, iso_time, money_from_text, round_to_second
 from rowtide.operators.keyed import latest_by_key
 
 
@@ -78,7 +78,7 @@ def scan_replies(responses: DataFrame) -> DataFrame:
     results = F.col("_reply.results")
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("http_status"))
-        .when(F.col("body").isNull() | F.get_json_object("body", "$").isNull(), F.lit("malformed"))
+        .when(~is_json("body"), F.lit("malformed"))
         .when(results.isNull() | (F.size(results) < 1), F.lit("no_results"))
     )
     return scanned.select(

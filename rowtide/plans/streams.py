@@ -82,7 +82,6 @@ def replicate_users_cleaned(spark: SparkSession, tables_dir: str, work: str | No
 def revenue_per_hour_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Streaming purchases and revenue per hour of purchase time, each purchase once."""
     configure(spark)
-    use_rocksdb_state(spark)
     root = work_dir(spark, "revenue-per-hour", work)
     stream = topic_stream(spark, messages_path(tables_dir), topic_of(PURCHASES))
     purchases = envelope.change_rows(stream, PURCHASES)

@@ -1,12 +1,11 @@
 """Streaming dashboard of purchases and revenue per hour of purchase time.
 
-Each purchase counts once, with the values of its lowest-offset message.
-A streaming aggregation keeps that first row per purchase in the state
-store; each micro-batch upserts the touched purchases into a keyed table and
-recomputes only the hours those purchases fall in, from the keyed table.
-Recomputing from durable, deduplicated rows makes a replayed batch harmless
-(no double counting after a restart), and no purchase is dropped for
-arriving late: there is no watermark on the hours.
+Each purchase counts once, with the values of its lowest-offset message.  A
+micro-batch only appends its own purchases, one row each, to a first-row keyed
+table; the hours are summed when the dashboard is read.  No batch looks at
+earlier ones, and a batch written twice after a crash adds nothing, since a
+purchase keeps one row however often it was written.  There is no watermark,
+so no purchase is dropped for arriving late.
 """
 
 from __future__ import annotations
@@ -18,105 +17,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.dashboards import money_sum
 from rowtide.sources.keyed_table import KeyedTable
-from rowtide.streaming.dedup import first_rows
-from rowtide.streaming.replicate import run_id_for
+from rowtide.streaming.replicate import start_replication
 
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("purchases", T.LongType()),
-        T.StructField("revenue", T.DoubleType()),
-    ]
-)
 PURCHASE_FIELDS = T.StructType(
     [
         T.StructField("purchase_id", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("total", T.DoubleType()),
     ]
 )
 
 
-def hour_of(c: str):
-    return F.window(F.col(c), "1 hour").getField("start")
-
-
 def hourly_totals(first: DataFrame) -> DataFrame:
     """Purchases and revenue per UTC hour over first-seen purchase rows."""
     return (
         first.filter(F.col("timestamp").isNotNull())
-        .groupBy(hour_of("timestamp").alias("window_start"))
+        .groupBy(F.window("timestamp", "1 hour").getField("start").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("purchases"), money_sum("total").alias("revenue"))
     )
 
 
 class HourlyRevenue:
-    """The first-row table and the hourly table of one dashboard, below ``root``."""
+    """The first-row purchase table of one dashboard, below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.firsts = KeyedTable(spark, f"{root}/first_purchases", "purchase_id", PURCHASE_FIELDS, keep="first")
-        self.hours = KeyedTable(spark, f"{root}/hourly", "window_start", HOURLY_SCHEMA)
+        path = f"{root.rstrip('/')}/first_purchases"
+        self.purchases = KeyedTable(spark, path, "purchase_id", PURCHASE_FIELDS, keep="first")
 
     def start(self, purchases: DataFrame, checkpoint: str) -> StreamingQuery:
-        """Start the dashboard over a stream of decoded purchases (see ``change_rows``)."""
-        run_id = run_id_for(checkpoint)
-        firsts = first_rows(
-            purchases.select("purchase_id", "partition", "offset", "timestamp", "total"), "purchase_id"
-        )
-
-        def refresh(batch: DataFrame, batch_id: int) -> None:
-            # Hours to recompute: those of the batch's rows and those the same
-            # purchases fell in before, should an earlier offset have arrived late.
-            before = self.firsts.read().join(batch.select("purchase_id"), "purchase_id", "left_semi")
-            touched_path = f"{self.root}/touched/run={run_id}/batch={batch_id:012d}"
-            (
-                batch.select("timestamp")
-                .unionByName(before.select("timestamp"))
-                .filter(F.col("timestamp").isNotNull())
-                .select(hour_of("timestamp").alias("window_start"))
-                .distinct()
-                .write.mode("overwrite")
-                .parquet(touched_path)
-            )
-            touched = self.spark.read.parquet(touched_path)
-            self.firsts.write_batch(batch, run_id, batch_id)
-            current = self.firsts.read()
-            affected = current.withColumn("window_start", hour_of("timestamp")).join(
-                touched, "window_start", "left_semi"
-            )
-            # A touched hour left without purchases is written as empty and
-            # hidden on read, so a stale total cannot survive.
-            totals = touched.join(hourly_totals(affected.drop("window_start")), "window_start", "left").select(
-                "window_start",
-                F.coalesce(F.col("purchases"), F.lit(0)).cast("bigint").alias("purchases"),
-                F.col("revenue"),
-            )
-            self.hours.write_batch(
-                totals.select("*", F.lit(batch_id).cast("bigint").alias("offset"), F.lit(0).alias("partition")),
-                run_id,
-                batch_id,
-            )
-
-        def update(batch: DataFrame, batch_id: int) -> None:
-            # The batch is read several times; keep it instead of re-running
-            # the stateful step for each read.
-            batch.persist()
-            try:
-                refresh(batch, batch_id)
-            finally:
-                batch.unpersist()
-
-        return (
-            firsts.writeStream.outputMode("update")
-            .foreachBatch(update)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        """Start a bounded run over a stream of decoded purchases (see ``change_rows``)."""
+        rows = purchases.select("purchase_id", "partition", "offset", "timestamp", "total")
+        return start_replication(rows, self.purchases, checkpoint)
 
     def read(self) -> DataFrame:
-        return self.hours.read().filter(F.col("purchases") > 0)
+        """The hours so far; :meth:`KeyedTable.compact_to` keeps long histories quick to read."""
+        return hourly_totals(self.purchases.read())

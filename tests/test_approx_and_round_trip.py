@@ -5,7 +5,7 @@ import bisect
 from pyspark.sql import functions as F
 
 from rowtide.entities import ENTITIES
-from rowtide.functions.wire import millis_to_time, money_from_wire
+from rowtide.functions.wire import json_string, millis_to_time, money_from_wire
 from rowtide.operators import envelope
 from rowtide.plans import capture, feeds, serving
 from rowtide.plans.serving import serving_rows
@@ -75,7 +75,7 @@ def _decoded_back(spark, messages, entity):
     for f in entity.fields:
         c = F.col(f"after.{f.name}")
         if f.kind == "money":
-            c = money_from_wire(c)
+            c = money_from_wire(json_string(c))
         elif f.kind == "time":
             c = millis_to_time(c)
         cols.append(c.alias(f.name))

@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import types as T
+
 from rowtide.entities import LOCATIONS, PURCHASES, USERS
 from rowtide.operators import envelope
 from rowtide.plans import feeds
@@ -135,3 +137,18 @@ def test_quarantined_messages_are_written_beside_the_serving_tables(spark, tmp_p
     written = spark.read.parquet(str(tmp_path / "work/quarantine"))
     assert {(r["offset"], r["reason"]) for r in written.collect()} == {(5, "unparseable"), (6, "tombstone")}
     assert returned.count() == 2
+
+
+def test_money_sent_as_a_number_is_not_wire_money(spark):
+    rows = [message(wrapped(after=purchase(unit=1000, total="AYag")), 0)]
+    row = envelope.after_images(messages_df(spark, rows), PURCHASES).first()
+    assert (row["unit_price"], row["total"]) == (None, 1000.0)
+    sent = envelope.purchase_wire_values(messages_df(spark, rows)).first()
+    assert (sent["unit_price_wire"], sent["unit_price"]) == ("1000", None)
+
+
+def test_bare_decoder_takes_any_row_schema(spark):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType())])
+    rows = [message(json.dumps({"after": {"id": 7, "note": "n"}, "op": "c"}), 0), message("{bad", 1)]
+    got = envelope.decode_bare(messages_df(spark, rows), schema).orderBy("offset").collect()
+    assert [tuple(r) for r in got] == [(0, 0, 7, "n"), (0, 1, None, None)]

@@ -76,6 +76,22 @@ def test_hourly_revenue_stream_equals_the_batch_aggregation(spark):
     assert spark_rows(again) == spark_rows(expected)
 
 
+def test_a_purchase_moved_to_an_earlier_hour_by_a_retried_batch_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def run(*rows):
+        if rows:
+            messages_df(spark, list(rows)).write.mode("append").parquet(f"{root}/change_messages.parquet")
+        return [tuple(r)[1:] for r in streams.revenue_per_hour_stream(spark, root, work=f"{root}/job").collect()]
+
+    hour = 3_600_000
+    assert run(message(wrapped(after=purchase(ts=10 * hour)), 5)) == [(1, 2000.0)]
+    # An earlier message of the same purchase arrives later, and its batch is written but not committed.
+    assert run(message(wrapped(after=purchase(ts=8 * hour, total="AYag")), 3)) == [(1, 1000.0)]
+    _drop_last_commit(f"{root}/job/checkpoints/revenue_per_hour")
+    assert run() == [(1, 1000.0)]
+
+
 def test_ingest_stream_in_runs_equals_one_load(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     bundles = spark.read.parquet(f"{SMALL}/bundles.parquet")

@@ -78,3 +78,12 @@ def test_money_text_is_rounded_once(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(wire.money_from_text("t")).collect()]
     assert got == [Decimal("1.00"), Decimal("1.01"), Decimal("-1.01"), Decimal("2.00"), Decimal("0.50")]
+
+
+def test_json_text_is_one_value_and_nothing_else(spark):
+    good = ['{"a": [1]}', ' {"a": 1} \n', "[1]", "5"]
+    # Deliberately broken texts, made up for the test.
+    bad = ['{"a": 1} x', '{"a": 1}] x', '{"a": 1},{"b": 2}', "{'a': 1}", "", " ", '{"a": 1', None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    got = rows.orderBy("i").select(wire.is_json("t")).collect()
+    assert [r[0] for r in got] == [True] * len(good) + [False] * len(bad)
