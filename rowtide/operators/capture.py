@@ -167,16 +167,20 @@ def publish(
     prefix: str = "src01",
     database: str = "profile_store",
     partitions: int = 4,
-    spread: int = 64,
+    spread: int | None = None,
 ) -> DataFrame:
     """Messages of :func:`envelope_messages` with log offsets.
 
     Offsets rise per partition as a log's do, all of a phase before the next,
     a tombstone directly after its delete.  A partition is numbered bucket by
     bucket (``spread`` hash buckets of the key), so the work spreads over
-    ``partitions * spread`` tasks.  Columns are those of the Kafka source
+    ``partitions * spread`` tasks; by default at least as many as the session's
+    shuffle partitions.  Columns are those of the Kafka source
     plus ``op`` and ``message_key``.
     """
+    if spread is None:
+        shuffle = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = max(64, -(-shuffle // partitions))
     messages = envelope_messages(events, entity, prefix, database, partitions)
     bucketed = messages.withColumn(
         "_seq_group",

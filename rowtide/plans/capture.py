@@ -8,6 +8,8 @@ serving jobs gives back the staged values.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,26 +79,38 @@ def _diff_events(spark, tables_dir, entity: EntitySpec) -> DataFrame:
     )
 
 
-def _all_topics(spark, tables_dir, events_of) -> DataFrame:
-    """Envelope messages of every staging table; offsets are left to :func:`publish`."""
-    parts = [
-        capture.envelope_messages(events_of(spark, tables_dir, e), e, PREFIX, DATABASE).select(*MESSAGE_COLUMNS)
-        for e in ENTITIES.values()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def write_initial_snapshot(spark: SparkSession, tables_dir: str, root: str) -> list[str]:
+    """Write each table's initial-load messages, with log offsets, as a topic table.
+
+    The folders are new for each call, below ``root``; a replication can start
+    from any of them.  Returns their paths.
+    """
+    attempt = f"{root}/topics/attempt={uuid.uuid4().hex[:12]}"
+
+    def write(e: EntitySpec) -> str:
+        path = f"{attempt}/{e.name}"
+        snapshot_messages(spark, tables_dir, e).write.parquet(path)
+        return path
 
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        return list(pool.map(write, ENTITIES.values()))
 
-def capture_initial_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def capture_initial_snapshot(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Initial-load messages for every version-1 row of the four staging tables."""
-    return _all_topics(spark, tables_dir, _snapshot_events)
+    configure(spark)
+    paths = write_initial_snapshot(spark, tables_dir, work_dir(spark, "initial-snapshot", work))
+    return spark.read.parquet(*paths).select(*MESSAGE_COLUMNS)
 
 
 def capture_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that turn version 1 of each staging table into version 2."""
-    return _all_topics(spark, tables_dir, _diff_events)
+    out = None
+    for e in ENTITIES.values():
+        events = _diff_events(spark, tables_dir, e)
+        part = capture.envelope_messages(events, e, PREFIX, DATABASE).select(*MESSAGE_COLUMNS)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def end_to_end(spark: SparkSession, tables_dir: str, entity: EntitySpec, work: str | None = None) -> DataFrame:

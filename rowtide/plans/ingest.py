@@ -7,6 +7,8 @@ load leaves the current version intact and a rerun repeats the same work.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,14 +186,16 @@ def staging_atomic_visibility(spark: SparkSession, tables_dir: str, work: str |
     """Load bundles into a new staging version and publish it to readers in one step.
 
     The four tables are written to a version folder first; a single pointer
-    then makes them visible together.  Returns, per table, the version
-    readers see and its row count.
+    then makes them visible together.  A run on a used work folder publishes the
+    next version.  Returns, per table, the version readers see and its row count.
     """
     root = work_dir(spark, "staging-versions", work)
     current = {e.name: staged(spark, tables_dir, e, 2).dropDuplicates([e.key]) for e in ENTITIES.values()}
-    version_path = f"{root}/versions/{1:012d}"
+    before = visible_version(spark, root)
+    number = 1 if before is None else before[0] + 1
+    version_path = f"{root}/versions/{number:012d}/attempt={uuid.uuid4().hex[:12]}"
     load_bundles(spark, load(spark, tables_dir, "bundles"), current, version_path)
-    publish_version(spark, root, 1, version_path)
+    publish_version(spark, root, number, version_path)
     version, _ = visible_version(spark, root)
     out = None
     for e in ENTITIES.values():

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.entities import ENTITIES, LOCATIONS, LOGINS, PURCHASES, USERS, EntitySpec
 from rowtide.operators import dashboards, envelope
 from rowtide.operators.keyed import latest_applying_deletes, latest_by_key
 from rowtide.plans import duck
-from rowtide.plans.common import entity_messages, messages_path, staged, topic_of, work_dir
+from rowtide.plans.common import DATABASE, PREFIX, entity_messages, messages_path, staged, topic_of, work_dir
 from rowtide.session import configure
 from rowtide.sources.catalog import register_serving_views
 from rowtide.sources.keyed_table import KeyedTable
-from rowtide.sources.messages import topic_stream
+from rowtide.sources.messages import topic_filter, topic_stream
 from rowtide.streaming.replicate import await_all, serving_events, serving_table, start_replication
 
 
@@ -38,26 +39,82 @@ def serving_rows(
 
 def replicate_to(
     spark: SparkSession,
-    source_path: str,
+    source: str | DataFrame,
     entity: EntitySpec,
     root: str,
     apply_deletes: bool = False,
     max_files_per_trigger: int | None = None,
+    topic: str | None = None,
 ) -> KeyedTable:
     """Run one bounded, restartable replication of ``entity`` into ``root``.
 
+    ``source`` is the path of a landed message log or a stream of messages, such
+    as :func:`~rowtide.sources.messages.kafka_topic_stream` gives.  ``topic``
+    names the entity's topic in it, if it is not the built-in one.
     The serving table lives at ``root/serving/<table>`` and its checkpoint at
     ``root/checkpoints/<table>``; running again with the same ``root`` resumes
     after the last committed batch.
     """
     configure(spark)
+    table, query = _start(spark, source, entity, root, topic or topic_of(entity), apply_deletes, max_files_per_trigger)
+    await_all([query])
+    return table
+
+
+def _start(
+    spark: SparkSession,
+    source: str | DataFrame,
+    entity: EntitySpec,
+    root: str,
+    topic: str,
+    apply_deletes: bool = False,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> tuple[KeyedTable, StreamingQuery]:
     table = serving_table(spark, f"{root}/serving/{entity.name}", entity, apply_deletes)
-    stream = topic_stream(spark, source_path, topic_of(entity), max_files_per_trigger)
+    if isinstance(source, str):
+        stream = topic_stream(spark, source, topic, max_files_per_trigger)
+    else:
+        stream = topic_filter(source, topic)
     query = start_replication(
-        serving_events(stream, entity, apply_deletes), table, f"{root}/checkpoints/{entity.name}"
+        serving_events(stream, entity, apply_deletes),
+        table,
+        f"{root}/checkpoints/{entity.name}",
+        available_now=every is None,
+        processing_time=every,
     )
-    await_all([query])
-    return table
+    return table, query
+
+
+def start_all(
+    spark: SparkSession,
+    source: str | DataFrame,
+    root: str,
+    prefix: str = PREFIX,
+    database: str = DATABASE,
+    every: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> tuple[dict[str, KeyedTable], list[StreamingQuery]]:
+    """Start the replication of all four entities; returns the tables by name and the queries.
+
+    Topics are named ``<prefix>.<database>.<table>``.  Without ``every`` the
+    queries drain what is there and stop.  With it, such as ``"10 seconds"``,
+    they keep running at that interval until the caller stops them.
+    """
+    configure(spark)
+    tables, queries = {}, []
+    try:
+        for e in ENTITIES.values():
+            table, query = _start(
+                spark, source, e, root, e.topic(prefix, database), max_files_per_trigger=max_files_per_trigger, every=every
+            )
+            tables[e.name] = table
+            queries.append(query)
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+    return tables, queries
 
 
 def _replicate(spark, tables_dir, entity, apply_deletes=False, work=None) -> DataFrame:
@@ -101,20 +158,8 @@ def replicate_all_entities(
     query has drained its input, or when any of them fails.  The serving
     namespace and its four tables are then readable by name in the catalog.
     """
-    configure(spark)
-    root = work_dir(spark, "replicate-all", work)
-    source = messages_path(tables_dir)
-    tables, queries = {}, []
-    try:
-        for e in ENTITIES.values():
-            table = serving_table(spark, f"{root}/serving/{e.name}", e)
-            stream = topic_stream(spark, source, topic_of(e))
-            queries.append(
-                start_replication(serving_events(stream, e), table, f"{root}/checkpoints/{e.name}")
-            )
-            tables[e.name] = table
-    finally:
-        await_all(queries)
+    tables, queries = start_all(spark, messages_path(tables_dir), work_dir(spark, "replicate-all", work))
+    await_all(queries)
     register_serving_views(spark, namespace, tables)
     counts = None
     for name, table in tables.items():

@@ -21,9 +21,13 @@ POINTER_SCHEMA = T.StructType(
 
 
 def publish_version(spark: SparkSession, root: str, version: int, path: str) -> None:
-    """Make the tables under ``path`` the visible version ``version``."""
+    """Make the tables under ``path`` the visible version ``version``.
+
+    A retry adds a pointer and removes none, so readers never miss a version.
+    Attempts at one version hold equal tables, so either may be read.
+    """
     pointer = spark.createDataFrame([(version, path)], POINTER_SCHEMA)
-    pointer.coalesce(1).write.mode("overwrite").parquet(f"{root}/_published/version={version:012d}")
+    pointer.coalesce(1).write.mode("append").parquet(f"{root}/_published/version={version:012d}")
 
 
 def visible_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
@@ -32,16 +36,18 @@ def visible_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
         pointers = spark.read.schema(POINTER_SCHEMA).option("recursiveFileLookup", "true").parquet(
             f"{root}/_published"
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    row = pointers.orderBy(F.desc("version")).select("version", "path").first()
+    row = pointers.orderBy(F.desc("version"), "path").select("version", "path").first()
     return None if row is None else (row["version"], row["path"])
 
 
 def published_path(spark: SparkSession, root: str, version: int) -> str:
     """The folder published as ``version``."""
     pointer = spark.read.schema(POINTER_SCHEMA).parquet(f"{root}/_published/version={version:012d}")
-    row = pointer.select("path").first()
+    row = pointer.select("path").orderBy("path").first()
     if row is None:
         raise FileNotFoundError(f"version {version} is not published under {root}")
     return row["path"]

@@ -1,6 +1,7 @@
 """Approximate jobs against exact answers, and captured messages decoded back."""
 
 import bisect
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from rowtide.entities import ENTITIES
 from rowtide.functions.wire import json_string, millis_to_time, money_from_wire
 from rowtide.operators import envelope
 from rowtide.plans import capture, feeds, serving
-from rowtide.plans.serving import serving_rows
+from rowtide.plans.serving import replicate_to, serving_rows
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -118,3 +119,13 @@ def test_published_history_has_a_log_order(spark):
         for i, r in enumerate(rows):
             if r["op"] == "d":
                 assert rows[i + 1]["value"] is None and rows[i + 1]["message_key"] == r["message_key"]
+
+
+def test_snapshot_topics_have_rising_offsets_and_can_be_replicated(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for path, entity in zip(capture.write_initial_snapshot(spark, D, root), ENTITIES.values(), strict=True):
+        log = spark.read.parquet(path)
+        rows, positions = log.count(), log.select("partition", "offset").distinct().count()
+        assert rows == positions > 0
+        served = replicate_to(spark, path, entity, f"{root}/served").read()
+        assert served.count() == log.select("message_key").distinct().count()

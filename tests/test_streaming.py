@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rowtide.entities import ENTITIES, PURCHASES
 from rowtide.operators import envelope
 from rowtide.plans import streams
-from rowtide.plans.serving import replicate_to, serving_rows
+from rowtide.plans.serving import replicate_to, serving_rows, start_all
+from rowtide.sources.messages import message_stream
 from rowtide.sources.staging_tables import load_bundles
 from rowtide.streaming.dashboard import hourly_totals
 from rowtide.streaming.dedup import first_rows
@@ -208,3 +209,25 @@ def test_topic_partitioned_log_replicates_like_the_flat_one(spark):
     table = serving_table(spark, f"{root}/serving", PURCHASES)
     await_all([start_replication(serving_events(stream, PURCHASES), table, f"{root}/ck")])
     assert spark_rows(table.read()) == spark_rows(serving_rows(spark, SMALL, PURCHASES))
+
+
+def test_feeds_with_another_prefix_replicate_from_a_stream_until_stopped(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [
+        message(wrapped(after=purchase(pid="a")), 1, topic="eu7.shop.purchases"),
+        message(wrapped(after=purchase(pid="b")), 2),  # on the built-in topic
+    ]
+    messages_df(spark, rows).write.parquet(f"{root}/log")
+    stream = message_stream(spark, f"{root}/log")
+    table = replicate_to(spark, stream, PURCHASES, f"{root}/one", topic="eu7.shop.purchases")
+    assert [r["purchase_id"] for r in table.read().collect()] == ["a"]
+
+    tables, queries = start_all(spark, stream, f"{root}/all", prefix="eu7", database="shop", every="1 second")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert all(query.isActive for query in queries)
+        assert [r["purchase_id"] for r in tables["purchases"].read().collect()] == ["a"]
+    finally:
+        for query in queries:
+            query.stop()

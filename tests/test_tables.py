@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.entities import ENTITIES, USERS
+from rowtide.plans import ingest
 from rowtide.sources.catalog import column_listing, ensure_tables
 from rowtide.sources.keyed_table import KeyedTable
 from rowtide.sources.store_export import export_keyed
 from rowtide.sources.versions import publish_version, read_visible, visible_version
+from tests.conftest import data_dir
 
 SCHEMA = "k string, v string"
 
@@ -116,3 +118,11 @@ def test_serving_views_read_like_the_tables(spark):
     assert _content(spark.table("views_t1.latest")) == [("a", "2"), ("b", "x")]
     register_serving_views(spark, "views_t1", {"latest": first}, repoint=True)
     assert _content(spark.table("views_t1.latest")) == [("a", "1"), ("b", "x")]
+
+
+def test_a_second_load_on_one_work_folder_publishes_the_next_version(spark):
+    small, work = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = ingest.staging_atomic_visibility(spark, small, work=work).collect()
+    again = ingest.staging_atomic_visibility(spark, small, work=work).collect()
+    assert {r["version"] for r in first} == {1} and {r["version"] for r in again} == {2}
+    assert sorted((r["table_name"], r["rows"]) for r in first) == sorted((r["table_name"], r["rows"]) for r in again)
