@@ -208,7 +208,6 @@ def staging_atomic_visibility(spark: SparkSession, tables_dir: str, work: str |
     return out
 
 
-
 def staging_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a load of the landed bundles does to each staging table (version 2 current).
 
@@ -217,38 +216,33 @@ def staging_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from the bundle checks and a key lookup, without writing the load.
     """
     checked = ingest.bundle_checks(load(spark, tables_dir, "bundles"))
-    # The refused bundles count once and are reported on every table's row.
-    names = F.array(*[F.lit(e.name) for e in ENTITIES.values()])
-    rejected = (
-        checked.filter(F.size("reasons") > 0)
-        .select(F.explode(names).alias("table_name"))
-        .groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("rejected_bundles"))
+    accepted = F.size("reasons") == 0
+    # Each bundle touches one key of every table.  Its keys and those already in
+    # the tables meet in one aggregation, with a row of zeros for each table.
+    touched = F.array(
+        *[F.struct(F.lit(e.name).alias("table_name"), F.col(f"{e.name}.{e.key}").alias("k")) for e in ENTITIES.values()]
+    )
+    keys = checked.select(
+        F.inline(touched), accepted.cast("long").alias("accepted"), (~accepted).cast("long").alias("refused"), F.lit(0).alias("current")
+    ).unionByName(
+        spark.createDataFrame([(name, None, 0, 0, 0) for name in ENTITIES], "table_name string, k string, accepted long, refused long, current int")
     )
-    parts = []
     for e in ENTITIES.values():
-        rows = ingest.accepted_rows(checked, e).filter(F.col(e.key).isNotNull())
-        current = staged(spark, tables_dir, e, 2).select(F.col(e.key).alias("_k")).distinct()
-        keys = rows.groupBy(e.key).agg(F.count(F.lit(1)).alias("_rows"))
-        marked = keys.join(current, keys[e.key] == current["_k"], "left")
-        parts.append(
-            marked.agg(
-                F.lit(e.name).alias("table_name"),
-                F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("accepted_rows"),
-                F.count(F.when(F.col("_k").isNull(), 1)).alias("new_keys"),
-                F.count(F.when(F.col("_k").isNotNull(), 1)).alias("updated_keys"),
-            )
+        present = staged(spark, tables_dir, e, 2).select(F.lit(e.name).alias("table_name"), F.col(e.key).alias("k"))
+        keys = keys.unionByName(
+            present.select("*", F.lit(0).cast("long").alias("accepted"), F.lit(0).cast("long").alias("refused"), F.lit(1).alias("current"))
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.join(rejected, "table_name", "left").select(
-        "table_name",
-        "accepted_rows",
-        "new_keys",
-        "updated_keys",
-        F.coalesce(F.col("rejected_bundles"), F.lit(0)).alias("rejected_bundles"),
+    per_key = keys.groupBy("table_name", "k").agg(
+        F.sum("accepted").alias("accepted"), F.sum("refused").alias("refused"), F.max("current").alias("current")
     )
+    loaded = F.col("k").isNotNull() & (F.col("accepted") > 0)
+    return per_key.groupBy("table_name").agg(
+        F.sum(F.when(loaded, F.col("accepted")).otherwise(0)).alias("accepted_rows"),
+        F.count(F.when(loaded & (F.col("current") == 0), 1)).alias("new_keys"),
+        F.count(F.when(loaded & (F.col("current") == 1), 1)).alias("updated_keys"),
+        F.sum("refused").alias("rejected_bundles"),
+    )
+
 
 # What some of these jobs return, stated in DuckDB SQL over the landed tables.
 PURCHASE_PRICING_SQL = r"""
