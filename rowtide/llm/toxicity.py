@@ -9,6 +9,7 @@ are its spans.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -133,19 +134,31 @@ def _first_words(words: Words) -> np.ndarray:
 
 
 def without_copies(texts: list[str]) -> np.ndarray:
-    """Rows of texts that share none of their lowest shingles with an earlier one.
+    """Rows of texts that are no copy of an earlier one: copies share two thirds of their lowest shingles.
 
-    Copies of a text would make all its words look typical of its label.
+    Copies of a text would make all its words look typical of its label.  Texts
+    that have only a phrase in common both stay.
     """
-    seen: set[int] = set()
-    rows = []
+    sketches: dict[int, np.ndarray] = {}
+    holders: dict[int, list[int]] = {}
+
+    def alike(shared: int, a: np.ndarray, b: np.ndarray) -> bool:
+        return 3 * shared >= 2 * max(len(a), len(b))
+
     for row, words in word_blocks(pa.array(texts, pa.string())):
         for i, own in enumerate(shingles(words, 3)):
-            lowest = own[:6].tolist()
-            if seen.isdisjoint(lowest):
-                rows.append(row + i)
-            seen.update(lowest)
-    return np.array(rows, np.int64)
+            # The first few find likely copies; by chance unlike texts can share those, but not most of 128.
+            sketch = own[:128].copy()
+            shared: Counter[int] = Counter()
+            for x in sketch[:6].tolist():
+                shared.update(holders.get(x, ()))
+            likely = (sketches[other] for other, n in shared.items() if alike(n, sketch[:6], sketches[other][:6]))
+            if any(alike(len(np.intersect1d(sketch, other, assume_unique=True)), sketch, other) for other in likely):
+                continue
+            sketches[row + i] = sketch
+            for x in sketch[:6].tolist():
+                holders.setdefault(x, []).append(row + i)
+    return np.array(list(sketches), np.int64)
 
 
 def fit(texts: list[str], labels: np.ndarray) -> Chain:

@@ -45,6 +45,14 @@ def test_chain_tags_toxic_words():
     assert "all fine, é (Zarkful) here".encode()[span["start"] : span["end"]] == b"(Zarkful)"
 
 
+def test_only_copies_are_left_out_of_learning():
+    texts, _ = _labelled_texts(60)
+    phrase = "one phrase that very many otherwise unrelated texts have in common with each other"
+    texts = [f"{phrase} {' '.join(t.split()[:20])}" for t in texts]
+    copies = [texts[0], texts[1] + " end", "so short", "so short", "", None]
+    assert toxicity.without_copies(texts + copies).tolist() == [*range(60), 62, 64, 65]
+
+
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(0)
     chain = toxicity.Chain(np.zeros(0, np.uint64), np.zeros(1), steps=rng.standard_normal((2, 2)))
