@@ -34,10 +34,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place all documents, tokenized and ended by id 0, in sequences of SEQUENCE_TOKENS."""
+    """Place all documents, tokenized and ended by id 0, in sequences of SEQUENCE_TOKENS.
+
+    Each piece comes with its token ids; ``packing.fill_sequences`` joins those of a sequence.
+    """
     prepare(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_pieces(packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)
 
 
 STAGES = [
@@ -49,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The packed pieces of the documents that pass all stages."""
+    """The packed pieces, with their token ids, of the documents that pass all stages."""
     docs = load(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, tables_dir), name.replace(" ", "-"))

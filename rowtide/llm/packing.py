@@ -224,6 +224,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, block_pieces: int = BLOCK_PIEC
     return spark.createDataFrame([], full.schema).unionByName(full).unionByName(placed)
 
 
+def pack_documents(
+    docs: DataFrame, tokenizer: str, length: int, end_id: int, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The pieces of ``cut_pieces`` with their ``ids``, ``sequence_id`` and ``offset``.
+
+    Only numbers and lengths of the pieces are packed; their ids, which are as
+    large as the texts, join them afterwards.
+    """
+    cut = cut_pieces(docs, tokenizer, length, end_id, key, text)
+    pieces = keep(cut.withColumn("_number", F.monotonically_increasing_id()), "numbered-pieces")
+    places = pack_pieces(pieces.select("_number", "length"), length).drop("length")
+    return pieces.join(places, "_number").drop("_number")
+
+
 def fill_sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id`` and its ``ids``, from packed pieces that still carry their ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rowtide.llm import packing, sentencepieces, token_store
 from rowtide.llm.tables import prepare
 from rowtide.llm.token_table import TokenTable, read_definition
@@ -127,6 +128,18 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_pieces(empty, 64).collect() == []
 
 
+def test_packed_documents_carry_their_tokens(spark):
+    table = docs(spark).withColumn("doc_id", F.lit(5).cast("long"))
+    packed = corpus_pipeline.pack_sequences(spark, table, "")
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    want = [[*_expected("word_bpe_49k.json", text or ""), 0] for text in ODD_TEXTS]
+    pieces = [tuple(ids[k : k + 2048]) for ids in want for k in range(0, len(ids), 2048)]
+    assert sorted(tuple(np.frombuffer(r.ids, "<u4").tolist()) for r in packed.collect()) == sorted(pieces)
+    filled = packing.fill_sequences(packed).collect()
+    assert sum(len(r.ids) // 4 for r in filled) == sum(map(len, want))
+    assert max(len(r.ids) // 4 for r in filled) <= 2048
+
+
 def test_packing_is_close_to_the_lower_bound():
     lengths = np.random.default_rng(3).integers(1, 2048, 3000)
     least = -(-int(lengths.sum()) // 2048)
