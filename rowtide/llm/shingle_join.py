@@ -238,8 +238,12 @@ def similar_documents(docs: DataFrame, width: int, least: int, key: str = "doc_i
 def one_of_each(docs: DataFrame, width: int = 5, least: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of similar rows: that with the smallest ``key``.
 
-    Rows that repeat that key count as copies.  Rows without a key stay.
+    Only texts tell copies.  Unlike rows that repeat a key all stay, and rows
+    without a key are compared like others.  Rows without words stay.
     """
-    kept = similar_documents(docs, width, least, key, text).filter(F.col(key) == F.col("component_id")).select(F.col(key).alias("_kept")).distinct()
-    chosen = docs.join(kept, F.col(key).cast("long") == F.col("_kept"), "left_semi").dropDuplicates([key])
-    return chosen.unionByName(docs.filter(F.col(key).isNull()))
+    # Row numbers can change when a table is computed anew, so they are written down.
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents(rows, width, least, "_row", text).select("_row", "component_id")
+    first = F.min_by("_row", F.struct(F.col(key).isNull(), F.col(key), F.col("_row")))
+    kept = rows.select("_row", key).join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")

@@ -69,3 +69,12 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == table.columns
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(len(ODD_TEXTS)) if i != 12]
     assert shingle_join.one_of_each(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_rows_that_repeat_or_lack_a_key_stay_unless_copied(spark):
+    prepare(spark)
+    texts = [f"text {i} has words {i} of its {i} own {i} and no copy" for i in range(6)]
+    keys = [7, 7, 7, None, None, 3]
+    rows = [(k, t, "en", "s", len(t)) for k, t in [*zip(keys, texts, strict=True), (None, texts[3]), (7, texts[0]), (7, texts[5])]]
+    kept = shingle_join.one_of_each(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, keys, strict=True))
