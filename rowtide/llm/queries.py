@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import near_vectors, nearest, packing, quality, sentencepieces, shards, shingle_join, token_store, toxicity, warc
+from rowtide.llm import merkle, near_vectors, nearest, packing, quality, sentencepieces, shards, shingle_join, token_store, toxicity, warc
 from rowtide.llm.labelled import held_out
 from rowtide.llm.tables import load
 from rowtide.session import new_work_dir
@@ -102,3 +103,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens; one row per piece."""
     pieces = packing.cut_pieces(load(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), 2048, end_id=0)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048)
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hash all documents into a Merkle tree by language and check every row against the root.
+
+    In a third of the rows, chosen by their id, the text is put in lower case
+    before the check, which then fails unless that changes nothing.
+    """
+    docs = load(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = [F.translate("text", ascii_uppercase, ascii_lowercase) if f == "text" else F.col(f) for f in fields]
+    altered = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 0
+    found = docs.withColumn("found", F.when(altered, merkle.row_digest(lowered)))
+    proved = merkle.prove(found, fields, extra=["found"])
+    root = merkle.folded(F.coalesce("found", "leaf"), "proof")
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle.digest(merkle.siblings_text("proof")).alias("proof_sha256"), root.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
