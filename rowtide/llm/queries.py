@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import merkle, near_vectors, nearest, packing, quality, sentencepieces, shards, shingle_join, token_store, toxicity, warc
+from rowtide.llm import merkle, near_vectors, nearest, packing, quality, ranked_search, sentencepieces, shards, shingle_join, token_store, toxicity, warc
 from rowtide.llm.labelled import held_out
 from rowtide.llm.tables import load
 from rowtide.session import new_work_dir
@@ -121,3 +121,8 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proved.select(
         "doc_id", "leaf", "subroot", "root", merkle.digest(merkle.siblings_text("proof")).alias("proof_sha256"), root.alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match the words of each benchmark item best."""
+    return ranked_search.search(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"), 10)

@@ -39,11 +39,12 @@ class Words:
     """The words of some texts: ``start`` and ``end`` in ``raw``, and ``first`` word of each text.
 
     ``raw`` holds the texts' UTF-8 bytes one after another; a word never spans texts.
+    ``in_word`` tells for each byte whether it belongs to a word.
     """
 
-    def __init__(self, raw: np.ndarray, offsets: np.ndarray):
+    def __init__(self, raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD):
         self.raw, self.offsets = raw, offsets
-        inside = IN_WORD[raw]
+        inside = in_word[raw]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
@@ -67,7 +68,7 @@ class Words:
         return mixed((self._sums[end] - self._sums[start]) * down[start])
 
 
-def word_blocks(texts: pa.Array) -> Iterator[tuple[int, Words]]:
+def word_blocks(texts: pa.Array, in_word: np.ndarray = IN_WORD) -> Iterator[tuple[int, Words]]:
     """Words of blocks of texts of about BLOCK_BYTES, each with its first text's row; a NULL text is empty."""
     texts = texts.fill_null("").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -76,7 +77,7 @@ def word_blocks(texts: pa.Array) -> Iterator[tuple[int, Words]]:
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
-        yield row, Words(raw[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row])
+        yield row, Words(raw[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row], in_word)
         row = stop
 
 
