@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import merkle, near_vectors, nearest, packing, quality, ranked_search, sentencepieces, shards, shingle_join, token_store, toxicity, warc
+from rowtide.llm import merkle, near_vectors, nearest, neural_lm, packing, quality, ranked_search, sentencepieces, shards, shingle_join, token_store, toxicity, warc
 from rowtide.llm.labelled import held_out
 from rowtide.llm.tables import load
 from rowtide.session import new_work_dir
@@ -126,3 +126,10 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 documents that match the words of each benchmark item best."""
     return ranked_search.search(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"), 10)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of all documents by a model learned from four fifths of them."""
+    docs = load(spark, tables_dir, "documents")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 1
+    return neural_lm.score_texts(docs, held_out)

@@ -74,24 +74,26 @@ def _block(keys: list, docs: list[tuple[np.ndarray, np.ndarray]], width: int) ->
     return pa.RecordBatch.from_pylist([row], pa.schema(list(zip(names, kinds, strict=True))))
 
 
-def _width(docs: list[tuple[np.ndarray, np.ndarray]]) -> int:
+def _width(docs: list[tuple[np.ndarray, np.ndarray]], per_term: int) -> int:
     """Slices for a block: in proportion to the most terms of a document, with repeats on each step."""
     most = max(int((c[:, None] >= STEPS).sum()) if len(c) else 0 for _, c in docs)
-    return min(BLOCK_BITS // 8, max(64, BITS_PER_TERM * most))
+    return min(BLOCK_BITS // 8, max(64, per_term * most))
 
 
-def _blocks(keys: list, docs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _blocks(keys: list, docs: list[tuple[np.ndarray, np.ndarray]], per_term: int, most: int) -> Iterator[pa.RecordBatch]:
     """Blocks of documents of about equal length, so that short ones need no wide columns."""
     order = sorted(range(len(docs)), key=lambda i: len(docs[i][0]), reverse=True)
     at = 0
     while at < len(order):
-        width = _width([docs[i] for i in order[at : at + 8]])
-        some = order[at : at + max(8, min(BLOCK_DOCS, BLOCK_BITS // width // 8 * 8))]
-        yield _block([keys[i] for i in some], [docs[i] for i in some], _width([docs[i] for i in some]))
+        width = _width([docs[i] for i in order[at : at + 8]], per_term)
+        some = order[at : at + max(8, min(most, BLOCK_BITS // width // 8 * 8))]
+        yield _block([keys[i] for i in some], [docs[i] for i in some], _width([docs[i] for i in some], per_term))
         at += len(some)
 
 
-def signatures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def signatures(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", bits_per_term: int = BITS_PER_TERM, block_docs: int = BLOCK_DOCS
+) -> DataFrame:
     """The index of ``docs``: a row per block with its keys, lengths in terms, and slices."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +104,9 @@ def signatures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
                 waiting += _counted(words)
                 size += len(words)
             if size > WAITING_TERMS:
-                yield from _blocks(keys, waiting)
+                yield from _blocks(keys, waiting, bits_per_term, block_docs)
                 keys, waiting, size = [], [], 0
-        yield from _blocks(keys, waiting)
+        yield from _blocks(keys, waiting, bits_per_term, block_docs)
 
     return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(run, _INDEX)
 
@@ -271,7 +273,15 @@ def _ranked(scored: DataFrame, top: int) -> DataFrame:
 
 
 def search(
-    docs: DataFrame, items: DataFrame, top: int = 10, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
+    docs: DataFrame,
+    items: DataFrame,
+    top: int = 10,
+    key: str = "doc_id",
+    text: str = "text",
+    item: str = "item_id",
+    item_text: str = "text",
+    bits_per_term: int = BITS_PER_TERM,
+    block_docs: int = BLOCK_DOCS,
 ) -> DataFrame:
     """``item``, ``rank``, ``key`` and ``score`` of each item's ``top`` documents, best first.
 
@@ -280,11 +290,12 @@ def search(
     returned; equal ones are ranked by ``key``.  NULL and empty texts match
     nothing.  Rows of ``items`` that share a key are one item.  Rows of ``docs``
     that repeat a key are ranked each by its own text.  Without documents or
-    items there are no rows.
+    items there are no rows.  ``bits_per_term`` and ``block_docs`` shape the
+    signatures: narrow ones let more documents through to exact scoring.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    index = keep(signatures(rows, "key"), "signatures")
+    index = keep(signatures(rows, "key", "text", bits_per_term, block_docs), "signatures")
     n_docs, n_terms = index.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.coalesce(F.sum("n_terms"), F.lit(0))).first()
     id_type = items.schema[item].dataType.simpleString()
     found = spark.createDataFrame([], f"id {id_type}, rank int, key long, score long")

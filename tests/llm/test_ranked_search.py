@@ -49,13 +49,11 @@ def _texts(n):
 @pytest.mark.parametrize(("block", "per_term"), [(1024, 12), (16, 2)])
 def test_ranking_equals_scoring_everything(spark, monkeypatch, block, per_term):
     prepare(spark)
-    monkeypatch.setattr(ranked_search, "BLOCK_DOCS", block)
-    monkeypatch.setattr(ranked_search, "BITS_PER_TERM", per_term)
     monkeypatch.setattr(ranked_search, "ITEM_TERMS", 40)
     texts = _texts(250)
     items = {i: t for i, t in enumerate([texts[30], "W1 w2, W3! unheard", "nothing of it occurs", "", None, "the same few words", texts[40][:300], "日本語のテキスト éèê"])}
     table = spark.createDataFrame(list(items.items()), "item_id int, text string")
-    got = ranked_search.search(docs(spark, texts).withColumn("rank", F.lit("clash")).repartition(3), table.union(table.limit(2)))
+    got = ranked_search.search(docs(spark, texts).withColumn("rank", F.lit("clash")).repartition(3), table.union(table.limit(2)), bits_per_term=per_term, block_docs=block)
     assert got.columns == ["item_id", "rank", "doc_id", "score"]
     assert sorted(tuple(r) for r in got.collect()) == _expected(texts, items, 10)
 
