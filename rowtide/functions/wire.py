@@ -9,11 +9,17 @@ converted here, inside whole-stage code generation rather than in Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.entities import MONEY
 
+# JSON strings are in double quotes only, and NaN is no number.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Largest decimal(10,2) value, in cents.
 MAX_CENTS = 9_999_999_999
 # First and last millisecond of the years 1 to 9999.
@@ -98,14 +104,40 @@ def money_from_text(c) -> Column:
     return F.when(is_decimal(text), F.round(cut.try_cast("decimal(38,3)"), 2).try_cast("decimal(38,2)"))
 
 
+def _only_value(text: Column, schema: T.DataType, pick: Callable[[Column, Column], Column]) -> Column:
+    """``pick`` of the JSON values in ``text`` and of whether they are one value and nothing else.
+
+    JSON functions stop reading after the first value.  So the text is parsed
+    inside a list that is followed by a checksum of the text: anything beyond one
+    value breaks the list, adds to it, or hides the checksum.
+    """
+    mark = F.crc32(text)
+    wrapped = F.concat(F.lit('{"value":['), text, F.lit('],"end":'), mark.cast("string"), F.lit("}"))
+    form = T.StructType([T.StructField("value", T.ArrayType(schema)), T.StructField("end", T.LongType())])
+    # A list of one element to look at keeps the parse in one place.
+    parsed = F.array(F.from_json(wrapped, form, JSON_OPTIONS))
+    return F.get(F.transform(parsed, lambda p: pick(p["value"], (F.size(p["value"]) == 1) & (p["end"] == mark))), 0)
+
+
+def parse_json(c, schema: T.DataType) -> Column:
+    """Text parsed as ``schema``; NULL unless it is one valid JSON value and nothing else."""
+    return _only_value(_col(c), schema, lambda values, valid: F.when(valid, F.get(values, 0)))
+
+
 def is_json(c) -> Column:
-    """Whether text is one valid JSON value and nothing else; NULL text is not.
+    """Whether text is one valid JSON value and nothing else; NULL text is not."""
+    return F.coalesce(_only_value(_col(c), T.StringType(), lambda _, valid: valid), F.lit(False))
+
 
-    JSON functions stop reading after the first value.  Inside a list of two,
-    text that does not end there leaves a broken list or one of another length.
+def text_field(c, json, path: str) -> Column:
+    """A field parsed as text, but NULL where ``json`` has an object or a list at ``path``.
+
+    Strings, numbers and truth values can be text.  The JSON is looked at again
+    only for the few texts that could be something else.
     """
-    listed = F.from_json(F.concat(F.lit("["), _col(c), F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce(F.size(listed) == 2, F.lit(False))
+    text = _col(c)
+    nested = text.startswith("{") | text.startswith("[")
+    return F.when(nested, json_string(F.try_variant_get(F.try_parse_json(_col(json)), path, "variant"))).otherwise(text)
 
 
 def json_string(c) -> Column:

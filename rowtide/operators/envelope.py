@@ -4,7 +4,9 @@ A message value is UTF-8 JSON.  The wrapped form is
 ``{"schema": ..., "payload": {"before", "after", "source", "op", "ts_ms", ...}}``;
 the bare form is the payload alone.  Values are parsed with a schema declared
 from the entity spec, never inferred: unknown fields are ignored, missing
-ones are NULL and a value that does not fit its type is NULL.  Time is parsed as
+ones are NULL and a value that does not fit its type is NULL.  A value with
+anything but white space around its JSON is unparseable as a whole, and an object
+or a list is no key; in other text columns it stays as JSON text.  Time is parsed as
 a long and money as a variant, which tells a JSON string from a number; both are
 converted with native expressions afterwards, so that one odd field cannot erase
 a row.
@@ -17,10 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.entities import ENTITIES, MONEY, EntitySpec
-from rowtide.functions.wire import iso_time, is_json, json_string, millis_to_time, money_from_text, money_from_wire
-
-# JSON strings are in double quotes only.
-JSON_OPTIONS = {"allowSingleQuotes": "false"}
+from rowtide.functions.wire import (
+    is_json,
+    iso_time,
+    json_string,
+    millis_to_time,
+    money_from_text,
+    money_from_wire,
+    parse_json,
+    text_field,
+)
 
 
 def message_text(messages: DataFrame) -> Column:
@@ -140,12 +148,14 @@ def decode_wrapped(
     ts_ms, before, after``; anything unparseable gives NULLs.  ``money`` and
     ``time`` name the wire encodings (see :func:`serving_value`).
     """
-    parsed = F.from_json(message_text(messages), wrapped_schema(entity, full_before, money, time), JSON_OPTIONS)
+    parsed = parse_json(message_text(messages), wrapped_schema(entity, full_before, money, time))
+    before = entity.columns if full_before else [entity.key]
     return messages.select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("log_time"),
+        "value",
         parsed.alias("_env"),
     ).select(
         "topic",
@@ -154,11 +164,19 @@ def decode_wrapped(
         "log_time",
         F.col("_env.payload.op").alias("op"),
         F.col("_env.payload.ts_ms").alias("ts_ms"),
-        F.col("_env.payload.before").alias("before"),
-        F.col("_env.payload.after").alias("after"),
+        _image(entity, "payload.before", before).alias("before"),
+        _image(entity, "payload.after", entity.columns).alias("after"),
     )
 
 
+def _image(entity: EntitySpec, path: str, columns: list[str]) -> Column:
+    """The row image at ``path`` of the parsed message ``_env``, its key checked to be no object or list."""
+    image = F.col(f"_env.{path}")
+    key = text_field(image[entity.key], F.col("value").cast("string"), f"$.{path}.{entity.key}")
+    fields = [(key if name == entity.key else image[name]).alias(name) for name in columns]
+    return F.when(image.isNotNull(), F.struct(*fields))
+
+
 def change_rows(
     messages: DataFrame, entity: EntitySpec, money: str = "base64", time: str = "millis"
 ) -> DataFrame:
@@ -220,11 +238,14 @@ def decode_bare(messages: DataFrame, rows: EntitySpec | T.StructType) -> DataFra
     tombstone or an unparseable value gives NULL in every column of the row.
     """
     if isinstance(rows, T.StructType):
-        wire, columns = rows, [F.col("_env.after").getField(name).alias(name) for name in rows.fieldNames()]
+        wire, image = rows, F.col("_env.after")
+        columns = [F.col("after").getField(name).alias(name) for name in rows.fieldNames()]
     else:
-        wire, columns = wire_schema(rows), serving_columns(rows, "_env.after")
-    parsed = F.from_json(message_text(messages), bare_schema(wire), JSON_OPTIONS)
-    return messages.select("partition", "offset", parsed.alias("_env")).select("partition", "offset", *columns)
+        wire, image = wire_schema(rows), _image(rows, "after", rows.columns)
+        columns = serving_columns(rows, "after")
+    parsed = parse_json(message_text(messages), bare_schema(wire))
+    images = messages.select("partition", "offset", "value", parsed.alias("_env")).select("partition", "offset", image.alias("after"))
+    return images.select("partition", "offset", *columns)
 
 
 def envelope_fields(messages: DataFrame, entity: EntitySpec) -> DataFrame:
@@ -276,7 +297,7 @@ def message_kind(messages: DataFrame) -> Column:
     op_schema = T.StructType(
         [T.StructField("payload", T.StructType([T.StructField("op", T.StringType())]))]
     )
-    op = F.from_json(message_text(messages), op_schema, JSON_OPTIONS).getField("payload").getField("op")
+    op = parse_json(message_text(messages), op_schema).getField("payload").getField("op")
     return (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(op.isNotNull(), op)
@@ -291,10 +312,12 @@ def _quarantine_reason(keys: dict[str, str]) -> Column:
     :func:`quarantine`.
     """
     text = F.col("value_text")
-    key = F.coalesce(*[F.when(F.col("topic") == topic, F.col(f"after.{name}")) for topic, name in keys.items()])
+    key = F.coalesce(
+        *[F.when(F.col("topic") == topic, text_field(f"after.{name}", text, f"$.payload.after.{name}")) for topic, name in keys.items()]
+    )
     return (
         F.when(text.isNull(), F.lit("tombstone"))
-        .when(F.get_json_object(text, "$").isNull() | (F.col("_payload_missing") & ~is_json(text)), F.lit("unparseable"))
+        .when(F.col("_payload_missing") & ~is_json(text), F.lit("unparseable"))
         .when(F.col("_payload_missing"), F.lit("no_payload"))
         .when(F.col("after").isNull(), F.lit("delete"))
         .when(key.isNull(), F.lit("null_key"))
@@ -314,7 +337,7 @@ def quarantine(messages: DataFrame, keys: dict[str, str]) -> DataFrame:
     parsed = (
         messages.filter(F.col("topic").isin(*keys))
         .select("topic", "partition", "offset", message_text(messages).alias("value_text"))
-        .select(*position, F.inline(F.array(F.struct(F.from_json("value_text", schema, JSON_OPTIONS).alias("_env")))))
+        .select(*position, F.inline(F.array(F.struct(parse_json("value_text", schema).alias("_env")))))
     )
     flagged = parsed.select(
         *position, F.col("_env.payload").isNull().alias("_payload_missing"), F.col("_env.payload.after").alias("after")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.entities import ENTITIES, LOCATIONS, LOGINS, PURCHASES, USERS, EntitySpec
-from rowtide.functions.wire import millis_to_time
+from rowtide.functions.wire import millis_to_time, parse_json, text_field
 from rowtide.operators import envelope
 from rowtide.plans import duck
 from rowtide.operators.keyed import clean_entity, first_by_key, next_order, previous_max, required_filter
@@ -120,11 +120,12 @@ def feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("log_time"),
-        F.inline(F.array(F.struct(F.from_json(envelope.message_text(m), schema).alias("_env")))),
+        "value",
+        F.inline(F.array(F.struct(parse_json(envelope.message_text(m), schema).alias("_env")))),
     )
     key = None
     for e in entities:
-        pick = F.col(f"_env.payload.after.{e.key}")
+        pick = text_field(f"_env.payload.after.{e.key}", F.col("value").cast("string"), f"$.payload.after.{e.key}")
         key = F.when(F.col("topic") == topic_of(e), pick) if key is None else key.when(F.col("topic") == topic_of(e), pick)
     changes = parsed.select(
         "topic",

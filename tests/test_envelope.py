@@ -152,3 +152,19 @@ def test_bare_decoder_takes_any_row_schema(spark):
     rows = [message(json.dumps({"after": {"id": 7, "note": "n"}, "op": "c"}), 0), message("{bad", 1)]
     got = envelope.decode_bare(messages_df(spark, rows), schema).orderBy("offset").collect()
     assert [tuple(r) for r in got] == [(0, 0, 7, "n"), (0, 1, None, None)]
+
+
+def test_text_after_the_json_and_objects_as_keys(spark):
+    # Values that no connector should send, made up for the test.
+    odd = {**user("k2"), "email": {"at":"x"}, "first_name": "[Ann]", "last_name": '{"a":1}', "nat": 5}
+    values = [
+        wrapped(after=user("k1")) + " x",
+        wrapped(after=odd),
+        wrapped(after={**user(), "user_id": {"a": 1}}),
+        wrapped(after=user("k3")).replace('"', "'"),
+    ]
+    log = messages_df(spark, [message(v, i, topic=USERS.topic()) for i, v in enumerate(values)])
+    rows = envelope.after_images(log, USERS).collect()
+    assert [(r.user_id, r.email, r.first_name, r.last_name, r.nat) for r in rows] == [("k2", '{"at":"x"}', "[Ann]", '{"a":1}', "5")]
+    aside = envelope.quarantine(log, {USERS.topic(): "user_id"}).collect()
+    assert sorted((r.offset, r.reason) for r in aside) == [(0, "unparseable"), (2, "null_key"), (3, "unparseable")]

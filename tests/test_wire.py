@@ -81,9 +81,9 @@ def test_money_text_is_rounded_once(spark):
 
 
 def test_json_text_is_one_value_and_nothing_else(spark):
-    good = ['{"a": [1]}', ' {"a": 1} \n', "[1]", "5"]
+    good = ['{"a": [1]}', ' {"a": 1} \n', "[1]", "5", "null", '"],"']
     # Deliberately broken texts, made up for the test.
-    bad = ['{"a": 1} x', '{"a": 1}] x', '{"a": 1},{"b": 2}', "{'a': 1}", "", " ", '{"a": 1', None]
+    bad = ['{"a":NaN}', "1,2],[", '{"a": 1}],"end":0}', "1,", '{"a": 1} x', '{"a": 1}] x', '{"a": 1},{"b": 2}', "{'a': 1}", "", " ", '{"a": 1', None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
     got = rows.orderBy("i").select(wire.is_json("t")).collect()
     assert [r[0] for r in got] == [True] * len(good) + [False] * len(bad)
