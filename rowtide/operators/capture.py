@@ -39,11 +39,16 @@ def diff_changes(old: DataFrame, new: DataFrame, entity: EntitySpec) -> DataFram
     join: one shuffle, and rows sharing a key within a version (copies) fold
     into one.
     """
+    return compare(old, new, entity).filter(F.col("op").isNotNull())
+
+
+def compare(old: DataFrame, new: DataFrame, entity: EntitySpec) -> DataFrame:
+    """:func:`diff_changes` with the unchanged keys too, whose ``op`` is NULL."""
     image = F.struct(*[F.col(c) for c in entity.columns])
     both = old.select(entity.key, F.lit(1).alias("_v"), image.alias("_img")).unionByName(
         new.select(entity.key, F.lit(2).alias("_v"), image.alias("_img"))
     )
-    return _diff_paired(both, entity)
+    return _compare_paired(both, entity)
 
 
 def diff_versions(table: DataFrame, entity: EntitySpec, old: int, new: int, version: str = "version") -> DataFrame:
@@ -52,10 +57,10 @@ def diff_versions(table: DataFrame, entity: EntitySpec, old: int, new: int, vers
     both = table.filter(F.col(version).isin(old, new)).select(
         entity.key, F.when(F.col(version) == old, F.lit(1)).otherwise(F.lit(2)).alias("_v"), image.alias("_img")
     )
-    return _diff_paired(both, entity)
+    return _compare_paired(both, entity).filter(F.col("op").isNotNull())
 
 
-def _diff_paired(both: DataFrame, entity: EntitySpec) -> DataFrame:
+def _compare_paired(both: DataFrame, entity: EntitySpec) -> DataFrame:
     others = [c for c in entity.columns if c != entity.key]
     paired = both.groupBy(entity.key).agg(
         F.max(F.when(F.col("_v") == 1, F.col("_img"))).alias("_old"),
@@ -70,15 +75,12 @@ def _diff_paired(both: DataFrame, entity: EntitySpec) -> DataFrame:
         .when(F.col("_new").isNull(), F.lit("d"))
         .when(F.size(changed) > 0, F.lit("u"))
     )
-    return (
-        paired.select(
-            F.col(entity.key).alias("message_key"),
-            op.alias("op"),
-            F.col("_old").alias("before"),
-            F.col("_new").alias("after"),
-            F.when(op == "u", changed).alias("changed"),
-        )
-        .filter(F.col("op").isNotNull())
+    return paired.select(
+        F.col(entity.key).alias("message_key"),
+        op.alias("op"),
+        F.col("_old").alias("before"),
+        F.col("_new").alias("after"),
+        F.when(op == "u", changed).alias("changed"),
     )
 
 

@@ -32,6 +32,25 @@ def revenue_by_product(purchases: DataFrame) -> DataFrame:
     )
 
 
+def sales_cube(purchases: DataFrame, locations: DataFrame) -> DataFrame:
+    """Totals for every subset of day, buyer country and product, named by ``level``.
+
+    A NULL is a value like any other; ``level`` tells it from a column that the
+    subset leaves out.
+    """
+    countries = locations.select("user_id", "country")
+    rows = purchases.withColumn("day", F.to_date("timestamp")).join(countries, "user_id", "left")
+    cube = rows.cube("day", "country", "product").agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in ("day", "country", "product")]).alias("level"),
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        money_sum("total").alias("revenue"),
+    )
+    level = F.when(F.col("level") == "", F.lit("all")).otherwise(F.col("level"))
+    return cube.select(level.alias("level"), "day", "country", "product", "purchases", "buyers", "units", "revenue")
+
+
 def users_by_country(locations: DataFrame) -> DataFrame:
     """Served users per country (NULL is a group)."""
     return locations.groupBy("country").agg(F.count(F.lit(1)).alias("users"))

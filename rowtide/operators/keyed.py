@@ -115,6 +115,30 @@ def previous_max(
     return joined.withColumn(out, F.greatest("_in_max", "_carry")).drop("_blk", "_in_max", "_carry")
 
 
+def as_of(
+    rows: DataFrame, history: DataFrame, key: str, at: str, since: str, version: str, out: str, block: int = 3_600_000
+) -> DataFrame:
+    """``rows`` with ``out``: the struct of ``history`` columns that held for their ``key`` at their time ``at``.
+
+    That is the history row with the highest ``since`` not after ``at``; among
+    equal ones the highest ``version`` wins.  Times are in milliseconds.  ``out`` is
+    NULL where the key or the time is, or where nothing held yet; rows are never
+    dropped or multiplied.  A key's time line is scanned in blocks of ``block``
+    milliseconds, so that a busy key is spread over many tasks.
+    """
+    state = F.struct(since, version, *[c for c in history.columns if c not in (key, since, version)])
+    held = history.filter(F.col(key).isNotNull() & F.col(since).isNotNull()).select(
+        key, (F.col(since) * 2).alias("_order"), state.alias("_state"), F.lit(None).cast(rows.schema).alias("_row")
+    )
+    nothing = F.lit(None).cast(held.schema["_state"].dataType)
+    row = F.struct(*[F.col(c) for c in rows.columns])
+    known = F.col(key).isNotNull() & F.col(at).isNotNull()
+    # What starts at the very moment of a row already holds for it.
+    asked = rows.filter(known).select(key, (F.col(at) * 2 + 1).alias("_order"), nothing.alias("_state"), row.alias("_row"))
+    found = previous_max(held.unionByName(asked), [key], "_order", "_state", out, 2 * block).filter(F.col("_row").isNotNull())
+    return found.select("_row.*", out).unionByName(rows.filter(~known).withColumn(out, nothing))
+
+
 def next_order(
     rows: DataFrame, keys: Sequence[str], order: str, out: str = "next_order", block: int = DEFAULT_BLOCK
 ) -> DataFrame:

@@ -23,7 +23,8 @@ def layer_schema(entity: EntitySpec, layer: str) -> T.StructType:
     return entity.serving_schema(key_nullable=False)
 
 
-def _ddl(schema: T.StructType) -> str:
+def column_ddl(schema: T.StructType) -> str:
+    """The columns of a CREATE TABLE statement."""
     cols = []
     for f in schema.fields:
         null = "" if f.nullable else " NOT NULL"
@@ -48,7 +49,7 @@ def ensure_tables(
         for e in entities:
             name = f"`{ns}`.`{e.name}`"
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(layer_schema(e, layer))}) "
+                f"CREATE TABLE IF NOT EXISTS {name} ({column_ddl(layer_schema(e, layer))}) "
                 f"USING parquet LOCATION '{root}/{ns}.db/{e.name}'"
             )
             created[layer].append(f"{ns}.{e.name}")

@@ -30,6 +30,12 @@ def publish_version(spark: SparkSession, root: str, version: int, path: str) ->
     pointer.coalesce(1).write.mode("append").parquet(f"{root}/_published/version={version:012d}")
 
 
+def published_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Every published ``(version, path)``, oldest first; one path of a version published twice."""
+    pointers = spark.read.schema(POINTER_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/_published")
+    return [tuple(r) for r in pointers.groupBy("version").agg(F.min("path")).orderBy("version").collect()]
+
+
 def visible_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """The newest published ``(version, path)``, or None before the first publish."""
     try:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.entities import EntitySpec
 from rowtide.operators.envelope import change_events, change_rows
@@ -69,6 +69,12 @@ def start_replication(
     return writer.start()
 
 
+def start_writer(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream that ends with its input, or one that runs at the interval ``every``."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait until every query has drained its input; if one fails, stop the rest and raise.
 

@@ -22,6 +22,8 @@ def norm(v):
         return tuple(norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     return v

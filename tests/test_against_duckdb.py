@@ -2,7 +2,7 @@
 
 import pytest
 
-from rowtide.plans import capture, feeds, ingest, serving, streams
+from rowtide.plans import capture, feeds, ingest, live, serving, streams, upkeep
 from tests.compare import duck_connection, duck_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -84,6 +84,15 @@ CASES = {
     "end_to_end_purchases": (capture.end_to_end_purchases, capture.END_TO_END_PURCHASES_SQL),
     "stream_dedup_purchases": (streams.stream_dedup_purchases, streams.FIRST_VALID_PURCHASES_SQL),
     "replicate_users_cleaned": (streams.replicate_users_cleaned, streams.FIRST_VALID_USERS_SQL),
+    "replicate_into_store": (live.replicate_into_store, serving.LATEST_PURCHASES_SQL),
+    "live_revenue_by_country": (live.live_revenue_by_country, live.REVENUE_BY_COUNTRY_SQL),
+    "replicate_undeclared_topics": (live.replicate_undeclared_topics, live.LATEST_FIELDS_SQL),
+    "purchases_with_location_then": (upkeep.purchases_with_location_then, upkeep.LOCATION_THEN_SQL),
+    "sales_cube": (upkeep.sales_cube, upkeep.SALES_CUBE_SQL),
+    "feed_log_compaction": (upkeep.feed_log_compaction, upkeep.COMPACTED_POSITIONS_SQL),
+    "feed_schema_drift": (upkeep.feed_schema_drift, upkeep.SCHEMA_DRIFT_SQL),
+    "serving_repair": (upkeep.serving_repair, upkeep.SERVING_REPAIRS_SQL),
+    "staging_version_history": (upkeep.staging_version_history, upkeep.VERSION_HISTORY_SQL),
     "revenue_per_hour_stream": (streams.revenue_per_hour_stream, streams.REVENUE_PER_HOUR_SQL),
 }
 
