@@ -2,24 +2,33 @@
 
 Both supported kinds of tokenizer never merge across a space, so a text can be
 cut there, each distinct piece encoded once, and the ids joined in order.  The
-table belongs to a worker process and is emptied when full; it saves time and
-never changes the ids.
+table belongs to a worker process and forgets pieces not used for long; it saves
+time and never changes the ids.
+
+Most pieces are single words of Latin letters.  The tokenizer would search them for
+places to split and keep track of offsets, so they go straight to its model.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
 from pathlib import Path
 from string import punctuation
 
 import numpy as np
 
-TABLE_PIECES = 1 << 19
+# The table is two dictionaries of this size: when the newer is full, the older is dropped.
+TABLE_PIECES = 1 << 18
 # Longer pieces are encoded each time; the table would fill with them.
 PIECE_CHARS = 64
 
+# Letters below this are those of European languages in Latin script.
+_LATIN_END = 0x250
+_LATIN_END_CHAR = chr(_LATIN_END)
+
 # White space that the byte-level split pattern does not treat as one separator
 # per word, and the mark that the cut below uses.
 _IRREGULAR = ["  ", " \n", "\n ", "\n\n", *map(chr, [0, 9, 11, 12, 13, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])]
@@ -36,6 +45,7 @@ class TokenTable:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.plain = Tokenizer.from_str(definition)
         self.plain.encode_special_tokens = True
@@ -50,9 +60,14 @@ class TokenTable:
             self.between_id = between[0]
         else:
             self.cut = None
+        # The model reads words in letters of its own for bytes.
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(1, _LATIN_END)}
+        self.model, self.lower = self.plain.model, spaces_dropped
         # White space alone would join the white space between pieces.
         self.always = {p: self._encode(p) for p in ("", " ", "\n")}
         self.known: dict[str, bytes] = dict(self.always)
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _cut_words(text: str) -> list[str]:
@@ -73,21 +88,45 @@ class TokenTable:
     def _encode(self, text: str) -> bytes:
         return self._ids(text).tobytes()
 
+    def _word_ids(self, piece: str) -> bytes | None:
+        """Ids of a piece that the tokenizer would hand to its model whole; None for any other piece."""
+        word = piece.lower() if self.lower else piece
+        letters = word[1:] if word[0] == " " else word
+        if not letters.isalpha():
+            return None
+        if letters.isascii():
+            word = word.replace(" ", self.letters[32])
+        elif max(letters) < _LATIN_END_CHAR:
+            word = word.translate(self.letters)
+        else:
+            return None
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+
     def _learn(self, pieces: list[str]) -> dict[str, bytes]:
         """Encode the pieces that the table lacks; returns those too long to stay."""
-        known, extra = self.known, {}
-        if len(known) > TABLE_PIECES:
-            known.clear()
-            known.update(self.always)
+        extra: dict[str, bytes] = {}
+        if len(self.known) > TABLE_PIECES:
+            self.known, self.older = dict(self.always), self.known
+        known, older = self.known, self.older
         new = set(pieces).difference(known)
+        kept = new.intersection(older)
+        known.update(zip(kept, map(older.__getitem__, kept), strict=True))
+        new -= kept
         # Punctuation that ends a piece after a letter is a token run of its own.
         stopped = {p: p.rstrip(punctuation) for p in new if p[-1] in punctuation}
         stopped = {p: word for p, word in stopped.items() if word[-1:].isalpha() and word[-1] < "\u0250"}
         alone = {part for p, word in stopped.items() for part in (word, p[len(word) :]) if part not in known}
         alone |= new.difference(stopped)
-        together = [p for p in alone if len(p) <= PIECE_CHARS and "\x01" not in p]
-        for p in alone.difference(together):
+        short = [p for p in alone if len(p) <= PIECE_CHARS and "\x01" not in p]
+        for p in alone.difference(short):
             extra[p] = self._encode(p)
+        together = []
+        for p in short:
+            ids = self._word_ids(p)
+            if ids is None:
+                together.append(p)
+            else:
+                known[p] = ids
         if together:
             ids = self._ids(self.between.join(together))
             ends = np.append(np.flatnonzero(ids == self.between_id), len(ids))

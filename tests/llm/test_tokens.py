@@ -42,6 +42,19 @@ def test_piecewise_ids_equal_whole_text_ids(name):
     check()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_stay_equal_while_pieces_are_forgotten(name, monkeypatch):
+    monkeypatch.setattr("rowtide.llm.token_table.TABLE_PIECES", 6)
+    table = TokenTable(read_definition(tokenizer(name)))
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(st.text(alphabet="abTÉéßİıŒñǅʼªºａ", min_size=1, max_size=6), max_size=12).map(" ".join))
+    def check(text):
+        assert np.frombuffer(table.encode(text), "<u4").tolist() == table.plain.encode(text, add_special_tokens=False).ids
+
+    check()
+
+
 def test_sentencepiece_words_equal_whole_text():
     with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
         table = sentencepieces.WordTable(f.read())
