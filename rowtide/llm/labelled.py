@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Labelled rows that a classifier is fitted on at most, and the longest text among them.
+# Labelled rows that a classifier is fitted on at most.
 SAMPLE_ROWS = 8_000
-SAMPLE_BYTES = 40_000
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -33,9 +33,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
         .orderBy(F.xxhash64("_id"), "_id")
         .limit(rows)
     )
-    short = docs.select(F.col("doc_id").cast("long").alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
-    found = short.filter(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(chosen), "_id")
-    return found.select("text", "label").limit(rows)
+    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(F.broadcast(chosen), "_id").select("text", "label").limit(rows)
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[list[str], np.ndarray], object]) -> object:
+    """What ``fit`` makes of the texts and labels of a bounded ``sample``, run in a task; only the model comes back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            labels += batch.column("label").to_pylist()
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts, np.array(labels, np.int64)))])], ["model"])
+
+    together = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"))
+    found = together.mapInArrow(run, "model binary").first()
+    return pickle.loads(found["model"]) if found else fit([], np.zeros(0, np.int64))
 
 
 def with_score(docs: DataFrame, score: Callable[[pa.Array], dict[str, pa.Array]], columns: str) -> DataFrame:

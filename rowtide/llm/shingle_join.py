@@ -17,6 +17,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -188,11 +189,12 @@ def similar(sets: list[np.ndarray], least: int) -> np.ndarray:
     return found
 
 
-def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> tuple[DataFrame, Broadcast]:
     """``node`` and ``own`` (its whole set) for the rows of ``docs`` whose id is in ``wanted``.
 
     A bit per hashed id, in a filter of fixed size, spares other rows the work;
-    a few more rows than wanted may come.
+    a few more rows than wanted may come.  The filter is returned too, to be
+    released when the rows have been used.
     """
     hashed = F.pmod(F.xxhash64("id"), F.lit(1 << TABLE_BITS))
     bits = wanted.select(hashed.alias("h")).groupBy(F.expr("h div 32").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(h % 32))")).alias("bits"))
@@ -208,7 +210,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             sets = [s for _, words in word_blocks(batch.column("text").take(pa.array(rows))) for s in shingles(words, width) if len(s)]
             yield pa.RecordBatch.from_arrays([pa.array([set_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "own"])
 
-    return docs.select("text", hashed.alias("h")).mapInArrow(run, "node long, own binary")
+    return docs.select("text", hashed.alias("h")).mapInArrow(run, "node long, own binary"), sent
 
 
 def similar_documents(docs: DataFrame, width: int, least: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -223,13 +225,16 @@ def similar_documents(docs: DataFrame, width: int, least: int, key: str = "doc_i
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(rows, width))
     sets = keep(_sets(rows, width, least, levels), "shingle-sets")
+    levels.destroy()
     clusters = keep(components(_candidates(sets, least), "a", "b"), "clusters")
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("node", "cluster")
     named = members.join(sets.groupBy("node").agg(F.min("id").alias("id")), "node")
-    whole = _whole_sets(rows, named, width).join(members.select("node"), "node").dropDuplicates(["node"])
+    some, wanted = _whole_sets(rows, named, width)
+    whole = some.join(members.select("node"), "node").dropDuplicates(["node"])
     paired = tiles(members, ["cluster"], TILE_ROWS).join(whole, "node").select("tile", "side", "node", "own")
     links = paired.repartition("tile").sortWithinPartitions("tile").mapInArrow(lambda b: _compare(b, least), "a long, b long")
     found = components(links, "a", "b")
+    wanted.destroy()
     nodes = sets.select("node").filter("node is not null").distinct().join(found, "node", "left")
     nodes = nodes.select("node", F.coalesce("component", "node").alias("component"))
     return with_smallest_id(sets.select("id", "n", "node"), nodes).select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id")

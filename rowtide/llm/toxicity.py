@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rowtide.llm.labelled import keep_rows, labelled_sample, with_score
+from rowtide.llm.labelled import fit_in_task, keep_rows, labelled_sample, with_score
 from rowtide.llm.words import Words, shingles, word_blocks
 
 # A word is described by itself and by its first bytes, so that inflected forms count together.
@@ -213,8 +213,7 @@ def fit(texts: list[str], labels: np.ndarray) -> Chain:
 
 def learn(docs: DataFrame, labels: DataFrame) -> Chain:
     """Fit on a bounded sample of the documents that ``labels.toxic`` marks."""
-    rows = labelled_sample(docs, labels, "toxic").collect()
-    return fit([r.text for r in rows], np.array([r.label for r in rows], np.int64))
+    return fit_in_task(labelled_sample(docs, labels, "toxic"), fit)
 
 
 def tag(chain: Chain, texts: pa.Array) -> dict[str, pa.Array]:
