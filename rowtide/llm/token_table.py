@@ -109,9 +109,10 @@ class TokenTable:
             self.known, self.older = dict(self.always), self.known
         known, older = self.known, self.older
         new = set(pieces).difference(known)
-        kept = new.intersection(older)
-        known.update(zip(kept, map(older.__getitem__, kept), strict=True))
-        new -= kept
+        # Not by set.intersection, which would go through the whole table each time.
+        kept = {p: older[p] for p in new if p in older}
+        known.update(kept)
+        new.difference_update(kept)
         # Punctuation that ends a piece after a letter is a token run of its own.
         stopped = {p: p.rstrip(punctuation) for p in new if p[-1] in punctuation}
         stopped = {p: word for p, word in stopped.items() if word[-1:].isalpha() and word[-1] < "\u0250"}
