@@ -52,6 +52,14 @@ def partial_upsert(
     return _merge(current, reduced, key, update_column, columns)
 
 
+def replay_upserts(rows: DataFrame, key: str, update_column: str, order: Sequence[str]) -> DataFrame:
+    """The table that upserts of ``rows`` in ``order`` make of an empty one; rows without a key don't count."""
+    columns = [c for c in rows.columns if c not in order]
+    reduced = _reduce_incoming(rows, key, update_column, columns, order)
+    picked = {key: F.col(key), update_column: F.col("_last.v").alias(update_column)}
+    return reduced.select(*[picked.get(c, F.col(f"_first.{c}")) for c in columns])
+
+
 def _reduce_incoming(incoming, key, update_column, columns, order) -> DataFrame:
     """Per key: the first incoming row and the last update value, by ``order``."""
     order_col = F.struct(*[F.col(c) for c in order])

@@ -1,13 +1,13 @@
 """Ingest jobs: landed replies and requests to bundles, bundles to staging tables.
 
-Staging tables are versioned folders: a load reads the current version and
-writes the next one to a new location, never the one it reads, so a failed
-load leaves the current version intact and a rerun repeats the same work.
+Staging tables are a base and a log of loads: a load adds its own rows in a new
+folder and shows them to readers once complete, so a failed load changes nothing
+and a rerun repeats the same work.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,7 @@ from rowtide.operators.upsert import partial_upsert
 from rowtide.plans import duck
 from rowtide.plans.common import load, staged, work_dir
 from rowtide.session import configure
-from rowtide.sources.staging_tables import load_bundles
-from rowtide.sources.versions import publish_version, read_visible, visible_version
+from rowtide.sources.staging_log import StagingLog
 
 
 # Profile replies ---------------------------------------------------------------
@@ -171,41 +170,44 @@ def upsert_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _upsert(spark, tables_dir, PURCHASES)
 
 
+def staging_log(spark: SparkSession, tables_dir: str, root: str) -> StagingLog:
+    """The staging tables below ``root``, based on version 2 of the staged ones."""
+    return StagingLog(spark, root, {e.name: staged(spark, tables_dir, e, 2).dropDuplicates([e.key]) for e in ENTITIES.values()})
+
+
 def staging_load(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Load all landed bundles into staging (version 2 as the current tables).
 
-    Writes all four tables and the rejects; returns the users table.
+    Adds them to all four tables, or to the quarantine; returns the users table.
     """
-    root = work_dir(spark, "staging-load", work)
-    current = {e.name: staged(spark, tables_dir, e, 2).dropDuplicates([e.key]) for e in ENTITIES.values()}
-    paths = load_bundles(spark, load(spark, tables_dir, "bundles"), current, f"{root}/v1")
-    return spark.read.parquet(paths["users"])
+    log = staging_log(spark, tables_dir, work_dir(spark, "staging-load", work))
+    log.load(load(spark, tables_dir, "bundles"), log.next_load())
+    return log.read(USERS.name)
 
 
 def staging_atomic_visibility(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Load bundles into a new staging version and publish it to readers in one step.
+    """Load bundles into staging and show them to readers in one step.
 
-    The four tables are written to a version folder first; a single pointer
-    then makes them visible together.  A run on a used work folder publishes the
-    next version.  Returns, per table, the version readers see and its row count.
+    All rows of the load are written first; a single pointer then makes them
+    visible in all four tables.  A run on a used work folder publishes the next
+    version.  Returns, per table, the version readers see and its row count.
     """
-    root = work_dir(spark, "staging-versions", work)
-    current = {e.name: staged(spark, tables_dir, e, 2).dropDuplicates([e.key]) for e in ENTITIES.values()}
-    before = visible_version(spark, root)
-    number = 1 if before is None else before[0] + 1
-    version_path = f"{root}/versions/{number:012d}/attempt={uuid.uuid4().hex[:12]}"
-    load_bundles(spark, load(spark, tables_dir, "bundles"), current, version_path)
-    publish_version(spark, root, number, version_path)
-    version, _ = visible_version(spark, root)
-    out = None
-    for e in ENTITIES.values():
-        part = read_visible(spark, root, e.name).select(
-            F.lit(e.name).alias("table_name"),
-            F.lit(version).cast("bigint").alias("version"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    log = staging_log(spark, tables_dir, work_dir(spark, "staging-versions", work))
+    log.load(load(spark, tables_dir, "bundles"), log.next_load())
+    version = F.lit(log.last_load()).cast("bigint").alias("version")
+    counts = [log.read(name).select(F.lit(name).alias("table_name"), version, F.count(F.lit(1)).alias("rows")) for name in ENTITIES]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def quarantine_recover_purchases(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Load all landed bundles, then add the purchases of refused ones whose buyer is known.
+
+    A run on a used work folder only looks for further purchases to recover.
+    """
+    log = staging_log(spark, tables_dir, work_dir(spark, "staging-recovery", work))
+    if log.last_load() is None:
+        log.load(load(spark, tables_dir, "bundles"), log.next_load())
+    return log.recover_purchases(log.next_load())
 
 
 def staging_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,3 +308,15 @@ STAGING_LOAD_REPORT_SQL = " UNION ALL ".join(
      FROM k LEFT JOIN c ON c.k = k.k)"""
     for e in ENTITIES.values()
 )
+# Of the refused bundles, those with a right purchase of a known buyer under a new key; several of one key are upserted.
+RECOVERED_PURCHASES_SQL = f"""
+WITH r AS (SELECT c.* FROM ({CONFORMED_PURCHASES_SQL}) c JOIN ({duck.bundle_reasons()}) b ON b.seq = c.seq
+           WHERE len(b.reasons) > 0
+             AND c.user_id IN (SELECT user_id FROM ({LOADED_USERS_SQL}) t)
+             AND c.user_id IN (SELECT user_id FROM ({duck.upserted(LOGINS, duck.accepted(LOGINS))}) t)
+             AND c.user_id IN (SELECT user_id FROM ({duck.upserted(LOCATIONS, duck.accepted(LOCATIONS))}) t)
+             AND c.purchase_id NOT IN (SELECT purchase_id FROM ({LOADED_PURCHASES_SQL}) t))
+SELECT seq, purchase_id, user_id, product, unit_price, quantity,
+       last_value(total) OVER (PARTITION BY purchase_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total, "timestamp"
+FROM r QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY seq) = 1
+"""

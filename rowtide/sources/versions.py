@@ -50,15 +50,6 @@ def visible_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return None if row is None else (row["version"], row["path"])
 
 
-def published_path(spark: SparkSession, root: str, version: int) -> str:
-    """The folder published as ``version``."""
-    pointer = spark.read.schema(POINTER_SCHEMA).parquet(f"{root}/_published/version={version:012d}")
-    row = pointer.select("path").orderBy("path").first()
-    if row is None:
-        raise FileNotFoundError(f"version {version} is not published under {root}")
-    return row["path"]
-
-
 def read_visible(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One table of the visible version."""
     found = visible_version(spark, root)

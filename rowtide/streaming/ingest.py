@@ -1,74 +1,40 @@
 """Loading bundles into staging as they land, in bounded restartable runs.
 
-Landed bundle files are read as a file stream; each micro-batch is loaded
-exactly as a batch load (validation, bundle-level rejects, one-column
-upserts) on top of the version the previous batch published, written to a
-fresh folder, and then published to readers with one pointer, so the four
-tables of a batch become visible together.  The stream's checkpoint records
-which files each batch consumed, so a retried run reloads nothing twice; a
-batch that failed after writing is loaded again from the same base into a
-new folder, giving the same tables.
+Landed bundle files are read as a file stream; each micro-batch is one load
+of a :class:`~rowtide.sources.staging_log.StagingLog`, so it writes only its own
+rows and readers see them in all four tables together.  The stream's checkpoint
+records which files each batch consumed.  A batch that failed after writing is
+loaded again under the same number, and readers take only one attempt of it.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.entities import ENTITIES
 from rowtide.sources.messages import MAX_FILE_AGE
-from rowtide.sources.staging_tables import load_bundles
-from rowtide.sources.versions import publish_version, published_path, read_visible
+from rowtide.sources.staging_log import StagingLog
 from rowtide.streaming.replicate import run_id_for
 
 
 class StagingVersions:
-    """Versions of the four staging tables written by one ingest stream."""
+    """The four staging tables as loaded by one ingest stream, from the tables at the paths ``initial``."""
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, str], checkpoint: str):
-        self.spark = spark
-        self.initial = initial
         self.checkpoint = checkpoint
-        self.run_id = run_id_for(checkpoint)
-        # Versions and their pointers belong to one checkpoint's batch ids.
-        self.root = f"{root.rstrip('/')}/run={self.run_id}"
-
-    def new_version_path(self, batch_id: int) -> str:
-        """A fresh folder for one attempt at a batch.
-
-        A retried batch never rewrites a folder that readers may already see;
-        its pointer moves to the new folder once that is complete.
-        """
-        return f"{self.root}/versions/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
-
-    def tables_before(self, batch_id: int) -> dict[str, DataFrame]:
-        """The tables a batch loads into: the previous batch's published version, or the initial tables."""
-        if batch_id == 0:
-            paths = self.initial
-        else:
-            base = published_path(self.spark, self.root, batch_id - 1)
-            paths = {name: f"{base}/{name}" for name in ENTITIES}
-        return {
-            name: self.spark.read.schema(ENTITIES[name].staging_schema()).parquet(paths[name])
-            for name in ENTITIES
-        }
+        base = {name: spark.read.schema(e.staging_schema()).parquet(initial[name]) for name, e in ENTITIES.items()}
+        # Load numbers are batch ids, which belong to one checkpoint.
+        self.log = StagingLog(spark, f"{root.rstrip('/')}/run={run_id_for(checkpoint)}", base)
 
     def read_latest(self, table: str) -> DataFrame:
-        """One table of the newest version the stream has published."""
-        return read_visible(self.spark, self.root, table)
+        """One table after all batches that are complete."""
+        return self.log.read(table)
 
     def start(self, bundles: DataFrame) -> StreamingQuery:
-        def load(batch: DataFrame, batch_id: int) -> None:
-            path = self.new_version_path(batch_id)
-            load_bundles(self.spark, batch, self.tables_before(batch_id), path)
-            # All four tables are complete; make them visible together.
-            publish_version(self.spark, self.root, batch_id, path)
-
         return (
-            bundles.writeStream.foreachBatch(load)
+            bundles.writeStream.foreachBatch(self.log.load)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()

@@ -63,6 +63,7 @@ CASES = {
     "upsert_purchases": (ingest.upsert_purchases, ingest.UPSERTED_PURCHASES_SQL),
     "staging_load": (ingest.staging_load, ingest.LOADED_USERS_SQL),
     "staging_load_report": (ingest.staging_load_report, ingest.STAGING_LOAD_REPORT_SQL),
+    "quarantine_recover_purchases": (ingest.quarantine_recover_purchases, ingest.RECOVERED_PURCHASES_SQL),
     "profile_purchase_bundle": (ingest.profile_purchase_bundle, ingest.LATEST_PROFILE_BUNDLES_SQL),
     "normalize_purchases": (ingest.normalize_purchases, ingest.NORMALIZE_PURCHASES_SQL),
     "cdc_diff_users": (capture.cdc_diff_users, capture.VERSION_DIFF_USERS_SQL),
