@@ -16,8 +16,11 @@ from rowtide.plans import duck
 from rowtide.plans.common import entity_messages, load, messages, staged, topic_of, work_dir
 from rowtide.plans.serving import LATEST_LOCATIONS_SQL, LATEST_PURCHASES_SQL, serving_rows
 from rowtide.session import configure
+from rowtide.sources.log_archive import LogArchive
+from rowtide.sources.messages import message_stream
 from rowtide.sources.staging_tables import load_bundles
 from rowtide.sources.versions import publish_version, published_versions, read_visible, visible_version
+from rowtide.streaming.replicate import await_all
 
 TOPICS = {topic_of(e): e for e in ENTITIES.values()}
 
@@ -37,6 +40,13 @@ def feed_log_compaction(spark: SparkSession, tables_dir: str, work: str | None =
     return spark.read.schema(log.schema).parquet(path).select(*log_upkeep.POSITION)
 
 
+def archive_log(spark: SparkSession, source: str, root: str) -> LogArchive:
+    """Archive the messages landed at ``source`` since the last run on ``root``, by topic and day."""
+    archive = LogArchive(spark, f"{root}/archive")
+    await_all([archive.start(message_stream(spark, source), f"{root}/checkpoints/archive")])
+    return archive
+
+
 def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of the feed that are unknown, missing, or do not fit their declared column."""
     return reduce(DataFrame.unionByName, [log_upkeep.schema_drift(entity_messages(spark, tables_dir, e), e) for e in ENTITIES.values()])
@@ -160,6 +170,11 @@ SELECT p.purchase_id, p.user_id, p.product, p.total, p."timestamp", l.city, l.co
 FROM ({LATEST_PURCHASES_SQL}) p LEFT JOIN l ON l.user_id = p.user_id AND l.ts <= epoch_ms(p."timestamp")
 QUALIFY row_number() OVER (PARTITION BY p.purchase_id ORDER BY l.ts DESC NULLS LAST, l."offset" DESC NULLS LAST) = 1
 """
+ARCHIVED_DAYS_SQL = """
+SELECT topic, partition, CAST("timestamp" AS DATE) AS day, count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
+       CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS bytes
+FROM (SELECT * FROM change_messages QUALIFY row_number() OVER (PARTITION BY topic, partition, "offset") = 1) m GROUP BY ALL
+"""
 SALES_CUBE_SQL = f"""
 SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(day) = 0 THEN 'day' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
                                  CASE WHEN grouping(product) = 0 THEN 'product' END), ''), 'all') AS level,
