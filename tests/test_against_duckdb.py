@@ -2,7 +2,7 @@
 
 import pytest
 
-from rowtide.plans import capture, feeds, ingest, live, serving, streams, upkeep
+from rowtide.plans import capture, erasure, feeds, ingest, live, serving, streams, upkeep
 from tests.compare import duck_connection, duck_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -91,6 +91,7 @@ CASES = {
     "purchases_with_location_then": (upkeep.purchases_with_location_then, upkeep.LOCATION_THEN_SQL),
     "sales_cube": (upkeep.sales_cube, upkeep.SALES_CUBE_SQL),
     "feed_log_compaction": (upkeep.feed_log_compaction, upkeep.COMPACTED_POSITIONS_SQL),
+    "forget_deleted_users": (erasure.forget_deleted_users, erasure.ERASED_POSITIONS_SQL),
     "feed_schema_drift": (upkeep.feed_schema_drift, upkeep.SCHEMA_DRIFT_SQL),
     "serving_repair": (upkeep.serving_repair, upkeep.SERVING_REPAIRS_SQL),
     "staging_version_history": (upkeep.staging_version_history, upkeep.VERSION_HISTORY_SQL),
