@@ -246,9 +246,13 @@ def one_of_each(docs: DataFrame, width: int = 5, least: int = 80, key: str = "do
     Only texts tell copies.  Unlike rows that repeat a key all stay, and rows
     without a key are compared like others.  Rows without words stay.
     """
+    number = "_row"
+    while number.lower() in map(str.lower, docs.columns):
+        number += "_"
     # Row numbers can change when a table is computed anew, so they are written down.
-    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = similar_documents(rows, width, least, "_row", text).select("_row", "component_id")
-    first = F.min_by("_row", F.struct(F.col(key).isNull(), F.col(key), F.col("_row")))
-    kept = rows.select("_row", key).join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    rows = keep(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents(rows, width, least, number, text).select(number, "component_id")
+    kept = rows.select(number, F.col(key).alias("_key")).join(groups, number)
+    first = F.min_by(number, F.struct(F.col("_key").isNull(), F.col("_key"), F.col(number)))
+    kept = kept.groupBy(F.col("component_id").alias("_component")).agg(first.alias(number)).select(number)
+    return rows.join(kept, number, "left_semi").drop(number)

@@ -24,7 +24,7 @@ ARCHIVE_BYTES = 32 << 20
 RANGE_BYTES = 8 << 20
 MAGIC = b"\x1f\x8b\x08"
 _STEP = 1 << 18
-_RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+_RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, record_id string, refers_to_id string"
 
 
 def digest(payload: bytes) -> str:
@@ -135,30 +135,53 @@ def records_in(source, start: int, end: int) -> Iterator[bytes]:
             at += 1
 
 
+def _page(record_id: str | None) -> int | None:
+    """The page a record id of :func:`record` names; None for the ids of other writers."""
+    named = re.fullmatch(r"urn:page:(-?\d+)", record_id or "")
+    return int(named[1]) if named and -(1 << 63) <= int(named[1]) < 1 << 63 else None
+
+
 def parse(raw: bytes) -> dict:
+    """One record as a row.
+
+    Names of fields may be in any case, and ids of any form: they are kept as text, and
+    pages are read from those of this module.  The payload of an HTTP message is its
+    body; that of any other record is all of its block.
+    """
     head, _, rest = raw.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda name: int(x) if (x := re.sub(r"\D", "", fields.get(name, ""))) else None
-    revisit = fields["WARC-Type"] == "revisit"
-    length = re.search(rb"Content-Length: (\d+)", http)
+    pairs = [line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:]]
+    fields = {name.strip().lower(): value.strip() for name, _, value in pairs}
+    size = fields.get("content-length", "")
+    block = rest[: int(size)] if size.isdecimal() else rest.removesuffix(b"\r\n\r\n")
+    http, payload = b"", block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    record_id, refers_to = (x and x.strip("<>") for x in (fields.get("warc-record-id"), fields.get("warc-refers-to")))
+    revisit = fields.get("warc-type") == "revisit"
+    length = re.search(rb"(?im)^Content-Length: *(\d+)", http)
+    sent_digest = fields.get("warc-payload-digest")
     return {
-        "page_id": number("WARC-Record-ID"),
-        "url": fields.get("WARC-Target-URI"),
-        "record_type": fields["WARC-Type"],
-        "refers_to": number("WARC-Refers-To"),
+        "page_id": _page(record_id),
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields.get("warc-type"),
+        "refers_to": _page(refers_to),
         "payload_bytes": int(length[1]) if revisit and length else len(payload),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else digest(payload),
+        "payload_digest": (sent_digest and sent_digest.removeprefix("sha1:")) if revisit else digest(payload),
         "payload": None if revisit else payload,
+        "record_id": record_id,
+        "refers_to_id": refers_to,
     }
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """All records of the files in ``archives`` (``path``, ``n_bytes``), each file read by many tasks."""
+    """All records of the files in ``archives`` (``path``, ``n_bytes``), each file read by many tasks.
+
+    No files give no rows.  See :func:`parse` for archives of other writers, whose
+    records must be gzip members of their own too.
+    """
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))
     ranges = archives.select("path", F.explode(starts).alias("start"))
-    kinds = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
+    kinds = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("record_id", pa.string()), ("refers_to_id", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -78,3 +78,11 @@ def test_rows_that_repeat_or_lack_a_key_stay_unless_copied(spark):
     rows = [(k, t, "en", "s", len(t)) for k, t in [*zip(keys, texts, strict=True), (None, texts[3]), (7, texts[0]), (7, texts[5])]]
     kept = shingle_join.one_of_each(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, keys, strict=True))
+
+
+def test_columns_of_any_name_come_back_as_they_were(spark):
+    prepare(spark)
+    table = docs(spark, ["one two three four five six"] * 2 + [None]).selectExpr("*", "'mine' AS _row", "doc_id * 2 AS component_id", "1 AS _row_")
+    kept = shingle_join.one_of_each(table)
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id, r._row, r.component_id) for r in kept.collect()) == [(0, "mine", 0), (2, "mine", 4)]

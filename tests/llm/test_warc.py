@@ -39,3 +39,31 @@ def test_every_cut_gives_each_record_once():
     for size in (1, 37, 200, len(raw)):
         ids = [warc.parse(r)["page_id"] for at in range(0, len(raw), size) for r in warc.records_in(io.BytesIO(raw), at, at + size)]
         assert ids == list(range(12))
+
+
+def _foreign(headers: dict[str, str], block: bytes) -> bytes:
+    """A record as another writer may lay it out, made up for the test."""
+    lines = ["WARC/1.0", *[f"{k}:{v}" for k, v in headers.items()], f"content-length: {len(block)}", "", ""]
+    return gzip.compress("\r\n".join(lines).encode() + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_writers_are_read(spark):
+    prepare(spark)
+    uuid = "urn:uuid:5a1b0c5e-1234-4321-8888-0123456789ab"
+    body = b"HTTP/1.1 200 OK\r\ncontent-length: 4\r\n\r\n"
+    members = [
+        _foreign({"WARC-Type": "warcinfo", "WARC-Record-ID": "<urn:uuid:0>", "Content-Type": "application/warc-fields"}, b"a: b\r\n\r\nc: d"),
+        _foreign({"warc-type": " response", "WARC-Record-ID": f"<{uuid}>", "Content-Type": "application/http; msgtype=response"}, body + b"page"),
+        _foreign({"WARC-Type": "revisit", "WARC-Record-ID": "<x>", "WARC-Refers-To": f"<{uuid}>", "Content-Type": "application/http"}, body),
+        warc.record(-5, "u", b"page", -(1 << 63), True),
+    ]
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/other.warc.gz"
+    with open(path, "wb") as out:
+        out.write(b"".join(members))
+    archives = spark.createDataFrame([(path, sum(map(len, members)))], "path string, n_bytes long")
+    got = {r.record_id: r for r in warc.read_archives(archives, range_bytes=100).collect()}
+    assert len(got) == 4
+    assert (got["urn:uuid:0"].record_type, got["urn:uuid:0"].payload) == ("warcinfo", b"a: b\r\n\r\nc: d")
+    assert (got[uuid].record_type, got[uuid].payload, got[uuid].page_id) == ("response", b"page", None)
+    assert (got["x"].refers_to_id, got["x"].refers_to, got["x"].payload_bytes, got["x"].payload_digest) == (uuid, None, 4, None)
+    assert (got["urn:page:-5"].page_id, got["urn:page:-5"].refers_to) == (-5, -(1 << 63))
