@@ -4,7 +4,9 @@ There is no MERGE on plain Parquet and the four staging tables must change
 together, so a load reads the current version of every table and writes the
 next version of all four to a new folder, never the one it reads.  Readers
 pick the newest complete version (see :mod:`rowtide.sources.versions`), so a
-bundle's four rows become visible together or not at all.
+bundle's four rows become visible together or not at all.  This is for jobs that
+need whole versions, to compare them; :mod:`rowtide.sources.staging_log` loads
+without rewriting.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def load_bundles(
     bundles: DataFrame,
     current: dict[str, DataFrame],
     target: str,
-    broadcast_keys_up_to: int | None = 2_000_000,
+    broadcast_keys_up_to: int | None = 100_000,
 ) -> dict[str, str]:
     """Load ``bundles`` into the four staging tables; write the new version to ``target``.
 
@@ -35,7 +37,8 @@ def load_bundles(
     changing only its update column on a key conflict.  ``current`` maps
     table names to their current version; ``target`` must be a new location.
     A load touching at most ``broadcast_keys_up_to`` keys of a table leaves
-    that table's other rows unshuffled (see :func:`partial_upsert`).
+    that table's other rows unshuffled (see :func:`partial_upsert`).  Staging
+    keys have 100 characters at most, so by default under 40 MB are broadcast.
     Returns the paths written, by table name.
     """
     configure(spark)
