@@ -40,8 +40,8 @@ def cut_pieces(
         table, width = token_table(definition), 4 * length
         for batch in batches:
             rows, starts, ids = [], [], []
-            for row, t in enumerate(batch.column(1).to_pylist()):
-                all_ids = table.encode(t or "") + end
+            for row, own in enumerate(table.encode_all(batch.column(1))):
+                all_ids = own + end
                 for at in range(0, len(all_ids), width):
                     rows.append(row)
                     starts.append(at // 4)

@@ -66,9 +66,9 @@ def write_tokens(
             return pa.RecordBatch.from_pylist([row], pa.schema([("task", pa.int32()), ("shard", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64()), ("tokens_before", pa.int64())]))
 
         for batch in batches:
-            for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for k, ids in zip(batch.column(0).to_pylist(), table.encode_all(batch.column(1)), strict=True):
                 keys.append(k)
-                encoded.append(table.encode(t or "") + end)
+                encoded.append(ids + end)
                 waiting += len(encoded[-1]) // 4
                 if waiting >= shard_tokens:
                     yield flush()

@@ -1,9 +1,9 @@
 """Exact tokenization with a table of pieces seen before.
 
-Both supported kinds of tokenizer never merge across a space, so a text can be
-cut there, each distinct piece encoded once, and the ids joined in order.  The
-table belongs to a worker process and forgets pieces not used for long; it saves
-time and never changes the ids.
+Both supported kinds of tokenizer never merge across a space, nor across the end
+of a run of letters, so texts can be cut there.  Each distinct piece of a batch
+is looked up once, and the ids are joined in order.  The table belongs to a worker
+process and forgets pieces not used for long; it saves time and never changes the ids.
 
 Most pieces are single words of Latin letters.  The tokenizer would search them for
 places to split and keep track of offsets, so they go straight to its model.
@@ -13,12 +13,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The table is two dictionaries of this size: when the newer is full, the older is dropped.
 TABLE_PIECES = 1 << 18
@@ -27,11 +31,13 @@ PIECE_CHARS = 64
 
 # Letters below this are those of European languages in Latin script.
 _LATIN_END = 0x250
-_LATIN_END_CHAR = chr(_LATIN_END)
 
-# White space that the byte-level split pattern does not treat as one separator
-# per word, and the mark that the cut below uses.
-_IRREGULAR = ["  ", " \n", "\n ", "\n\n", *map(chr, [0, 9, 11, 12, 13, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])]
+_BYTES = np.arange(256)
+_WHITE = (_BYTES == 32) | (_BYTES >= 9) & (_BYTES <= 13)
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_SIGN = (_BYTES < 128) & ~_LETTER & ~_WHITE
+# White space beyond ASCII, in UTF-8.
+_RARE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
 
 def read_definition(path: str) -> str:
@@ -39,6 +45,41 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def piece_starts(raw: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where pieces start in ``raw``, the UTF-8 bytes of texts that start at ``edges``.
+
+    A word takes one space before it along; the rest of that white space stays together.
+    """
+    white = _WHITE[raw]
+    starts = np.zeros(len(raw), bool)
+    ended = white[:-1] & ~white[1:]
+    starts[1:] = white[1:] & ~white[:-1] | _LETTER[raw[:-1]] & _SIGN[raw[1:]] | ended & (raw[:-1] != 32)
+    # White space that ends a text has no word to part for.
+    ended[edges[1:] - 1] = False
+    starts[:-1] |= ended
+    for found in _RARE_SPACE.finditer(raw):
+        # Such white space is left in one piece with all that touches it.
+        low, high = found.span()
+        while low and white[low - 1]:
+            low -= 1
+        while high < len(raw) and white[high]:
+            high += 1
+        starts[low : high + 1] = False
+    starts[edges] = True
+    return np.flatnonzero(starts)
+
+
+class _Pieces(dict):
+    """Ids by piece; a piece that is not there is learned when it is asked for."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, piece: str) -> bytes:
+        return self.learn(piece)
+
+
 class TokenTable:
     """Encodes texts to little-endian unsigned 32-bit ids; special strings are ordinary text."""
 
@@ -53,103 +94,72 @@ class TokenTable:
         splits = splitter.get("pretokenizers") or [splitter]
         byte_level = any(s.get("type") == "ByteLevel" and s.get("use_regex") and not s.get("add_prefix_space") for s in splits)
         spaces_dropped = any(s.get("type") == "Split" and s.get("behavior") == "Removed" and s.get("invert") for s in splits)
-        # What stands between pieces that are encoded together: one id that no piece has.
-        self.cut, self.between = (self._cut_words, " \x01 ") if spaces_dropped else (self._cut_spaced, "\n")
-        between = np.frombuffer(self._encode(self.between), "<u4")
-        if len(between) == 1 and (spaces_dropped or byte_level):
-            self.between_id = between[0]
-        else:
-            self.cut = None
+        self.cuts = byte_level or spaces_dropped
         # The model reads words in letters of its own for bytes.
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(1, _LATIN_END)}
         self.model, self.lower = self.plain.model, spaces_dropped
-        # White space alone would join the white space between pieces.
-        self.always = {p: self._encode(p) for p in ("", " ", "\n")}
-        self.known: dict[str, bytes] = dict(self.always)
-        self.older: dict[str, bytes] = {}
-
-    @staticmethod
-    def _cut_words(text: str) -> list[str]:
-        return text.replace("\n", " ").split(" ")
-
-    @staticmethod
-    def _cut_spaced(text: str) -> list[str] | None:
-        """Words with the space before them, and line ends; None where white space is irregular."""
-        for irregular in _IRREGULAR:
-            if irregular in text:
-                return None
-        return text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
-
-    def _ids(self, text: str) -> np.ndarray:
-        # The fast form leaves out the offsets, which nothing here needs.
-        return np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        self.known, self.older = _Pieces(self._learn), _Pieces(self._learn)
 
     def _encode(self, text: str) -> bytes:
-        return self._ids(text).tobytes()
+        # The fast form leaves out the offsets, which nothing here needs.
+        return array("I", self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _word_ids(self, piece: str) -> bytes | None:
         """Ids of a piece that the tokenizer would hand to its model whole; None for any other piece."""
-        word = piece.lower() if self.lower else piece
-        letters = word[1:] if word[0] == " " else word
+        letters = piece[1:] if piece[0] == " " else piece
+        word = piece
+        if self.lower:
+            word = letters = letters.lower()
         if not letters.isalpha():
             return None
         if letters.isascii():
             word = word.replace(" ", self.letters[32])
-        elif max(letters) < _LATIN_END_CHAR:
+        elif ord(max(letters)) < _LATIN_END:
             word = word.translate(self.letters)
         else:
             return None
         return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """Encode the pieces that the table lacks; returns those too long to stay."""
-        extra: dict[str, bytes] = {}
+    def _new_ids(self, piece: str) -> bytes:
+        if piece[-1] in punctuation:
+            # Punctuation after a letter is a token run of its own.  In lower case, some letters end in an accent.
+            word = piece.rstrip(punctuation)
+            if word and ord(word[-1]) < _LATIN_END and word[-1].lower().isalpha():
+                return self.known[word] + self.known[piece[len(word) :]]
+        ids = self._word_ids(piece)
+        return self._encode(piece) if ids is None else ids
+
+    def _learn(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self._new_ids(piece)
+        if len(piece) <= PIECE_CHARS:
+            self.known[piece] = ids
+        return ids
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a NULL text is empty."""
+        texts = texts.fill_null("").cast(pa.large_binary())
+        if not pc.any(pc.greater(pc.binary_length(texts), 0)).as_py():
+            return [b""] * len(texts)
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        raw = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        edges = offsets[:-1][np.diff(offsets) > 0]
+        starts = piece_starts(raw, edges) if self.cuts else edges
+        ends = np.append(starts, len(raw))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(raw)).dictionary_encode()
         if len(self.known) > TABLE_PIECES:
-            self.known, self.older = dict(self.always), self.known
-        known, older = self.known, self.older
-        new = set(pieces).difference(known)
-        # Not by set.intersection, which would go through the whole table each time.
-        kept = {p: older[p] for p in new if p in older}
-        known.update(kept)
-        new.difference_update(kept)
-        # Punctuation that ends a piece after a letter is a token run of its own.
-        stopped = {p: p.rstrip(punctuation) for p in new if p[-1] in punctuation}
-        stopped = {p: word for p, word in stopped.items() if word[-1:].isalpha() and word[-1] < "\u0250"}
-        alone = {part for p, word in stopped.items() for part in (word, p[len(word) :]) if part not in known}
-        alone |= new.difference(stopped)
-        short = [p for p in alone if len(p) <= PIECE_CHARS and "\x01" not in p]
-        for p in alone.difference(short):
-            extra[p] = self._encode(p)
-        together = []
-        for p in short:
-            ids = self._word_ids(p)
-            if ids is None:
-                together.append(p)
-            else:
-                known[p] = ids
-        if together:
-            ids = self._ids(self.between.join(together))
-            ends = np.append(np.flatnonzero(ids == self.between_id), len(ids))
-            raw, start = ids.tobytes(), 0
-            for p, end in zip(together, (4 * ends).tolist(), strict=True):
-                known[p] = raw[start:end]
-                start = end + 4
-        for p, word in stopped.items():
-            ids = b"".join([extra[part] if part in extra else known[part] for part in (word, p[len(word) :])])
-            (known if len(p) <= PIECE_CHARS else extra)[p] = ids
-        return extra
+            self.known, self.older = _Pieces(self._learn), self.known
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist takes eight times as long
+        ids = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary()).take(pieces.indices)
+        joined = memoryview(ids.buffers()[2] or b"")
+        at = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(starts, offsets)].tolist()
+        return [bytes(joined[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
 
     def encode(self, text: str) -> bytes:
-        pieces = self.cut(text) if self.cut else None
-        if pieces is None:
-            return self._encode(text)
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            extra = self._learn(pieces)
-            known = self.known
-            return b"".join([extra[p] if p in extra else known[p] for p in pieces])
+        return self.encode_all(pa.array([text], pa.string()))[0]
 
 
 @lru_cache(maxsize=2)

@@ -3,8 +3,10 @@
 import tempfile
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +57,25 @@ def test_ids_stay_equal_while_pieces_are_forgotten(name, monkeypatch):
     check()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_of_a_batch_share_the_work_and_keep_their_own_ids(name, monkeypatch):
+    table = TokenTable(read_definition(tokenizer(name)))
+    white = st.text(alphabet=" \n\t\r\x1c\x85\xa0\u2003\u2019aé.,'1İ世\u0307", max_size=12)
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(st.none() | white, max_size=8))
+    def check(texts):
+        got = table.encode_all(pa.array(["left out", *texts], pa.string())[1:])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [table.plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+    check()
+    learned = []
+    learn = table.model.tokenize
+    monkeypatch.setattr(table, "model", SimpleNamespace(tokenize=lambda word: learned.append(word) or learn(word)))
+    table.encode_all(pa.array([f"so harbour{end}" for end in (",", ".", ";", "!", "\n\nso", "\tso", "-1")] * 3))
+    assert len(learned) == len(set(learned)) <= 4
+
+
 def test_sentencepiece_words_equal_whole_text():
     with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
         table = sentencepieces.WordTable(f.read())
